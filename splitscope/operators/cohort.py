@@ -69,3 +69,36 @@ def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SP
     spark = cohort.sparkSession
     cohort.sortWithinPartitions(*spec.unit_keys).write.mode("overwrite").parquet(path)
     return spark.read.schema(cohort.schema).parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over a table named ``visits``.  COHORT_CTE
+# defines ``cohort``; other statements build on it.
+
+_RANK_ORDER_SQL = (
+    "timestamp NULLS FIRST, visit_id NULLS FIRST, group_name NULLS FIRST, "
+    "landing_page NULLS FIRST, converted NULLS FIRST"
+)
+
+COHORT_CTE = f"""WITH valid_visits AS (
+    SELECT * FROM visits
+    WHERE NOT ((group_name = 'control' AND landing_page = 'new_page')
+            OR (group_name = 'treatment' AND landing_page = 'old_page'))
+), ranked_visits AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {_RANK_ORDER_SQL}) AS rn
+    FROM valid_visits
+), cohort AS (
+    SELECT experiment_id, user_id, visit_id, group_name, landing_page, converted, timestamp
+    FROM ranked_visits WHERE rn = 1
+)"""
+
+CLEAN_COHORT_SQL = COHORT_CTE + "\nSELECT * FROM cohort"
+
+FIRST_VISIT_SQL = f"""SELECT experiment_id, user_id, visit_id, group_name, landing_page, converted, timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {_RANK_ORDER_SQL}) AS rn FROM visits)
+WHERE rn = 1"""
+
+VISIT_SEQUENCE_SQL = f"""SELECT *, CAST(row_number() OVER (PARTITION BY experiment_id, user_id
+        ORDER BY {_RANK_ORDER_SQL}, received_at NULLS FIRST) AS INTEGER) AS rn
+FROM visits
+WHERE NOT ((group_name = 'control' AND landing_page = 'new_page')
+        OR (group_name = 'treatment' AND landing_page = 'old_page'))"""

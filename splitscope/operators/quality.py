@@ -189,3 +189,65 @@ def visits_outside_window(
     return reg.select(spec.experiment).join(counted, spec.experiment, "left").select(
         spec.experiment, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
     )
+
+
+# Reference SQL (DuckDB dialect) over tables named ``visits`` and ``experiments``.
+
+GROUP_BALANCE_SQL = """SELECT experiment_id, group_name, landing_page, count(*) AS total_users,
+       CAST(sum(converted) AS BIGINT) AS total_conversions,
+       round(CAST(sum(converted) AS DOUBLE) * 100 / count(*), 4) AS conversion_rate_pct
+FROM visits GROUP BY experiment_id, group_name, landing_page"""
+
+MISMATCHED_ASSIGNMENTS_SQL = """SELECT experiment_id, group_name, landing_page, count(*) AS mismatched_count
+FROM visits
+WHERE (group_name = 'control' AND landing_page = 'new_page') OR (group_name = 'treatment' AND landing_page = 'old_page')
+GROUP BY experiment_id, group_name, landing_page"""
+
+CONTAMINATED_USERS_SQL = """SELECT experiment_id, user_id, count(DISTINCT group_name) AS group_count,
+       string_agg(group_name, ', ' ORDER BY group_name) AS groups_seen
+FROM visits WHERE group_name IS NOT NULL
+GROUP BY experiment_id, user_id HAVING count(DISTINCT group_name) > 1"""
+
+DUPLICATE_USERS_SQL = """SELECT experiment_id, user_id, group_name, count(*) AS appearances
+FROM visits GROUP BY experiment_id, user_id, group_name HAVING count(*) > 1"""
+
+NULL_VALUE_AUDIT_SQL = """SELECT experiment_id, count(*) AS visits,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamp,
+       count(*) FILTER (WHERE group_name IS NULL) AS null_group_name,
+       count(*) FILTER (WHERE landing_page IS NULL) AS null_landing_page,
+       count(*) FILTER (WHERE converted IS NULL) AS null_converted,
+       count(*) FILTER (WHERE converted IS NOT NULL AND converted NOT IN (0, 1)) AS invalid_converted
+FROM visits GROUP BY experiment_id"""
+
+LABEL_VARIANTS_SQL = """SELECT experiment_id, 'group_name' AS column_name, group_name AS value, count(*) AS visits
+FROM visits WHERE group_name IS NOT NULL AND group_name NOT IN ('control', 'treatment')
+GROUP BY experiment_id, group_name
+UNION ALL
+SELECT experiment_id, 'landing_page', landing_page, count(*)
+FROM visits WHERE landing_page IS NOT NULL AND landing_page NOT IN ('old_page', 'new_page')
+GROUP BY experiment_id, landing_page"""
+
+REDELIVERED_VISITS_SQL = """SELECT visit_id, count(*) AS copies,
+       count(DISTINCT (experiment_id, user_id, timestamp, group_name, landing_page, converted)) AS distinct_payloads,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM visits GROUP BY visit_id HAVING count(*) > 1"""
+
+LATE_ARRIVALS_SQL = """WITH d AS (
+    SELECT experiment_id, timestamp, date_diff('microsecond', timestamp, received_at) AS us FROM visits
+)
+SELECT experiment_id,
+       CASE WHEN timestamp IS NULL THEN 'no timestamp' WHEN us < 0 THEN 'negative'
+            WHEN us < 60000000 THEN '<1m' WHEN us < 3600000000 THEN '1m-1h'
+            WHEN us < 86400000000 THEN '1h-1d' WHEN us < 604800000000 THEN '1d-7d' ELSE '>=7d' END AS delay_bucket,
+       count(*) AS visits, CAST(trunc(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY ALL"""
+
+VISITS_OUTSIDE_WINDOW_SQL = """SELECT e.experiment_id,
+       count(v.experiment_id) FILTER (WHERE v.timestamp < e.start_ts) AS visits_before_start,
+       count(v.experiment_id) FILTER (WHERE v.timestamp >= e.start_ts AND v.timestamp >= e.end_ts) AS visits_after_end,
+       count(v.experiment_id) FILTER (WHERE v.timestamp IS NULL) AS visits_without_time,
+       count(v.experiment_id) FILTER (WHERE v.timestamp >= e.start_ts AND (e.end_ts IS NULL OR v.timestamp < e.end_ts))
+           AS visits_in_window
+FROM experiments e LEFT JOIN visits v ON v.experiment_id = e.experiment_id
+GROUP BY e.experiment_id"""

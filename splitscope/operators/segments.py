@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
+from splitscope.operators.cohort import COHORT_CTE
 from splitscope.operators.inference import lift_ztest
 from splitscope.operators.joins import bounded_broadcast
 from splitscope.operators.validity import valid_visits
@@ -161,3 +162,83 @@ def ever_converted_lift(
         F.round(S.scaled_lift(c, 100), 4).alias("absolute_lift_pct"),
         F.round(z, 4).alias("z_score"),
     )
+
+
+# Reference SQL (DuckDB dialect) over tables named ``visits``, ``visitors`` and ``experiments``.
+
+def _lift_by_segment_sql(segment_expr: str, joins: str) -> str:
+    return COHORT_CTE + f""", seg AS (
+    SELECT c.*, {segment_expr} AS segment FROM cohort c {joins}
+), counts AS (
+    SELECT experiment_id, segment,
+           count(*) FILTER (WHERE group_name = 'control') AS nc,
+           sum(converted) FILTER (WHERE group_name = 'control') AS xc,
+           count(*) FILTER (WHERE group_name = 'treatment') AS nt,
+           sum(converted) FILTER (WHERE group_name = 'treatment') AS xt
+    FROM seg WHERE group_name IN ('control', 'treatment') GROUP BY ALL
+), rates AS (
+    SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
+           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p FROM counts
+), scored AS (
+    SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z FROM rates
+)
+SELECT experiment_id, segment, nc AS control_n, nt AS treatment_n,
+       round(CAST(xc AS DOUBLE) * 100 / NULLIF(nc, 0), 4) AS control_pct, round(CAST(xt AS DOUBLE) * 100 / NULLIF(nt, 0), 4) AS treatment_pct,
+       round(CAST(100 * (CAST(xt AS HUGEINT) * NULLIF(nc, 0) - CAST(xc AS HUGEINT) * NULLIF(nt, 0)) AS DOUBLE) / (CAST(NULLIF(nt, 0) AS HUGEINT) * NULLIF(nc, 0)), 4) AS absolute_lift_pct, round(z, 4) AS z_score,
+       CASE WHEN abs(z) >= 2.576 THEN 'Significant at 99% confidence (p < 0.01)'
+            WHEN abs(z) >= 1.960 THEN 'Significant at 95% confidence (p < 0.05)'
+            WHEN abs(z) >= 1.645 THEN 'Significant at 90% confidence (p < 0.10)'
+            ELSE 'Not statistically significant — do not ship' END AS significance_verdict
+FROM scored"""
+
+
+LIFT_BY_DEVICE_SQL = _lift_by_segment_sql("p.device", "LEFT JOIN visitors p ON p.user_id = c.user_id")
+
+LIFT_BY_COUNTRY_SQL = _lift_by_segment_sql("upper(trim(p.country))", "LEFT JOIN visitors p ON p.user_id = c.user_id")
+
+LIFT_BY_TENURE_SQL = _lift_by_segment_sql(
+    "CASE WHEN p.signup_ts >= x.start_ts THEN 'new' WHEN p.signup_ts < x.start_ts THEN 'returning' END",
+    "LEFT JOIN visitors p ON p.user_id = c.user_id LEFT JOIN experiments x ON x.experiment_id = c.experiment_id",
+)
+
+MISSING_PROFILES_SQL = COHORT_CTE + """
+SELECT c.experiment_id, count(*) AS cohort_users, count(*) FILTER (WHERE p.user_id IS NULL) AS without_profile
+FROM cohort c LEFT JOIN visitors p ON p.user_id = c.user_id
+WHERE c.user_id IS NOT NULL GROUP BY c.experiment_id"""
+
+_ANY_CONVERSION_CTE = COHORT_CTE + """, any_conversion AS (
+    SELECT experiment_id, user_id, bool_or(converted = 1) AS converted_any
+    FROM valid_visits GROUP BY experiment_id, user_id
+), users AS (
+    SELECT c.*, coalesce(a.converted_any, false) AS converted_any
+    FROM cohort c JOIN any_conversion a
+      ON a.experiment_id = c.experiment_id AND a.user_id IS NOT DISTINCT FROM c.user_id
+)"""
+
+LATER_CONVERSION_LOSS_SQL = _ANY_CONVERSION_CTE + """
+SELECT experiment_id, group_name, count(*) AS cohort_users,
+       count(*) FILTER (WHERE (converted IS NULL OR converted = 0) AND converted_any) AS lost_conversions
+FROM users WHERE group_name IN ('control', 'treatment') GROUP BY ALL"""
+
+EVER_CONVERTED_LIFT_SQL = _ANY_CONVERSION_CTE + """, experiment_list AS (
+    SELECT DISTINCT experiment_id FROM visits
+), counts AS (
+    SELECT e.experiment_id,
+           count(u.user_id) FILTER (WHERE u.group_name = 'control')
+             + count(*) FILTER (WHERE u.group_name = 'control' AND u.user_id IS NULL) AS nc,
+           count(*) FILTER (WHERE u.group_name = 'control' AND u.converted_any) AS xc,
+           count(u.user_id) FILTER (WHERE u.group_name = 'treatment')
+             + count(*) FILTER (WHERE u.group_name = 'treatment' AND u.user_id IS NULL) AS nt,
+           count(*) FILTER (WHERE u.group_name = 'treatment' AND u.converted_any) AS xt
+    FROM experiment_list e LEFT JOIN users u ON u.experiment_id = e.experiment_id
+    GROUP BY e.experiment_id
+), rates AS (
+    SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
+           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p FROM counts
+), scored AS (
+    SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z FROM rates
+)
+SELECT experiment_id, nc AS control_n, nt AS treatment_n, xc AS control_conversions, xt AS treatment_conversions,
+       round(CAST(xc AS DOUBLE) * 100 / NULLIF(nc, 0), 4) AS control_pct, round(CAST(xt AS DOUBLE) * 100 / NULLIF(nt, 0), 4) AS treatment_pct,
+       round(CAST(100 * (CAST(xt AS HUGEINT) * NULLIF(nc, 0) - CAST(xc AS HUGEINT) * NULLIF(nt, 0)) AS DOUBLE) / (CAST(NULLIF(nt, 0) AS HUGEINT) * NULLIF(nc, 0)), 4) AS absolute_lift_pct, round(z, 4) AS z_score
+FROM scored"""

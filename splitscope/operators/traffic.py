@@ -123,3 +123,29 @@ def experiment_overlap(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
     return pairs.groupBy(F.col("_p.a").alias("experiment_a"), F.col("_p.b").alias("experiment_b")).agg(
         F.sum("_users").cast("bigint").alias("shared_users")
     )
+
+
+# Reference SQL (DuckDB dialect) over a table named ``visits``; exact where the query is exact.
+
+TOP_VISITORS_SQL = """WITH k AS (
+    SELECT experiment_id, user_id, count(*) AS visits FROM visits WHERE user_id IS NOT NULL GROUP BY ALL
+), t AS (SELECT experiment_id, count(*) AS total FROM visits GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY visits DESC, user_id) AS rank FROM k)
+SELECT r.experiment_id, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.visits,
+       CAST(r.visits AS DOUBLE) / t.total AS share_of_visits
+FROM r JOIN t USING (experiment_id) WHERE r.rank <= 10"""
+
+VISITS_PER_USER_HISTOGRAM_SQL = """WITH k AS (
+    SELECT experiment_id, user_id, count(*) AS n FROM visits WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT experiment_id, n AS visits_per_user, count(*) AS users FROM k GROUP BY ALL"""
+
+HEAVY_HITTER_USERS_SQL = """WITH k AS (
+    SELECT experiment_id, user_id, count(*) AS c FROM visits WHERE user_id IS NOT NULL GROUP BY ALL
+), t AS (SELECT experiment_id, count(*) AS total FROM visits GROUP BY ALL)
+SELECT k.experiment_id, k.user_id, k.c AS est_visits FROM k JOIN t USING (experiment_id) WHERE k.c > 0.01 * t.total"""
+
+EXPERIMENT_OVERLAP_SQL = """WITH u AS (SELECT DISTINCT experiment_id, user_id FROM visits WHERE user_id IS NOT NULL)
+SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, count(*) AS shared_users
+FROM u a JOIN u b ON a.user_id = b.user_id AND a.experiment_id < b.experiment_id
+GROUP BY ALL"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
 from splitscope.functions.calendar import sunday_week_number, visit_date, week_start_sunday, weekday_sunday_first
+from splitscope.operators.cohort import COHORT_CTE
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
@@ -182,3 +183,92 @@ def visit_week_numbers(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
     """Every distinct visit date with its Sunday-based week number and the Sunday that starts its week."""
     d = visits.select(visit_date(spec.ts).alias("visit_date")).where(F.col("visit_date").isNotNull()).distinct()
     return d.select("visit_date", sunday_week_number("visit_date").alias("test_week"), week_start_sunday("visit_date").alias("week_start"))
+
+
+# Reference SQL (DuckDB dialect) over a table named ``visits``.
+
+def _week_number_sql(d: str) -> str:
+    # DuckDB numbers Sunday as 0, so its dayofweek + 1 is the Sunday-first weekday
+    return f"CAST(floor((dayofyear({d}) + dayofweek(date_trunc('year', {d})) + 1 - 2) / 7) + 1 AS INTEGER)"
+
+
+DAILY_TREND_SQL = COHORT_CTE + """, daily AS (
+    SELECT experiment_id, CAST(timestamp AS DATE) AS test_date, group_name, count(*) AS daily_users,
+           CAST(sum(converted) AS BIGINT) AS daily_conversions,
+           round(CAST(sum(converted) AS DOUBLE) * 100 / count(*), 4) AS daily_conversion_pct
+    FROM cohort GROUP BY ALL
+)
+SELECT experiment_id, test_date, group_name, daily_users, daily_conversions, daily_conversion_pct,
+       round(CAST(sum(daily_conversions) OVER w AS DOUBLE) * 100 / sum(daily_users) OVER w, 4)
+           AS cumulative_conversion_pct,
+       round(daily_conversion_pct - lag(daily_conversion_pct) OVER w, 4) AS dod_conversion_change
+FROM daily
+WINDOW w AS (PARTITION BY experiment_id, group_name ORDER BY test_date NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+WEEKLY_CONSISTENCY_SQL = COHORT_CTE + f""", weekly AS (
+    SELECT experiment_id, {_week_number_sql('CAST(timestamp AS DATE)')} AS test_week,
+           count(*) FILTER (WHERE group_name = 'control') AS nc,
+           CAST(sum(CASE WHEN group_name = 'control' THEN converted ELSE 0 END) AS BIGINT) AS xc,
+           count(*) FILTER (WHERE group_name = 'treatment') AS nt,
+           CAST(sum(CASE WHEN group_name = 'treatment' THEN converted ELSE 0 END) AS BIGINT) AS xt
+    FROM cohort GROUP BY ALL
+), rates AS (SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt FROM weekly)
+SELECT experiment_id, test_week, nc AS control_users, xc AS control_conv,
+       round(CAST(xc AS DOUBLE) * 100 / NULLIF(nc, 0), 4) AS control_conv_pct,
+       nt AS treatment_users, xt AS treatment_conv,
+       round(CAST(xt AS DOUBLE) * 100 / NULLIF(nt, 0), 4) AS treatment_conv_pct,
+       round(CAST(1 * (CAST(xt AS HUGEINT) * NULLIF(nc, 0) - CAST(xc AS HUGEINT) * NULLIF(nt, 0)) AS DOUBLE) / (CAST(NULLIF(nt, 0) AS HUGEINT) * NULLIF(nc, 0)), 6) AS weekly_lift,
+       CASE WHEN pt > pc THEN 'Treatment Winning' ELSE 'Control Winning' END AS weekly_winner
+FROM rates"""
+
+VISIT_WEEK_NUMBERS_SQL = f"""SELECT d AS visit_date, {_week_number_sql('d')} AS test_week,
+       CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE) AS week_start
+FROM (SELECT DISTINCT CAST(timestamp AS DATE) AS d FROM visits WHERE timestamp IS NOT NULL)"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = COHORT_CTE + """, weekly AS (
+    SELECT experiment_id, CAST(CAST(timestamp AS DATE) - CAST(dayofweek(CAST(timestamp AS DATE)) AS INTEGER) AS DATE)
+               AS week_start, group_name, count(*) AS users, CAST(coalesce(sum(converted), 0) AS BIGINT) AS conversions
+    FROM cohort WHERE timestamp IS NOT NULL AND group_name IN ('control', 'treatment') GROUP BY ALL
+), pcts AS (SELECT *, round(CAST(conversions AS DOUBLE) * 100 / users, 4) AS conversion_pct FROM weekly)
+SELECT *, round(conversion_pct - lag(conversion_pct) OVER (PARTITION BY experiment_id, group_name ORDER BY week_start), 4)
+    AS wow_change
+FROM pcts"""
+
+DAILY_ASSIGNMENT_SPLIT_SQL = COHORT_CTE + """
+SELECT experiment_id, CAST(timestamp AS DATE) AS test_date,
+       count(*) FILTER (WHERE group_name = 'control') AS control_users,
+       count(*) FILTER (WHERE group_name = 'treatment') AS treatment_users,
+       CAST(count(*) FILTER (WHERE group_name = 'treatment') AS DOUBLE) / count(*) AS treatment_share
+FROM cohort WHERE group_name IN ('control', 'treatment') GROUP BY ALL"""
+
+DAILY_CUMULATIVE_ZTEST_SQL = COHORT_CTE + """, daily AS (
+    SELECT experiment_id, CAST(timestamp AS DATE) AS as_of_date,
+           count(*) FILTER (WHERE group_name = 'control') AS dnc,
+           coalesce(sum(converted) FILTER (WHERE group_name = 'control'), 0) AS dxc,
+           count(*) FILTER (WHERE group_name = 'treatment') AS dnt,
+           coalesce(sum(converted) FILTER (WHERE group_name = 'treatment'), 0) AS dxt
+    FROM cohort WHERE timestamp IS NOT NULL GROUP BY ALL
+), cum AS (
+    SELECT experiment_id, as_of_date,
+           CAST(sum(dnc) OVER w AS BIGINT) AS nc, CAST(sum(dxc) OVER w AS BIGINT) AS xc,
+           CAST(sum(dnt) OVER w AS BIGINT) AS nt, CAST(sum(dxt) OVER w AS BIGINT) AS xt
+    FROM daily WINDOW w AS (PARTITION BY experiment_id ORDER BY as_of_date)
+), rates AS (
+    SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
+           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p FROM cum
+), scored AS (
+    SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z FROM rates
+)
+SELECT experiment_id, as_of_date, nc AS control_n, nt AS treatment_n, round(z, 4) AS z_score,
+       CASE WHEN abs(z) >= 2.576 THEN 'Significant at 99% confidence (p < 0.01)'
+            WHEN abs(z) >= 1.960 THEN 'Significant at 95% confidence (p < 0.05)'
+            WHEN abs(z) >= 1.645 THEN 'Significant at 90% confidence (p < 0.10)'
+            ELSE 'Not statistically significant — do not ship' END AS significance_verdict
+FROM scored"""
+
+WEEKDAY_EFFECT_SQL = COHORT_CTE + """
+SELECT experiment_id, CAST(dayofweek(CAST(timestamp AS DATE)) + 1 AS INTEGER) AS weekday, group_name,
+       count(*) AS users, CAST(coalesce(sum(converted), 0) AS BIGINT) AS conversions,
+       round(CAST(coalesce(sum(converted), 0) AS DOUBLE) * 100 / count(*), 4) AS conversion_pct
+FROM cohort WHERE timestamp IS NOT NULL AND group_name IN ('control', 'treatment') GROUP BY ALL"""

@@ -36,3 +36,14 @@ def valid_visits(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Data
 def lost_visits(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Visits whose mismatch test is unknown: dropped by cleaning, reported by no audit."""
     return visits.where(mismatch(spec).isNull())
+
+
+# Reference SQL (DuckDB dialect) over a table named ``visits``.
+
+MISMATCH_PREDICATE_SQL = (
+    "((group_name = 'control' AND landing_page = 'new_page') OR (group_name = 'treatment' AND landing_page = 'old_page'))"
+)
+
+MISMATCHED_VISITS_SQL = f"SELECT * FROM visits WHERE {MISMATCH_PREDICATE_SQL}"
+
+LOST_VISITS_SQL = f"SELECT * FROM visits WHERE ({MISMATCH_PREDICATE_SQL}) IS NULL"
