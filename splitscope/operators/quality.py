@@ -33,26 +33,27 @@ def mismatched_assignments(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
     return visits.where(mismatch(spec)).groupBy(*keys).agg(F.count(F.lit(1)).alias("mismatched_count"))
 
 
-def contaminated_users(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """Users logged under more than one distinct arm label, with every label they were logged under.
+def user_label_counts(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Raw rows per (experiment, user, arm label), NULLs kept: the input of both user audits."""
+    keys = list(spec.unit_keys) + [spec.arm]
+    return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("appearances"))
 
-    Visits are first counted per (user, label) — a partial aggregate, so a
-    hot user becomes a few rows — and only users with two or more labels get
-    their label list expanded, sorted by code point with repeats kept.
+
+def contaminated_from_label_counts(counts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Users with more than one non-NULL arm label, from per-(user, label) counts.
+
+    Only users with two or more labels get their label list expanded, sorted
+    by code point with one entry per visit.
     """
     unit = list(spec.unit_keys)
-    per_label = (
-        visits.where(F.col(spec.arm).isNotNull())
-        .groupBy(*unit, spec.arm)
-        .agg(F.count(F.lit(1)).alias("_visits"))
-    )
+    labelled = counts.where(F.col(spec.arm).isNotNull())
     return (
-        per_label.groupBy(*unit)
+        labelled.groupBy(*unit)
         .agg(
             F.count(F.lit(1)).alias("group_count"),
-            F.sort_array(F.collect_list(F.struct(F.col(spec.arm).alias("label"), F.col("_visits").alias("n")))).alias(
-                "_labels"
-            ),
+            F.sort_array(
+                F.collect_list(F.struct(F.col(spec.arm).alias("label"), F.col("appearances").alias("n")))
+            ).alias("_labels"),
         )
         .where(F.col("group_count") > 1)
         .select(
@@ -65,10 +66,24 @@ def contaminated_users(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
     )
 
 
+def contaminated_users(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Users logged under more than one distinct arm label, with every label they were logged under.
+
+    Visits are first counted per (user, label) — a partial aggregate, so a
+    hot user becomes a few rows before the shuffle.
+    """
+    return contaminated_from_label_counts(user_label_counts(visits, spec), spec)
+
+
 def duplicate_users(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Users appearing more than once under the same arm label (NULLs form their own groups)."""
-    keys = list(spec.unit_keys) + [spec.arm]
-    return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("appearances")).where(F.col("appearances") > 1)
+    return user_label_counts(visits, spec).where(F.col("appearances") > 1)
+
+
+def mismatched_from_cells(cells: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mismatched-visit counts read off the arm × page cell table (a mismatch is a property of the cell)."""
+    keys = list(spec.partition_keys) + [spec.arm, spec.page]
+    return cells.where(mismatch(spec)).select(*keys, F.col("total_users").alias("mismatched_count"))
 
 
 def null_value_audit(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:

@@ -276,3 +276,10 @@ def load_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "visit_lines"), job_dir(spark, "load_visit_lines", folder)
     )
     return good
+
+
+def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole readout job; tables go under the session's checkpoint folder."""
+    from splitscope.plans.readout import experiment_readout as run
+
+    return run(read_visits(spark, folder), job_dir(spark, "experiment_readout", folder))
