@@ -162,9 +162,13 @@ class IncrementalCohort:
             .write.mode("overwrite")
             .parquet(f"{self._deltas}/batch_id={batch_id}")
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._batches)
+        self._record(batch_id)
         return True
 
+    def _record(self, batch_id: int) -> None:
+        """Mark a batch complete; runs only after all of its outputs are written."""
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._batches)
+
     # --- reads --------------------------------------------------------------
 
     def cohort(self) -> DataFrame:
