@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.operators.validity import valid_visits
+from splitscope.operators.validity import mismatch, valid_visits
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 COHORT_COLUMNS = ("experiment_id", "user_id", "visit_id", "group_name", "landing_page", "converted", "timestamp")
@@ -35,7 +35,22 @@ def visit_sequence(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Da
     return valid_visits(visits, spec).withColumn("rn", F.row_number().over(w))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    A large log arrives as thousands of file splits and this is a no-op.  A
+    table stored as one big row group is read by a single task, which would
+    then also run the whole map-side sort of the per-user ranking; a
+    round-robin exchange lets every core share that sort.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _first_per_user(visits: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    visits = spread_narrow_scan(visits)
     w = _rank_window(spec)
     cols = [c for c in COHORT_COLUMNS if c in visits.columns]
     cols += [k for k in spec.keys if k not in cols]
@@ -56,6 +71,35 @@ def clean_cohort(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Data
     return _first_per_user(valid_visits(visits, spec), spec)
 
 
+IN_COHORT = "_in_cohort"
+
+
+def cohort_with_placeholders(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """The cohort plus one placeholder row per user who has no valid visit.
+
+    Visits are ranked valid-first in the same window as the cohort ranking,
+    so each user's top row is their first valid visit when they have one
+    (``_in_cohort`` true) and otherwise an arbitrary-but-deterministic first
+    visit (``_in_cohort`` false).  Per-experiment reports that must list
+    every experiment in the log then need no second scan of the log and no
+    join: an experiment whose visits are all invalid still has placeholder
+    rows.  Aggregations must count only ``_in_cohort`` rows.
+    """
+    visits = spread_narrow_scan(visits)
+    valid = F.coalesce(~mismatch(spec), F.lit(False))
+    order = [F.asc(F.when(valid, F.lit(0)).otherwise(F.lit(1)))] + [
+        F.asc_nulls_first(c) for c in spec.rank_columns
+    ]
+    w = Window.partitionBy(*spec.unit_keys).orderBy(*order)
+    cols = [c for c in COHORT_COLUMNS if c in visits.columns]
+    cols += [k for k in spec.keys if k not in cols]
+    return (
+        visits.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*cols, valid.alias(IN_COHORT))
+    )
+
+
 def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Write the cohort once and return a scan of the written table.
 

@@ -26,13 +26,12 @@ def _cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    visits = read_visits(spark, folder)
-    return metrics.experiment_arm_counts(cohort.clean_cohort(visits), metrics.experiment_ids(visits))
+    """Per-experiment arm counts for every experiment in the log, from one scan and one shuffle."""
+    return metrics.experiment_arm_counts(cohort.cohort_with_placeholders(read_visits(spark, folder)))
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    visits = read_visits(spark, folder)
-    return decision.summary_counts(cohort.clean_cohort(visits), metrics.experiment_ids(visits))
+    return decision.summary_counts(cohort.cohort_with_placeholders(read_visits(spark, folder)))
 
 
 # --- raw-visit audits -------------------------------------------------------
@@ -149,11 +148,9 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_with_ship_decision(spark: SparkSession, folder: str) -> DataFrame:
-    visits = read_visits(spark, folder)
-    coh = cohort.clean_cohort(visits)
-    ids = metrics.experiment_ids(visits)
+    ranked = cohort.cohort_with_placeholders(read_visits(spark, folder))
     return decision.summary_with_ship_decision(
-        decision.summary_counts(coh, ids), metrics.experiment_arm_counts(coh, ids)
+        decision.summary_counts(ranked), metrics.experiment_arm_counts(ranked)
     )
 
 
