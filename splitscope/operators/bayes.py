@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
-from splitscope.operators.joins import null_safe_join
+from splitscope.operators.joins import bounded_broadcast, null_safe_join
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 # ---------------------------------------------------------------------------
@@ -240,7 +240,7 @@ def uplift_by_segment_model(
     ``segment_columns``), shrunk toward the experiment's overall lift by an
     empirical-Bayes weight ``τ²/(τ² + se²)``: τ² is the between-segment
     variance of the lift beyond sampling noise, se² the segment's own
-    sampling variance.  Small or noisy segments therefore fall back to the
+    sampling variance (from add-one rates).  Small or noisy segments fall back to the
     overall effect.  ``target_new_page`` is true where the estimate is
     positive.  Segment statistics are a small aggregate; they are joined back
     to the users by a shuffle join on the segment key.
@@ -261,8 +261,11 @@ def uplift_by_segment_model(
 
     def lift_and_var(df):
         c = S.ArmCounts(F.col("nc"), F.col("xc"), F.col("nt"), F.col("xt"))
-        se = S.unpooled_std_error(c)
-        return df.select("*", S.scaled_lift(c).alias("lift"), (se * se).alias("var"))
+        # sampling variance from add-one rates, so a segment at 0% or 100% is not taken as noise-free
+        pc = (F.col("xc") + F.lit(1.0)) / (F.col("nc") + F.lit(2.0))
+        pt = (F.col("xt") + F.lit(1.0)) / (F.col("nt") + F.lit(2.0))
+        var = pc * (F.lit(1.0) - pc) / F.col("nc") + pt * (F.lit(1.0) - pt) / F.col("nt")
+        return df.select("*", S.scaled_lift(c).alias("lift"), F.when(c.both_arms, var).alias("var"))
 
     seg = lift_and_var(arm_stats(users, seg_keys))
     overall = lift_and_var(arm_stats(users, keys)).select(*keys, F.col("lift").alias("overall_lift"))
@@ -292,7 +295,12 @@ def uplift_by_segment_model(
             .alias("_uplift"),
         )
     )
-    out = null_safe_join(users.select(*keys, spec.user, spec.arm, *segment_columns), est, seg_keys, "left")
+    # the estimate table has one row per segment (bounded by the product of
+    # segment levels), so it is broadcast after a size check; a shuffle join on
+    # low-cardinality segment keys would send whole segments to single tasks
+    out = null_safe_join(
+        users.select(*keys, spec.user, spec.arm, *segment_columns), bounded_broadcast(est), seg_keys, "left"
+    )
     return out.select(
         *keys,
         spec.user,

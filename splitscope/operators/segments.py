@@ -15,7 +15,7 @@ from splitscope.functions import stats as S
 from splitscope.operators.cohort import COHORT_CTE
 from splitscope.operators.inference import lift_ztest
 from splitscope.operators.joins import bounded_broadcast
-from splitscope.operators.validity import valid_visits
+from splitscope.operators.validity import mismatch
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
@@ -96,21 +96,25 @@ def missing_profiles(cohort: DataFrame, visitors: DataFrame, spec: ExperimentSpe
 def first_and_any_conversion(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Per user: the chosen cohort visit's arm and outcome, and whether any valid visit converted.
 
-    One aggregate over valid visits: the chosen visit is the minimum of the
-    ranking struct (Spark orders NULL fields first, as the cohort does), and
-    the any-conversion flag is a ``max`` in the same pass.  Both have partial
-    aggregates, so a hot user is collapsed before the shuffle.
+    One aggregate over all visits: the chosen visit is the minimum of
+    (invalid flag, ranking columns) — Spark orders NULL struct fields first,
+    as the cohort ranking does — so a user's first valid visit wins when one
+    exists.  Users without a valid visit keep a row with ``in_cohort`` false,
+    so every experiment of the log is present without a second scan.  The
+    any-conversion flag is a ``max`` in the same pass; both aggregates are
+    partial, so a hot user is collapsed before the shuffle.
     """
-    rank = F.struct(*[F.col(c) for c in spec.rank_columns])
+    valid = F.coalesce(~mismatch(spec), F.lit(False))
+    rank = F.struct(F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("_invalid"), *[F.col(c) for c in spec.rank_columns])
     return (
-        valid_visits(visits, spec)
-        .groupBy(*spec.unit_keys)
+        visits.groupBy(*spec.unit_keys)
         .agg(
             F.min(rank).alias("_first"),
-            F.max(F.col(spec.outcome) == F.lit(1)).alias("_any_conversion"),
+            F.max(valid & (F.col(spec.outcome) == F.lit(1))).alias("_any_conversion"),
         )
         .select(
             *spec.unit_keys,
+            (F.col("_first._invalid") == 0).alias("in_cohort"),
             F.col(f"_first.{spec.arm}").alias(spec.arm),
             F.col(f"_first.{spec.outcome}").alias(spec.outcome),
             F.coalesce(F.col("_any_conversion"), F.lit(False)).alias("any_conversion"),
@@ -124,7 +128,7 @@ def later_conversion_loss(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC
     y = F.col(spec.outcome)
     lost = (y.isNull() | (y == F.lit(0))) & F.col("any_conversion")
     return (
-        users.where(F.col(spec.arm).isin(spec.control, spec.treatment))
+        users.where(F.col("in_cohort") & F.col(spec.arm).isin(spec.control, spec.treatment))
         .groupBy(*spec.partition_keys, spec.arm)
         .agg(F.count(F.lit(1)).alias("cohort_users"), F.count_if(lost).alias("lost_conversions"))
     )
@@ -136,8 +140,8 @@ def ever_converted_lift(
     """Lift and z-test counting a user as converted if any valid visit converted (arm of the first)."""
     keys = list(spec.partition_keys)
     users = first_and_any_conversion(visits, spec)
-    arm = F.col(spec.arm)
-    is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
+    arm, member = F.col(spec.arm), F.col("in_cohort")
+    is_c, is_t = member & (arm == F.lit(spec.control)), member & (arm == F.lit(spec.treatment))
     conv = F.col("any_conversion")
     counts = users.groupBy(*keys).agg(
         F.count_if(is_c).alias("control_n"),

@@ -187,8 +187,7 @@ def bootstrap_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ever_converted_lift(spark: SparkSession, folder: str) -> DataFrame:
-    visits = read_visits(spark, folder)
-    return segments.ever_converted_lift(visits, metrics.experiment_ids(visits))
+    return segments.ever_converted_lift(read_visits(spark, folder))
 
 
 def later_conversion_loss(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,26 @@ def test_ever_converted_and_later_loss(spark):
     assert loss == {"control": (6, 1), "treatment": (6, 0)}
     ever = segments.ever_converted_lift(v).first()
     assert (ever.control_n, ever.control_conversions, ever.treatment_n, ever.treatment_conversions) == (6, 4, 6, 4)
+
+
+def test_uplift_model_covers_every_user_and_shrinks_noisy_segments(spark):
+    # made-up users: a large segment with a clear lift and a tiny noisy one
+    rows = []
+    uid = 0
+    for arm, n, conv in [("control", 2000, 200), ("treatment", 2000, 300)]:
+        for i in range(n):
+            uid += 1
+            rows.append((1, uid, arm, int(i < conv), "mobile"))
+    for arm, n, conv in [("control", 3, 0), ("treatment", 3, 3)]:
+        for i in range(n):
+            uid += 1
+            rows.append((1, uid, arm, int(i < conv), "tablet"))
+    df = spark.createDataFrame(rows, "experiment_id bigint, user_id bigint, group_name string, converted int, device string")
+    got = bayes.uplift_by_segment_model(df, ["device"]).collect()
+    assert len(got) == len(rows) and len({r.user_id for r in got}) == len(rows)
+    by_dev = {r.device: r.estimated_uplift_pct for r in got}
+    overall = 100 * (303 / 2003 - 200 / 2003)
+    assert abs(by_dev["mobile"] - 5.0) < 0.5
+    # the 3-user segment's raw lift is 100 points; its estimate stays near the overall lift
+    assert abs(by_dev["tablet"] - overall) < abs(100.0 - overall)
+    assert all(r.target_new_page for r in got)
