@@ -101,7 +101,7 @@ def cohort_with_placeholders(visits: DataFrame, spec: ExperimentSpec = DEFAULT_S
 
 
 def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """Write the cohort once and return a scan of the written table.
+    """Write the cohort once (as a new version of the table at ``path``) and return a scan of it.
 
     Every cohort analysis then starts from this scan instead of re-running the
     per-user shuffle; the write also cuts the lineage, so a lost executor
@@ -110,9 +110,9 @@ def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SP
     file is sorted by experiment and user so Parquet min/max statistics let
     per-experiment reads skip row groups.
     """
-    spark = cohort.sparkSession
-    cohort.sortWithinPartitions(*spec.unit_keys).write.mode("overwrite").parquet(path)
-    return spark.read.schema(cohort.schema).parquet(path)
+    from splitscope.storage import publish
+
+    return publish(cohort.sortWithinPartitions(*spec.unit_keys), path)
 
 
 # Reference SQL (DuckDB dialect) over a table named ``visits``.  COHORT_CTE

@@ -13,9 +13,10 @@ for the arm × page cells (which also give the mismatch audit and the list of
 experiments), once for per-(user, label) counts (both user audits), and once
 to build the cohort.  Every analysis afterwards reads the stored cohort or
 the small per-experiment count table, never the raw log.  Every table is
-written in overwrite mode and read back from storage, so lineage is cut at
-each step, a lost executor recomputes from stored files, and a rerun after a
-stop replaces the outputs instead of duplicating them.
+published as a new committed version and read back from storage, so lineage
+is cut at each step, a lost executor recomputes from stored files, and a
+rerun after a stop replaces what readers see instead of duplicating it (a
+stopped run's partial versions are never committed).
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from pyspark.sql import DataFrame
 from splitscope.operators import cohort as cohort_ops
 from splitscope.operators import decision, inference, metrics, quality, trends
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
+from splitscope.storage import publish
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return publish(df, path)
 
 
 def experiment_readout(visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:

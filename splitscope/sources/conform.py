@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from splitscope.sources.tables import VISITS_SCHEMA
+from splitscope.storage import publish
 
 
 def enforce_visits_schema(df: DataFrame) -> DataFrame:
@@ -28,13 +28,11 @@ def conform_visits(visits: DataFrame, output_dir: str) -> tuple[DataFrame, DataF
     """Write conformed visits and rejected rows in one pass; return scans of both.
 
     The table under ``output_dir`` is partitioned by ``status``
-    ('conformed' or 'rejected') and overwritten on rerun.
+    ('conformed' or 'rejected'); a rerun adds a new version.
     """
     typed = enforce_visits_schema(visits)
     status = F.when(outcome_is_valid(), F.lit("conformed")).otherwise(F.lit("rejected"))
-    typed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(output_dir)
-    stored_schema = T.StructType([*VISITS_SCHEMA.fields, T.StructField("status", T.StringType())])
-    stored = visits.sparkSession.read.schema(stored_schema).parquet(output_dir)
+    stored = publish(typed.withColumn("status", status), output_dir, ["status"])
     cols = [f.name for f in VISITS_SCHEMA.fields]
     return (
         stored.where(F.col("status") == "conformed").select(*cols),

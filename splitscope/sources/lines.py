@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitscope.storage import publish
+
 HEADER = "user_id,timestamp,group_name,landing_page,converted"
 
 _INT_RE = r"^[+-]?[0-9]+$"
@@ -93,15 +95,13 @@ def load_visit_lines(lines: DataFrame, output_dir: str) -> tuple[DataFrame, Data
     """Parse lines and write typed visits and the quarantine in one pass.
 
     Output is one Parquet table under ``output_dir`` partitioned by
-    ``status``; a rerun overwrites it.  Returns scans of the typed visits
+    ``status``; a rerun adds a new version.  Returns scans of the typed visits
     (``file_name``, ``line_no`` and the five fields) and of the quarantine
     (``file_name``, ``line_no``, ``line``).
     """
     parsed = parse_visit_lines(lines).where(F.col("status") != "header")
     parsed = parsed.withColumn("line", F.when(F.col("status") == "bad", F.col("line")))
-    parsed.write.mode("overwrite").partitionBy("status").parquet(output_dir)
-    spark = lines.sparkSession
-    stored = spark.read.schema(parsed.schema).parquet(output_dir)
+    stored = publish(parsed, output_dir, ["status"])
     good = stored.where(F.col("status") == "good").select(*TYPED_COLUMNS)
     bad = stored.where(F.col("status") == "bad").select("file_name", "line_no", "line")
     return good, bad

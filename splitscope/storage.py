@@ -4,15 +4,20 @@ Jobs that store a table (the cohort, a readout, stream state) write under
 the shared folder the cluster names in ``spark.checkpoint.dir``, so every
 executor can read what another wrote and a lost executor never takes stored
 state with it.  Only a local session without that setting gets a fresh
-private folder.
+private folder.  Stored tables are versioned (see :func:`publish`): nothing
+is ever deleted or overwritten in place.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -29,6 +34,50 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs; reruns reuse (and overwrite) it."""
+    """A stable folder for one job over given inputs; reruns add new versions under it."""
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/splitscope/{job}/{tag}"
+
+
+# --- versioned tables -------------------------------------------------------
+#
+# A stored table is a folder of immutable versions plus a small commit log:
+#
+#     <table>/version=<id>/...      one complete write each
+#     <table>/versions_log/         ids of versions whose write finished
+#
+# Writers never delete or overwrite: a rerun adds a version and commits it;
+# readers see the newest committed version.  A write that stops halfway is
+# never committed, so readers never see it.
+
+
+def _new_version_id() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new committed version of ``table_dir``; return a scan of it."""
+    spark = df.sparkSession
+    vid = _new_version_id()
+    path = f"{table_dir.rstrip('/')}/version={vid}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark.createDataFrame([(vid,)], "version string").write.mode("append").parquet(f"{table_dir.rstrip('/')}/versions_log")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def latest_version_path(spark: SparkSession, table_dir: str) -> str:
+    """Path of the newest committed version of a table."""
+    log = spark.read.schema("version string").parquet(f"{table_dir.rstrip('/')}/versions_log")
+    newest = log.agg(F.max("version")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return f"{table_dir.rstrip('/')}/version={newest}"
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Scan the newest committed version of a table."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(latest_version_path(spark, table_dir))

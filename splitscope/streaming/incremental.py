@@ -2,22 +2,23 @@
 
 The store is an append-only change log under one folder:
 
-``changes/batch_id=<b>/``
+``changes/batch_id=<b>/attempt=<a>/``
     cohort rows that batch ``b`` improved: users seen for the first time and
     users whose new visit ranks before their stored one.
-``deltas/batch_id=<b>/``
+``deltas/batch_id=<b>/attempt=<a>/``
     the signed change in users and conversions per (experiment, day, arm)
     that those improvements cause (a replaced row is retracted from its old
     cell and added to its new one).
 ``batches/``
-    ids of the batches whose outputs are complete.
+    (batch id, attempt) pairs whose outputs are complete: the commit log.
 
 The current cohort is the minimum of the ranking struct per user over all
 change rows.  ``min`` is idempotent and order-free, so the result equals the
 batch cohort over everything received, whatever the batch sizes or order.
-Each batch writes only its own partitions (overwritten on a rerun), computes
-against the other batches' rows only, and is recorded last, so a rerun after
-a stop neither loses nor duplicates anything.
+Each attempt at a batch writes into its own new folders, computes against
+the committed rows of the other batches only, and is recorded last; readers
+see only committed attempts.  A rerun after a stop therefore neither loses
+nor duplicates anything, and nothing is ever deleted or overwritten.
 
 Per batch the work is one aggregation over the batch plus the stored change
 rows — a shuffle on (experiment, user) — and a write of the rows that
@@ -26,6 +27,8 @@ changed, which after the first days is a small fraction of the batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,7 @@ from splitscope.operators.trends import daily_trend_from_counts
 from splitscope.operators.validity import valid_visits
 from splitscope.sources.tables import VISITS_SCHEMA
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
+from splitscope.storage import publish
 
 _TYPES = {f.name: f.dataType for f in VISITS_SCHEMA.fields}
 
@@ -57,7 +61,8 @@ class IncrementalCohort:
         s = spec
         self._rank_fields = list(s.rank_columns)
         self._row_schema = T.StructType(
-            [T.StructField(c, _TYPES[c]) for c in COHORT_COLUMNS] + [T.StructField("batch_id", T.LongType())]
+            [T.StructField(c, _TYPES[c]) for c in COHORT_COLUMNS]
+            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
         )
         self._delta_schema = T.StructType(
             [
@@ -68,6 +73,7 @@ class IncrementalCohort:
                 T.StructField("d_conv_sum", T.LongType()),
                 T.StructField("d_conv_known", T.LongType()),
                 T.StructField("batch_id", T.LongType()),
+                T.StructField("attempt", T.StringType()),
             ]
         )
 
@@ -85,20 +91,29 @@ class IncrementalCohort:
     def _batches(self) -> str:
         return f"{self.root}/batches"
 
+    def _committed(self) -> DataFrame:
+        """One committed attempt per batch (the commit log is one small row per batch)."""
+        log = self.spark.read.schema("batch_id bigint, attempt string").parquet(self._batches)
+        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
     def applied_batches(self) -> set[int]:
-        """Ids of batches whose outputs are complete (a small control table)."""
+        """Ids of batches whose outputs are complete."""
         if not _exists(self.spark, self._batches):
             return set()
-        rows = self.spark.read.schema("batch_id bigint").parquet(self._batches).distinct().collect()
-        return {r.batch_id for r in rows}
+        return {r.batch_id for r in self._committed().collect()}
 
-    def _change_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
-        if not _exists(self.spark, self._changes):
+    def _read_committed(self, path: str, schema: T.StructType, exclude_batch: int | None = None) -> DataFrame | None:
+        if not _exists(self.spark, path) or not _exists(self.spark, self._batches):
             return None
-        df = self.spark.read.schema(self._row_schema).parquet(self._changes)
+        committed = self._committed()
         if exclude_batch is not None:
-            df = df.where(F.col("batch_id") != F.lit(exclude_batch))
-        return df
+            committed = committed.where(F.col("batch_id") != F.lit(exclude_batch))
+        rows = self.spark.read.schema(schema).parquet(path)
+        # the commit log has one row per batch; broadcasting it keeps the change rows unshuffled
+        return rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+
+    def _change_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
+        return self._read_committed(self._changes, self._row_schema, exclude_batch)
 
     # --- the merge ----------------------------------------------------------
 
@@ -112,6 +127,7 @@ class IncrementalCohort:
         """Merge one batch of raw visits; returns False when it was already applied."""
         if batch_id in self.applied_batches():
             return False
+        attempt = uuid.uuid4().hex
         s = self.spec
         unit = list(s.unit_keys)
         cols = list(COHORT_COLUMNS)
@@ -128,8 +144,8 @@ class IncrementalCohort:
         )
         # the improved rows are written once, with the row they replace, and
         # the deltas are derived from what was written
-        staged = f"{self._changes}/batch_id={batch_id}"
-        new_rows.select(*cols, F.to_json("_old").alias("_old_json")).write.mode("overwrite").parquet(staged)
+        staged = f"{self._changes}/batch_id={batch_id}/attempt={attempt}"
+        new_rows.select(*cols, F.to_json("_old").alias("_old_json")).write.mode("errorifexists").parquet(staged)
         written = self.spark.read.parquet(staged)
 
         old_schema = T.StructType([T.StructField(c, _TYPES[c]) for c in self._rank_fields])
@@ -159,15 +175,17 @@ class IncrementalCohort:
                 F.sum("d_conv_sum").alias("d_conv_sum"),
                 F.sum("d_conv_known").alias("d_conv_known"),
             )
-            .write.mode("overwrite")
-            .parquet(f"{self._deltas}/batch_id={batch_id}")
+            .write.mode("errorifexists")
+            .parquet(f"{self._deltas}/batch_id={batch_id}/attempt={attempt}")
         )
-        self._record(batch_id)
+        self._record(batch_id, attempt)
         return True
 
-    def _record(self, batch_id: int) -> None:
-        """Mark a batch complete; runs only after all of its outputs are written."""
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._batches)
+    def _record(self, batch_id: int, attempt: str) -> None:
+        """Commit an attempt; runs only after all of its outputs are written."""
+        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode(
+            "append"
+        ).parquet(self._batches)
 
     # --- reads --------------------------------------------------------------
 
@@ -188,7 +206,7 @@ class IncrementalCohort:
     def daily_counts(self) -> DataFrame:
         """Cohort users and conversions per (experiment, day, arm), summed from the deltas."""
         s = self.spec
-        deltas = self.spark.read.schema(self._delta_schema).parquet(self._deltas)
+        deltas = self._read_committed(self._deltas, self._delta_schema)
         return (
             deltas.groupBy(s.experiment, "test_date", s.arm)
             .agg(
@@ -209,7 +227,7 @@ class IncrementalCohort:
     def arm_metrics(self) -> DataFrame:
         """Per-arm cohort size and conversions, summed from the deltas."""
         s = self.spec
-        deltas = self.spark.read.schema(self._delta_schema).parquet(self._deltas)
+        deltas = self._read_committed(self._deltas, self._delta_schema)
         return (
             deltas.groupBy(s.experiment, s.arm)
             .agg(
@@ -228,12 +246,11 @@ class IncrementalCohort:
         )
 
     def publish_daily_trend(self, path: str) -> DataFrame:
-        """Rewrite the stored daily trend table from the current daily counts.
+        """Publish a new version of the stored daily trend table from the current daily counts.
 
         The counts are a days × arms table, so recomputing every running
         rate and day-over-day change (including those of later days that a
         late visit altered) is cheap; days and arms that lost their last user
         simply no longer appear.
         """
-        daily_trend_from_counts(self.daily_counts(), self.spec).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return publish(daily_trend_from_counts(self.daily_counts(), self.spec), path)

@@ -11,8 +11,8 @@ is set and nothing is dropped for lateness.
   id and the store skips or rewrites it, so a restart neither loses nor
   double-counts visits.
 * :func:`run_cell_count_stream` is a stateful streaming aggregation of the
-  raw arm × page cells; every micro-batch rewrites the (small) complete
-  result table.
+  raw arm × page cells; every micro-batch publishes the (small) complete
+  result table as a new version (read it with ``storage.read_latest``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from splitscope.functions.stats import pct
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
+from splitscope.storage import publish
 from splitscope.streaming.incremental import IncrementalCohort
 
 
@@ -64,17 +65,15 @@ def run_cell_count_stream(
     spec: ExperimentSpec = DEFAULT_SPEC,
     available_now: bool = True,
 ):
-    """Keep the balance audit current: each micro-batch rewrites the complete cell table."""
+    """Keep the balance audit current: each micro-batch publishes the complete cell table as a new version."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("conversion_rate_pct", pct("total_conversions", "total_users")).write.mode(
-            "overwrite"
-        ).parquet(table_dir)
+    def publish_cells(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.withColumn("conversion_rate_pct", pct("total_conversions", "total_users")), table_dir)
 
     writer = (
         cell_counts(stream, spec)
         .writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(publish_cells)
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:

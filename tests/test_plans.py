@@ -9,6 +9,7 @@ from splitscope.operators import cohort, inference, metrics, quality, traffic, t
 from splitscope.plans import catalog
 from splitscope.plans.readout import experiment_readout
 from splitscope.sources.tables import read_visits
+from splitscope.storage import read_latest
 
 
 def plan_text(df) -> str:
@@ -64,7 +65,7 @@ def test_readout_outputs_equal_the_queries(spark, tables_root):
                  "conversion_lift", "proportion_ztest", "daily_trend", "weekly_consistency", "business_impact",
                  "executive_summary"):
         expected = getattr(catalog, name)(spark, folder)
-        written = spark.read.parquet(f"{out}/{name}").select(*expected.columns)
+        written = read_latest(spark, f"{out}/{name}").select(*expected.columns)
         assert written.exceptAll(expected).count() == 0, name
         assert expected.exceptAll(written).count() == 0, name
     lift = catalog.conversion_lift(spark, folder)
@@ -74,4 +75,4 @@ def test_readout_outputs_equal_the_queries(spark, tables_root):
     assert head.exceptAll(expected).count() == 0 and expected.exceptAll(head).count() == 0
     # a rerun replaces the outputs
     experiment_readout(read_visits(spark, folder), out).count()
-    assert spark.read.parquet(f"{out}/clean_cohort").count() == catalog.clean_cohort(spark, folder).count()
+    assert read_latest(spark, f"{out}/clean_cohort").count() == catalog.clean_cohort(spark, folder).count()
