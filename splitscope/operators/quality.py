@@ -24,6 +24,8 @@ def group_balance(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Dat
         visits.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("total_users"), F.sum(spec.outcome).cast("bigint").alias("total_conversions"))
         .withColumn("conversion_rate_pct", pct("total_conversions", "total_users"))
+        # a few rows per experiment: the sort is cheap and makes the report readable
+        .orderBy(*[F.asc_nulls_first(k) for k in keys])
     )
 
 

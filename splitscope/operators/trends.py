@@ -55,6 +55,7 @@ def daily_trend_from_counts(daily: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
             "cumulative_conversion_pct",
             "dod_conversion_change",
         )
+        .orderBy(*[F.asc_nulls_first(k) for k in list(spec.partition_keys) + ["test_date", spec.arm]])
     )
 
 
@@ -88,7 +89,7 @@ def weekly_consistency(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
         S.pct(c.xt, c.nt).alias("treatment_conv_pct"),
         F.round(S.scaled_lift(c), 6).alias("weekly_lift"),
         S.period_winner(c).alias("weekly_winner"),
-    )
+    ).orderBy(*[F.asc_nulls_first(k) for k in list(spec.partition_keys) + ["test_week"]])
 
 
 def _two_arms(cohort: DataFrame, spec: ExperimentSpec) -> DataFrame:

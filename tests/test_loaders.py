@@ -88,3 +88,30 @@ def test_conform_visits_splits_on_outcome(spark, tables_root):
     assert conformed.exceptAll(visits).count() == 0
     assert visits.exceptAll(conformed.unionByName(rejects)).count() == 0
     assert set(pd.Series([r.converted for r in rejects.collect()]).unique()) <= {2, -1}
+
+
+def test_csv_round_trip_is_lossless(spark, tables_root):
+    from splitscope.sources.csv import read_visits_csv, write_visits_csv
+
+    visits = read_table(spark, os.path.join(tables_root, "odd"), "visits")
+    five = visits.select("user_id", "timestamp", "group_name", "landing_page", "converted")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "visits")
+    write_visits_csv(visits, path)
+    back = read_visits_csv(spark, path)
+    assert back.count() == five.count()
+    assert back.exceptAll(five).count() == 0 and five.exceptAll(back).count() == 0
+
+
+def test_conform_with_column_map_and_label_normalization(spark):
+    import datetime as dt
+
+    # made-up rows with source-specific column names and label variants
+    src = spark.createDataFrame(
+        [(1, 9, 5, dt.datetime(2024, 1, 1, 9), "Control ", "old_page", 1, dt.datetime(2024, 1, 1, 9, 1))],
+        "vid bigint, exp bigint, uid bigint, ts timestamp_ntz, arm string, page string, conv int, recv timestamp_ntz",
+    )
+    mapping = {"visit_id": "vid", "experiment_id": "exp", "user_id": "uid", "timestamp": "ts", "group_name": "arm",
+               "landing_page": "page", "converted": "conv", "received_at": "recv"}
+    conformed, rejects = conform_visits(src, tempfile.mkdtemp(prefix="conform-", dir="/tmp"), mapping, normalize_labels=True)
+    row = conformed.first()
+    assert (row.user_id, row.group_name) == (5, "control") and rejects.count() == 0
