@@ -11,6 +11,12 @@ The store is an append-only change log under one folder:
     cell and added to its new one).
 ``batches/``
     (batch id, attempt) pairs whose outputs are complete: the commit log.
+``snapshots/snapshot_id=<s>/``
+    written by :meth:`IncrementalCohort.compact`: the committed batches it
+    folded (``covers``), the cohort over them (``changes``) and their summed
+    deltas (``deltas``).
+``compactions/``
+    ids of complete snapshots: the snapshot commit log.
 
 The current cohort is the minimum of the ranking struct per user over all
 change rows.  ``min`` is idempotent and order-free, so the result equals the
@@ -23,10 +29,20 @@ nor duplicates anything, and nothing is ever deleted or overwritten.
 Per batch the work is one aggregation over the batch plus the stored change
 rows — a shuffle on (experiment, user) — and a write of the rows that
 changed, which after the first days is a small fraction of the batch.
+
+Compaction bounds what each merge reads.  A snapshot holds one row per
+cohort user for the batches it covers; merges and reads then take the latest
+snapshot plus the change rows of committed batches outside it, so the stored
+input stays about one cohort plus the recent changes instead of every change
+ever written.  Because the fold is ``min`` and the deltas are sums, a
+snapshot plus the later batches gives the same result as all change rows.
+Older change rows stay in place (nothing is deleted); they are just no longer
+read.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +107,20 @@ class IncrementalCohort:
     def _batches(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def _compactions(self) -> str:
+        return f"{self.root}/compactions"
+
+    def _snapshot_dir(self, snapshot_id: str) -> str:
+        return f"{self.root}/snapshots/snapshot_id={snapshot_id}"
+
+    def latest_snapshot(self) -> str | None:
+        """Id of the newest complete snapshot, or None before the first compaction."""
+        if not _exists(self.spark, self._compactions):
+            return None
+        log = self.spark.read.schema("snapshot_id string").parquet(self._compactions)
+        return log.agg(F.max("snapshot_id")).first()[0]
+
     def _committed(self) -> DataFrame:
         """One committed attempt per batch (the commit log is one small row per batch)."""
         log = self.spark.read.schema("batch_id bigint, attempt string").parquet(self._batches)
@@ -102,18 +132,43 @@ class IncrementalCohort:
             return set()
         return {r.batch_id for r in self._committed().collect()}
 
-    def _read_committed(self, path: str, schema: T.StructType, exclude_batch: int | None = None) -> DataFrame | None:
+    def _read_committed(
+        self,
+        kind: str,
+        schema: T.StructType,
+        exclude_batch: int | None = None,
+        committed: DataFrame | None = None,
+    ) -> DataFrame | None:
+        """Stored rows of one kind ("changes" or "deltas") for the committed batches.
+
+        Batches folded into the latest snapshot are read from the snapshot;
+        the others from their own change folders.  ``committed`` overrides
+        the set of (batch id, attempt) pairs to read.
+        """
+        path = f"{self.root}/{kind}"
         if not _exists(self.spark, path) or not _exists(self.spark, self._batches):
             return None
-        committed = self._committed()
+        if committed is None:
+            committed = self._committed()
         if exclude_batch is not None:
             committed = committed.where(F.col("batch_id") != F.lit(exclude_batch))
+        snapshot = self.latest_snapshot()
+        folded = None
+        if snapshot is not None:
+            base = self._snapshot_dir(snapshot)
+            covers = self.spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/covers")
+            # matched on the batch id alone, so a batch is read from exactly one place
+            committed = committed.join(F.broadcast(covers.select("batch_id")), "batch_id", "left_anti")
+            folded = self.spark.read.parquet(f"{base}/{kind}")
         rows = self.spark.read.schema(schema).parquet(path)
         # the commit log has one row per batch; broadcasting it keeps the change rows unshuffled
-        return rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+        rows = rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+        if folded is None:
+            return rows
+        return rows.unionByName(folded, allowMissingColumns=True)
 
     def _change_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
-        return self._read_committed(self._changes, self._row_schema, exclude_batch)
+        return self._read_committed("changes", self._row_schema, exclude_batch)
 
     # --- the merge ----------------------------------------------------------
 
@@ -189,13 +244,9 @@ class IncrementalCohort:
 
     # --- reads --------------------------------------------------------------
 
-    def cohort(self) -> DataFrame:
-        """The clean cohort over every applied batch."""
-        s = self.spec
-        unit = list(s.unit_keys)
-        rows = self._change_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], T.StructType(self._row_schema.fields[:-1]))
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per user: the best-ranked of its stored rows."""
+        unit = list(self.spec.unit_keys)
         return (
             rows.groupBy(*unit)
             .agg(F.min(self._rank_struct()).alias("_r"))
@@ -203,10 +254,48 @@ class IncrementalCohort:
             .select(*COHORT_COLUMNS)
         )
 
+    def _sum_deltas(self, deltas: DataFrame) -> DataFrame:
+        s = self.spec
+        return deltas.groupBy(s.experiment, "test_date", s.arm).agg(
+            F.sum("d_users").alias("d_users"),
+            F.sum("d_conv_sum").alias("d_conv_sum"),
+            F.sum("d_conv_known").alias("d_conv_known"),
+        )
+
+    def compact(self) -> str | None:
+        """Fold every committed batch into a new snapshot; returns its id (None when nothing is stored).
+
+        The covered batches are written first and the cohort and deltas are
+        computed for exactly those, so a batch committed meanwhile is simply
+        left to the next snapshot.  The snapshot is used only once it is
+        recorded, so a stop part-way leaves the store as it was.
+        """
+        if not _exists(self.spark, self._batches):
+            return None
+        snapshot = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        base = self._snapshot_dir(snapshot)
+        self._committed().write.mode("errorifexists").parquet(f"{base}/covers")
+        covers = self.spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/covers")
+        rows = self._read_committed("changes", self._row_schema, committed=covers)
+        self._fold(rows).write.mode("errorifexists").parquet(f"{base}/changes")
+        deltas = self._read_committed("deltas", self._delta_schema, committed=covers)
+        self._sum_deltas(deltas).write.mode("errorifexists").parquet(f"{base}/deltas")
+        self.spark.createDataFrame([(snapshot,)], "snapshot_id string").write.mode("append").parquet(
+            self._compactions
+        )
+        return snapshot
+
+    def cohort(self) -> DataFrame:
+        """The clean cohort over every applied batch."""
+        rows = self._change_rows()
+        if rows is None:
+            return self.spark.createDataFrame([], T.StructType(self._row_schema.fields[:-2]))
+        return self._fold(rows)
+
     def daily_counts(self) -> DataFrame:
         """Cohort users and conversions per (experiment, day, arm), summed from the deltas."""
         s = self.spec
-        deltas = self._read_committed(self._deltas, self._delta_schema)
+        deltas = self._read_committed("deltas", self._delta_schema)
         return (
             deltas.groupBy(s.experiment, "test_date", s.arm)
             .agg(
@@ -227,7 +316,7 @@ class IncrementalCohort:
     def arm_metrics(self) -> DataFrame:
         """Per-arm cohort size and conversions, summed from the deltas."""
         s = self.spec
-        deltas = self._read_committed(self._deltas, self._delta_schema)
+        deltas = self._read_committed("deltas", self._delta_schema)
         return (
             deltas.groupBy(s.experiment, s.arm)
             .agg(

@@ -37,11 +37,17 @@ def run_cohort_stream(
     store: IncrementalCohort,
     checkpoint_dir: str,
     available_now: bool = True,
+    compact_every: int | None = 8,
 ):
-    """Maintain the stored cohort from a visit stream; returns the started query."""
+    """Maintain the stored cohort from a visit stream; returns the started query.
+
+    Every ``compact_every`` micro-batches the store folds its change rows
+    into a snapshot, so a merge reads about one cohort plus recent changes.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
+        if store.apply(batch, batch_id) and compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     if available_now:
