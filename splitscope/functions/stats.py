@@ -209,6 +209,22 @@ def chi_square_1df_p_value(chi2: Column) -> Column:
     return erfc(F.sqrt(F.greatest(chi2, F.lit(0.0)) / F.lit(2.0)))
 
 
+def split_chi_square(nc: Column | str, nt: Column | str, treatment_share: Column | str) -> Column:
+    """Pearson chi-square of an observed (control, treatment) split against a planned treatment share.
+
+    NULL when there are no users or the planned share leaves an arm with no
+    expected users.
+    """
+    nc, nt, share = _c(nc).cast("double"), _c(nt).cast("double"), _c(treatment_share)
+    total = nc + nt
+    exp_t = total * share
+    exp_c = total * (F.lit(1.0) - share)
+    return F.try_add(
+        F.try_divide(F.pow(nc - exp_c, 2), F.when(exp_c > 0, exp_c)),
+        F.try_divide(F.pow(nt - exp_t, 2), F.when(exp_t > 0, exp_t)),
+    )
+
+
 def unpooled_std_error(c: ArmCounts) -> Column:
     """sqrt(pc(1−pc)/nc + pt(1−pt)/nt), the standard error of the lift."""
     pc, pt = rate(c.xc, c.nc), rate(c.xt, c.nt)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from splitscope.functions import stats as S
 from splitscope.functions.calendar import sunday_week_number, visit_date, week_start_sunday, weekday_sunday_first
 from splitscope.operators.cohort import COHORT_CTE
+from splitscope.operators.joins import bounded_broadcast
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
@@ -129,8 +130,12 @@ def daily_assignment_split(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
     )
 
 
-def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """z-score and verdict as of each cohort day, from counts accumulated up to that day."""
+def _cumulative_arm_counts(cohort: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """Per experiment and cohort day: users and conversions per arm enrolled up to that day.
+
+    Users without a timestamp cannot be placed on a day and are left out.
+    The running sums run over the days × experiments table.
+    """
     arm, y = F.col(spec.arm), F.col(spec.outcome)
     is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
     daily = (
@@ -146,14 +151,21 @@ def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
     w = Window.partitionBy(*spec.partition_keys).orderBy("as_of_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cum = daily.select(
+    return daily.select(
         *spec.partition_keys,
         "as_of_date",
+        F.col("_nc").cast("bigint").alias("day_control_n"),
+        F.col("_nt").cast("bigint").alias("day_treatment_n"),
         F.sum("_nc").over(w).cast("bigint").alias("control_n"),
         F.sum("_xc").over(w).cast("bigint").alias("_cxc"),
         F.sum("_nt").over(w).cast("bigint").alias("treatment_n"),
         F.sum("_xt").over(w).cast("bigint").alias("_cxt"),
     )
+
+
+def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """z-score and verdict as of each cohort day, from counts accumulated up to that day."""
+    cum = _cumulative_arm_counts(cohort, spec)
     c = S.ArmCounts.of("control_n", "_cxc", "treatment_n", "_cxt")
     z = S.z_score(c)
     return cum.select(
@@ -166,6 +178,78 @@ def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
     )
 
 
+def sequential_ztest_boundary(
+    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, critical_z: float = 1.96
+) -> DataFrame:
+    """Cumulative z per day against an O'Brien-Fleming style boundary for repeated looks.
+
+    Reading the daily cumulative z against a fixed 1.96 inflates false
+    positives when the test is checked every day.  The boundary here is
+    ``critical_z / sqrt(t)``, where the information fraction ``t`` is the
+    users enrolled so far over the users enrolled by the last day: very
+    strict early, 1.96 at the end.  ``first_crossing_date`` is the first day
+    whose |z| reached its boundary (NULL when none did).
+    """
+    keys = list(spec.partition_keys)
+    cum = _cumulative_arm_counts(cohort, spec)
+    c = S.ArmCounts.of("control_n", "_cxc", "treatment_n", "_cxt")
+    z = S.z_score(c)
+    enrolled = F.col("control_n") + F.col("treatment_n")
+    whole = Window.partitionBy(*keys)
+    frac = F.try_divide(enrolled.cast("double"), F.max(enrolled).over(whole).cast("double"))
+    looks = cum.select(*keys, "as_of_date", "control_n", "treatment_n", z.alias("_z"), frac.alias("_t"))
+    boundary = F.when(F.col("_t") > 0, F.lit(critical_z) / F.sqrt("_t"))
+    looks = looks.withColumn("_b", boundary).withColumn("crosses_boundary", F.abs("_z") >= F.col("_b"))
+    return looks.select(
+        *keys,
+        "as_of_date",
+        "control_n",
+        "treatment_n",
+        F.round("_z", 4).alias("z_score"),
+        F.round("_t", 6).alias("information_fraction"),
+        F.round("_b", 4).alias("boundary"),
+        F.coalesce("crosses_boundary", F.lit(False)).alias("crosses_boundary"),
+        F.min(F.when(F.col("crosses_boundary"), F.col("as_of_date"))).over(whole).alias("first_crossing_date"),
+    )
+
+
+def srm_by_day(
+    cohort: DataFrame, experiments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, alpha: float = 0.001
+) -> DataFrame:
+    """Sample-ratio chi-square per experiment and day, for the day's new users and for all users so far.
+
+    Compares the arm split with each registered experiment's planned
+    treatment share, to locate when an assignment split drifted.
+    ``srm_detected`` marks days whose cumulative p-value is below ``alpha``
+    (0.001 by default, the usual sample-ratio alarm level, since the check is
+    repeated daily); ``first_srm_date`` is the first such day.  Only
+    experiments in the registry are reported.
+    """
+    keys = list(spec.partition_keys)
+    cum = _cumulative_arm_counts(cohort, spec)
+    registry = bounded_broadcast(experiments.select(spec.experiment, F.col("treatment_share").cast("double")))
+    joined = cum.join(registry, spec.experiment, "inner")
+    daily_chi = S.split_chi_square("day_control_n", "day_treatment_n", "treatment_share")
+    cum_chi = S.split_chi_square("control_n", "treatment_n", "treatment_share")
+    out = joined.select(
+        *keys,
+        F.col("as_of_date").alias("test_date"),
+        F.col("day_control_n").alias("control_users"),
+        F.col("day_treatment_n").alias("treatment_users"),
+        F.col("treatment_share").alias("planned_treatment_share"),
+        daily_chi.alias("daily_chi_square"),
+        S.chi_square_1df_p_value(daily_chi).alias("daily_p_value"),
+        F.col("control_n").alias("cumulative_control_users"),
+        F.col("treatment_n").alias("cumulative_treatment_users"),
+        cum_chi.alias("cumulative_chi_square"),
+        S.chi_square_1df_p_value(cum_chi).alias("cumulative_p_value"),
+    )
+    detected = F.coalesce(F.col("cumulative_p_value") < F.lit(alpha), F.lit(False))
+    return out.withColumn("srm_detected", detected).withColumn(
+        "first_srm_date", F.min(F.when(F.col("srm_detected"), F.col("test_date"))).over(Window.partitionBy(*keys))
+    )
+
+
 def weekday_effect(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Conversion per weekday of first visit (1 = Sunday) and arm."""
     return (

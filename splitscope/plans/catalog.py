@@ -216,6 +216,14 @@ def daily_cumulative_ztest(spark: SparkSession, folder: str) -> DataFrame:
     return trends.daily_cumulative_ztest(_cohort(spark, folder))
 
 
+def sequential_ztest_boundary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sequential_ztest_boundary(_cohort(spark, folder))
+
+
+def srm_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.srm_by_day(_cohort(spark, folder), read_table(spark, folder, "experiments"))
+
+
 def weekday_effect(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekday_effect(_cohort(spark, folder))
 
