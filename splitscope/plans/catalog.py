@@ -220,6 +220,13 @@ def sequential_ztest_boundary(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sequential_ztest_boundary(_cohort(spark, folder))
 
 
+def cuped_adjusted_lift(spark: SparkSession, folder: str) -> DataFrame:
+    from splitscope.operators.variance import cuped_adjusted_lift as run
+
+    visits = read_visits(spark, folder)
+    return run(cohort.clean_cohort(visits), visits, read_table(spark, folder, "experiments"))
+
+
 def srm_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return trends.srm_by_day(_cohort(spark, folder), read_table(spark, folder, "experiments"))
 
