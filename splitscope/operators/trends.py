@@ -352,6 +352,35 @@ SELECT experiment_id, as_of_date, nc AS control_n, nt AS treatment_n, round(z, 4
             ELSE 'Not statistically significant — do not ship' END AS significance_verdict
 FROM scored"""
 
+SEQUENTIAL_ZTEST_BOUNDARY_SQL = COHORT_CTE + """, daily AS (
+    SELECT experiment_id, CAST(timestamp AS DATE) AS as_of_date,
+           count(*) FILTER (WHERE group_name = 'control') AS dnc,
+           coalesce(sum(converted) FILTER (WHERE group_name = 'control'), 0) AS dxc,
+           count(*) FILTER (WHERE group_name = 'treatment') AS dnt,
+           coalesce(sum(converted) FILTER (WHERE group_name = 'treatment'), 0) AS dxt
+    FROM cohort WHERE timestamp IS NOT NULL GROUP BY ALL
+), cum AS (
+    SELECT experiment_id, as_of_date,
+           CAST(sum(dnc) OVER w AS BIGINT) AS nc, CAST(sum(dxc) OVER w AS BIGINT) AS xc,
+           CAST(sum(dnt) OVER w AS BIGINT) AS nt, CAST(sum(dxt) OVER w AS BIGINT) AS xt
+    FROM daily WINDOW w AS (PARTITION BY experiment_id ORDER BY as_of_date)
+), rates AS (
+    SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
+           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p,
+           CAST(nc + nt AS DOUBLE) / NULLIF(max(nc + nt) OVER (PARTITION BY experiment_id), 0) AS t
+    FROM cum
+), scored AS (
+    SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z,
+           CASE WHEN t > 0 THEN 1.96 / sqrt(t) END AS b
+    FROM rates
+), looks AS (
+    SELECT *, coalesce(abs(z) >= b, false) AS crosses FROM scored
+)
+SELECT experiment_id, as_of_date, nc AS control_n, nt AS treatment_n, round(z, 4) AS z_score,
+       round(t, 6) AS information_fraction, round(b, 4) AS boundary, crosses AS crosses_boundary,
+       min(CASE WHEN crosses THEN as_of_date END) OVER (PARTITION BY experiment_id) AS first_crossing_date
+FROM looks"""
+
 WEEKDAY_EFFECT_SQL = COHORT_CTE + """
 SELECT experiment_id, CAST(dayofweek(CAST(timestamp AS DATE)) + 1 AS INTEGER) AS weekday, group_name,
        count(*) AS users, CAST(coalesce(sum(converted), 0) AS BIGINT) AS conversions,
