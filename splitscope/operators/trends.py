@@ -250,6 +250,66 @@ def srm_by_day(
     )
 
 
+def required_sample_size(
+    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, relative_lift: float = 0.05
+) -> DataFrame:
+    """Users per arm needed to detect ``relative_lift`` over the control rate, and the days still needed.
+
+    Two-sided α = 0.05 and power 0.8 with the unpooled normal approximation:
+    ``n = (z_0.975 + z_0.8)² · (p1(1 − p1) + p2(1 − p2)) / (p2 − p1)²`` with
+    ``p1`` the observed control rate and ``p2 = p1 · (1 + relative_lift)``
+    (NULL when ``p1`` is 0 or ``p2`` reaches 1).  The pace is each arm's
+    cohort users over the calendar days from the first to the last
+    enrolment day; ``days_remaining`` is the days the slower arm still needs
+    at that pace (0 once both arms have enough).
+    """
+    arm, y = F.col(spec.arm), F.col(spec.outcome)
+    is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
+    day = F.when(is_c | is_t, visit_date(spec.ts))
+    agg = cohort.groupBy(*spec.partition_keys).agg(
+        F.count_if(is_c).alias("control_n"),
+        F.coalesce(F.sum(F.when(is_c, y)), F.lit(0)).alias("_xc"),
+        F.count_if(is_t).alias("treatment_n"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
+    p1 = F.try_divide(F.col("_xc").cast("double"), F.col("control_n").cast("double"))
+    p2 = p1 * F.lit(1.0 + relative_lift)
+    z = F.lit((S.Z_975 + S.Z_80) ** 2)
+    valid = (p1 > 0) & (p2 < 1) & F.lit(relative_lift != 0)
+    need = F.when(valid, F.ceil(z * (p1 * (F.lit(1.0) - p1) + p2 * (F.lit(1.0) - p2)) / F.pow(p2 - p1, 2)))
+    days = F.datediff("last_day", "first_day") + F.lit(1)
+
+    def still_needed(n: str) -> F.Column:
+        # greatest() skips NULLs, so an unknown requirement is kept NULL explicitly
+        need = F.col("required_n_per_arm")
+        short = F.when(need.isNotNull(), F.greatest(need - F.col(n), F.lit(0)).cast("double"))
+        pace = F.try_divide(F.col(n).cast("double"), F.col("enrolment_days").cast("double"))
+        return F.when(short == 0, F.lit(0.0)).otherwise(F.try_divide(short, F.when(pace > 0, pace)))
+
+    base = agg.select(
+        *spec.partition_keys,
+        "control_n",
+        "treatment_n",
+        F.round(p1, 6).alias("control_rate"),
+        F.lit(relative_lift).alias("target_relative_lift"),
+        need.cast("bigint").alias("required_n_per_arm"),
+        "first_day",
+        "last_day",
+        days.alias("enrolment_days"),
+    )
+    wait_c, wait_t = still_needed("control_n"), still_needed("treatment_n")
+    remaining = F.when(wait_c.isNotNull() & wait_t.isNotNull(), F.ceil(F.greatest(wait_c, wait_t))).cast("bigint")
+    progress = F.try_divide(
+        F.least("control_n", "treatment_n").cast("double") * F.lit(100.0), F.col("required_n_per_arm").cast("double")
+    )
+    return (
+        base.withColumn("progress_pct", F.round(progress, 2))
+        .withColumn("days_remaining", remaining)
+        .withColumn("estimated_completion_date", F.date_add("last_day", F.col("days_remaining").cast("int")))
+    )
+
+
 def weekday_effect(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Conversion per weekday of first visit (1 = Sunday) and arm."""
     return (

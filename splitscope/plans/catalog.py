@@ -227,6 +227,10 @@ def cuped_adjusted_lift(spark: SparkSession, folder: str) -> DataFrame:
     return run(cohort.clean_cohort(visits), visits, read_table(spark, folder, "experiments"))
 
 
+def required_sample_size(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.required_sample_size(_cohort(spark, folder))
+
+
 def srm_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return trends.srm_by_day(_cohort(spark, folder), read_table(spark, folder, "experiments"))
 
