@@ -441,6 +441,39 @@ SELECT experiment_id, as_of_date, nc AS control_n, nt AS treatment_n, round(z, 4
        min(CASE WHEN crosses THEN as_of_date END) OVER (PARTITION BY experiment_id) AS first_crossing_date
 FROM looks"""
 
+REQUIRED_SAMPLE_SIZE_SQL = COHORT_CTE + """, agg AS (
+    SELECT experiment_id,
+           count(*) FILTER (WHERE group_name = 'control') AS control_n,
+           coalesce(sum(converted) FILTER (WHERE group_name = 'control'), 0) AS xc,
+           count(*) FILTER (WHERE group_name = 'treatment') AS treatment_n,
+           min(CAST(timestamp AS DATE)) FILTER (WHERE group_name IN ('control', 'treatment')) AS first_day,
+           max(CAST(timestamp AS DATE)) FILTER (WHERE group_name IN ('control', 'treatment')) AS last_day
+    FROM cohort GROUP BY experiment_id
+), rated AS (
+    SELECT *, CAST(xc AS DOUBLE) / NULLIF(control_n, 0) AS p1,
+           CAST(xc AS DOUBLE) / NULLIF(control_n, 0) * 1.05 AS p2,
+           date_diff('day', first_day, last_day) + 1 AS enrolment_days
+    FROM agg
+), needed AS (
+    SELECT *, CASE WHEN p1 > 0 AND p2 < 1
+                   THEN CAST(ceil(power(1.959964 + 0.841621, 2) * (p1 * (1 - p1) + p2 * (1 - p2))
+                                  / power(p2 - p1, 2)) AS BIGINT) END AS need
+    FROM rated
+), waits AS (
+    SELECT *,
+           CASE WHEN need IS NULL THEN NULL WHEN control_n >= need THEN 0.0
+                WHEN control_n > 0 THEN (need - control_n) / (CAST(control_n AS DOUBLE) / enrolment_days) END AS wc,
+           CASE WHEN need IS NULL THEN NULL WHEN treatment_n >= need THEN 0.0
+                WHEN treatment_n > 0 THEN (need - treatment_n) / (CAST(treatment_n AS DOUBLE) / enrolment_days) END AS wt
+    FROM needed
+)
+SELECT experiment_id, control_n, treatment_n, round(p1, 6) AS control_rate, 0.05 AS target_relative_lift,
+       need AS required_n_per_arm, first_day, last_day, enrolment_days,
+       round(least(control_n, treatment_n) * 100.0 / need, 2) AS progress_pct,
+       CAST(ceil(greatest(wc, wt)) AS BIGINT) AS days_remaining,
+       CAST(last_day + CAST(ceil(greatest(wc, wt)) AS INTEGER) AS DATE) AS estimated_completion_date
+FROM waits"""
+
 WEEKDAY_EFFECT_SQL = COHORT_CTE + """
 SELECT experiment_id, CAST(dayofweek(CAST(timestamp AS DATE)) + 1 AS INTEGER) AS weekday, group_name,
        count(*) AS users, CAST(coalesce(sum(converted), 0) AS BIGINT) AS conversions,
