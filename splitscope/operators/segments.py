@@ -62,6 +62,56 @@ def lift_by_country(cohort: DataFrame, visitors: DataFrame, spec: ExperimentSpec
     return lift_by_segment(seg, "segment", spec)
 
 
+def srm_by_segment(
+    cohort: DataFrame,
+    visitors: DataFrame,
+    experiments: DataFrame,
+    spec: ExperimentSpec = DEFAULT_SPEC,
+    alpha: float = 0.001,
+) -> DataFrame:
+    """Sample-ratio chi-square per experiment within each device and each country.
+
+    An assignment bug often hits one platform or market only, which the
+    whole-experiment check can hide.  Each cohort user is counted once under
+    its device and once under its (normalised) country, NULL segments (no
+    profile, or a missing field) included; both kinds come from one
+    aggregation.  ``srm_detected`` marks segments whose p-value is below
+    ``alpha``; only registered experiments are reported.
+    """
+    arm = F.col(spec.arm)
+    is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
+    seg = with_profile(cohort, visitors, ["device", normalized_country().alias("country")], spec)
+    stacked = seg.where(arm.isin(spec.control, spec.treatment)).select(
+        *spec.partition_keys,
+        spec.arm,
+        F.explode(
+            F.array(
+                F.struct(F.lit("device").alias("segment_type"), F.col("device").alias("segment")),
+                F.struct(F.lit("country").alias("segment_type"), F.col("country").alias("segment")),
+            )
+        ).alias("_s"),
+    )
+    counts = stacked.groupBy(*spec.partition_keys, "_s.segment_type", "_s.segment").agg(
+        F.count_if(is_c).alias("control_n"), F.count_if(is_t).alias("treatment_n")
+    )
+    registry = bounded_broadcast(experiments.select(spec.experiment, F.col("treatment_share").cast("double")))
+    chi = S.split_chi_square("control_n", "treatment_n", "treatment_share")
+    p = S.chi_square_1df_p_value(chi)
+    return counts.join(registry, spec.experiment, "inner").select(
+        *spec.partition_keys,
+        "segment_type",
+        "segment",
+        "control_n",
+        "treatment_n",
+        F.col("treatment_share").alias("planned_treatment_share"),
+        F.try_divide(F.col("treatment_n").cast("double"), (F.col("control_n") + F.col("treatment_n")).cast("double"))
+        .alias("observed_treatment_share"),
+        chi.alias("chi_square"),
+        p.alias("p_value"),
+        F.coalesce(p < F.lit(alpha), F.lit(False)).alias("srm_detected"),
+    )
+
+
 def tenure_segment(signup: str = "signup_ts", start: str = "start_ts"):
     """'new' when the profile was created at or after the experiment start, 'returning' before."""
     return F.when(F.col(signup) >= F.col(start), F.lit("new")).when(F.col(signup) < F.col(start), F.lit("returning"))

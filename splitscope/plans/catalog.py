@@ -259,6 +259,12 @@ def lift_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def srm_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.srm_by_segment(
+        _cohort(spark, folder), read_table(spark, folder, "visitors"), read_table(spark, folder, "experiments")
+    )
+
+
 def missing_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return segments.missing_profiles(_cohort(spark, folder), read_table(spark, folder, "visitors"))
 
