@@ -1,4 +1,4 @@
-"""The reference analyses on a 17-visit table whose answers were worked out by hand."""
+"""The core analyses on a 17-visit table whose answers were worked out by hand."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6})
 
 
 def parse_line(line_no, line):
-    """Reference parser: returns the typed tuple, 'header', or None for a bad line."""
+    """Plain-Python parser: returns the typed tuple, 'header', or None for a bad line."""
     body = line[:-1] if line.endswith("\r") else line
     if line_no == 1 and (body[1:] if body.startswith("\ufeff") else body) == HEADER:
         return "header"
@@ -54,7 +54,7 @@ def parse_line(line_no, line):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_load_visit_lines_matches_reference_parser(spark, tables_root, scale):
+def test_load_visit_lines_matches_plain_python_parser(spark, tables_root, scale):
     lines = read_table(spark, os.path.join(tables_root, scale), "visit_lines")
     good, bad = load_visit_lines(lines, tempfile.mkdtemp(prefix="lines-", dir="/tmp"))
     expected_good, expected_bad = {}, set()
