@@ -16,7 +16,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -44,11 +43,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 # A stored table is a folder of immutable versions plus a small commit log:
 #
 #     <table>/version=<id>/...      one complete write each
-#     <table>/versions_log/         ids of versions whose write finished
+#     <table>/committed/<id>        an empty marker per version whose write finished
 #
 # Writers never delete or overwrite: a rerun adds a version and commits it;
 # readers see the newest committed version.  A write that stops halfway is
-# never committed, so readers never see it.
+# never committed, so readers never see it.  The marker is created through
+# the Hadoop file system API (one small file, no Spark job), which makes a
+# commit cost a file create instead of a job.
 
 
 def _new_version_id() -> str:
@@ -64,17 +65,26 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.createDataFrame([(vid,)], "version string").write.mode("append").parquet(f"{table_dir.rstrip('/')}/versions_log")
+    fs, marker = _hadoop_path(spark, f"{table_dir.rstrip('/')}/committed/{vid}")
+    fs.create(marker, False).close()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def latest_version_path(spark: SparkSession, table_dir: str) -> str:
-    """Path of the newest committed version of a table."""
-    log = spark.read.schema("version string").parquet(f"{table_dir.rstrip('/')}/versions_log")
-    newest = log.agg(F.max("version")).first()[0]
-    if newest is None:
+    """Path of the newest committed version of a table (version ids sort by creation time)."""
+    fs, log = _hadoop_path(spark, f"{table_dir.rstrip('/')}/committed")
+    listed = [st.getPath().getName() for st in fs.listStatus(log)] if fs.exists(log) else []
+    # skip file-system side files such as checksums
+    names = [n for n in listed if not n.startswith((".", "_"))]
+    if not names:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return f"{table_dir.rstrip('/')}/version={newest}"
+    return f"{table_dir.rstrip('/')}/version={max(names)}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
