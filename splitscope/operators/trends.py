@@ -179,17 +179,20 @@ def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
 
 
 def sequential_ztest_boundary(
-    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, critical_z: float = 1.96
+    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, alpha: float = 0.05
 ) -> DataFrame:
-    """Cumulative z per day against an O'Brien-Fleming style boundary for repeated looks.
+    """Cumulative z per day against an O'Brien-Fleming shaped boundary for repeated looks.
 
     Reading the daily cumulative z against a fixed 1.96 inflates false
     positives when the test is checked every day.  The boundary here is
-    ``critical_z / sqrt(t)``, where the information fraction ``t`` is the
-    users enrolled so far over the users enrolled by the last day: very
-    strict early, 1.96 at the end.  ``first_crossing_date`` is the first day
-    whose |z| reached its boundary (NULL when none did).
+    ``c / sqrt(t)``, where the information fraction ``t`` is the users
+    enrolled so far over the users enrolled by the last day and ``c`` keeps
+    the two-sided error at ``alpha`` under monitoring at any number of looks
+    (:func:`~splitscope.functions.stats.monitoring_boundary_constant`, 2.2414
+    for 0.05): very strict early, ``c`` at the end.  ``first_crossing_date``
+    is the first day whose |z| reached its boundary (NULL when none did).
     """
+    critical_z = S.monitoring_boundary_constant(alpha)
     keys = list(spec.partition_keys)
     cum = _cumulative_arm_counts(cohort, spec)
     c = S.ArmCounts.of("control_n", "_cxc", "treatment_n", "_cxt")
@@ -431,7 +434,7 @@ SEQUENTIAL_ZTEST_BOUNDARY_SQL = COHORT_CTE + """, daily AS (
     FROM cum
 ), scored AS (
     SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z,
-           CASE WHEN t > 0 THEN 1.96 / sqrt(t) END AS b
+           CASE WHEN t > 0 THEN """ + repr(S.monitoring_boundary_constant(0.05)) + """ / sqrt(t) END AS b
     FROM rates
 ), looks AS (
     SELECT *, coalesce(abs(z) >= b, false) AS crosses FROM scored

@@ -9,6 +9,7 @@ import math
 
 import pytest
 
+from splitscope.functions.stats import monitoring_boundary_constant
 from splitscope.operators import cohort, trends
 from tests.fixtures import GOLDEN_ROWS, visits_frame
 
@@ -97,6 +98,31 @@ def test_srm_by_day_matches_recomputation(cohort_frame, registry):
     assert {r.first_srm_date for (k, _d), r in got.items() if k == 8} == {per_day(cohort_frame.collect())[8][-1][0]}
 
 
+C = 2.241402727  # two-sided 5% for continuous monitoring, from the Brownian exit series
+
+
+def test_monitoring_constant():
+    assert monitoring_boundary_constant(0.05) == pytest.approx(C, abs=1e-8)
+    # the exit probability of the solved constant is alpha
+    def phi(x):
+        return 0.5 * math.erfc(-x / math.sqrt(2))
+
+    for alpha in (0.01, 0.05, 0.1):
+        c = monitoring_boundary_constant(alpha)
+        inside = sum((-1) ** k * (phi((2 * k + 1) * c) - phi((2 * k - 1) * c)) for k in range(-30, 31))
+        assert 1 - inside == pytest.approx(alpha, abs=1e-9)
+        # stricter than the single-look critical value
+        assert c > math.sqrt(2) * _erfcinv(alpha)
+
+
+def _erfcinv(y):
+    lo, hi = 0.0, 10.0
+    for _ in range(200):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if math.erfc(mid) > y else (lo, mid)
+    return lo
+
+
 def test_sequential_boundary_matches_recomputation(cohort_frame):
     got = {(r.experiment_id, r.as_of_date): r for r in trends.sequential_ztest_boundary(cohort_frame).collect()}
     for e, days in per_day(cohort_frame.collect()).items():
@@ -109,7 +135,7 @@ def test_sequential_boundary_matches_recomputation(cohort_frame):
         for day, nc, xc, nt, xt in cum:
             r = got[(e, day)]
             t = (nc + nt) / final
-            bound = 1.96 / math.sqrt(t) if t > 0 else None
+            bound = C / math.sqrt(t) if t > 0 else None
             z = z_score(nc, xc, nt, xt)
             crosses = z is not None and bound is not None and abs(z) >= bound
             assert (r.control_n, r.treatment_n) == (nc, nt)
@@ -120,5 +146,5 @@ def test_sequential_boundary_matches_recomputation(cohort_frame):
             if crosses and first is None:
                 first = day
         assert all(r.first_crossing_date == first for (k, _d), r in got.items() if k == e)
-        # the boundary ends at the fixed critical value on the last look
-        assert got[(e, cum[-1][0])].boundary == pytest.approx(1.96)
+        # the boundary ends at the monitoring constant on the last look
+        assert got[(e, cum[-1][0])].boundary == pytest.approx(round(C, 4))
