@@ -69,35 +69,43 @@ def srm_by_segment(
     spec: ExperimentSpec = DEFAULT_SPEC,
     alpha: float = 0.001,
 ) -> DataFrame:
-    """Sample-ratio chi-square per experiment within each device and each country.
-
-    An assignment bug often hits one platform or market only, which the
-    whole-experiment check can hide.  Each cohort user is counted once under
-    its device and once under its (normalised) country, NULL segments (no
-    profile, or a missing field) included; both kinds come from one
-    aggregation.  ``srm_detected`` marks segments whose p-value is below
-    ``alpha``; only registered experiments are reported.
+    """Sample-ratio chi-square per experiment within each device, country and tenure.
+
+    An assignment bug often hits one platform, market or kind of visitor
+    only, which the whole-experiment check can hide.  Each cohort user is
+    counted once under its device, once under its (normalised) country and
+    once as a 'new' or 'returning' visitor (profile created at or after the
+    experiment start, or before), NULL segments (no profile, or a missing
+    field) included; all kinds come from one aggregation.  ``srm_detected``
+    marks segments whose p-value is below ``alpha``; only registered
+    experiments are reported.
     """
     arm = F.col(spec.arm)
     is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
-    seg = with_profile(cohort, visitors, ["device", normalized_country().alias("country")], spec)
-    stacked = seg.where(arm.isin(spec.control, spec.treatment)).select(
+    registry = bounded_broadcast(
+        experiments.select(spec.experiment, "start_ts", F.col("treatment_share").cast("double"))
+    )
+    seg = with_profile(
+        cohort.where(arm.isin(spec.control, spec.treatment)),
+        visitors,
+        ["device", normalized_country().alias("country"), "signup_ts"],
+        spec,
+    ).join(registry, spec.experiment, "inner")
+    kinds = {"device": F.col("device"), "country": F.col("country"), "tenure": tenure_segment()}
+    stacked = seg.select(
         *spec.partition_keys,
         spec.arm,
+        "treatment_share",
         F.explode(
-            F.array(
-                F.struct(F.lit("device").alias("segment_type"), F.col("device").alias("segment")),
-                F.struct(F.lit("country").alias("segment_type"), F.col("country").alias("segment")),
-            )
+            F.array(*[F.struct(F.lit(k).alias("segment_type"), v.alias("segment")) for k, v in kinds.items()])
         ).alias("_s"),
     )
-    counts = stacked.groupBy(*spec.partition_keys, "_s.segment_type", "_s.segment").agg(
+    counts = stacked.groupBy(*spec.partition_keys, "treatment_share", "_s.segment_type", "_s.segment").agg(
         F.count_if(is_c).alias("control_n"), F.count_if(is_t).alias("treatment_n")
     )
-    registry = bounded_broadcast(experiments.select(spec.experiment, F.col("treatment_share").cast("double")))
     chi = S.split_chi_square("control_n", "treatment_n", "treatment_share")
     p = S.chi_square_1df_p_value(chi)
-    return counts.join(registry, spec.experiment, "inner").select(
+    return counts.select(
         *spec.partition_keys,
         "segment_type",
         "segment",
