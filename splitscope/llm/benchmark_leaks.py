@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.llm.shared import bind, stored
+from splitscope.llm.shared import bind, rows_by_id, stored
 
 WIDTH = 5
 MIN_PERCENT = 80
@@ -71,7 +71,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT
     sketches = items.select("item_id", F.explode("sketch").alias("hash"))
     candidates = stored(looked_up.join(sketches, "hash").select("doc_id", "item_id").distinct(), "leak-candidates")
 
-    suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    suspects = rows_by_id(docs, stored(candidates.select("doc_id").distinct(), "leak-suspects"), "left_semi")
     shared = (
         suspects.select("doc_id", F.explode_outer(F.array_distinct(_shingles(F.col("text"), _spaced))).alias("shingle"))
         .join(items.select("item_id", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle")), "shingle")
@@ -84,4 +84,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT
 def drop_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` whose document has no benchmark item in it."""
     leaks = stored(find_leaks(docs, items, min_percent).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti")
+    return rows_by_id(docs, leaks, "left_anti")

@@ -73,7 +73,7 @@ def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            yield pd.Series([encoding.decode_bytes(i.tolist()) for i in batch], dtype=object)
+            yield pd.Series([encoding.decode_bytes(list(i)) for i in batch], dtype=object)
 
     return encoded.select("doc_id", raw("token_ids").alias("bytes"))
 

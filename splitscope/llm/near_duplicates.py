@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.llm.components import connected_components
-from splitscope.llm.shared import portions, stored
+from splitscope.llm.shared import portions, rows_by_id, stored
 
 WIDTH = 4
 MIN_PERCENT = 80
@@ -34,7 +34,7 @@ SHORT_LIST = 50
 CHUNK_SHINGLES = 500_000
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values evenly (the finaliser of splitmix64)."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
@@ -56,7 +56,7 @@ def shingle_sets(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
         begin += len(text)
         codes = np.full(len(own) - size + 1 if size else 0, size, dtype=np.uint64)
         for k in range(size):
-            codes = _mixed(codes * np.uint64(0x9E3779B97F4A7C15) + own[k : k + len(codes)])
+            codes = mixed(codes * np.uint64(0x9E3779B97F4A7C15) + own[k : k + len(codes)])
         sets.append(np.unique(codes.view(np.int64)))
     return sets
 
@@ -100,8 +100,9 @@ def value_lists(nodes: DataFrame) -> DataFrame:
 
 def full_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and its full set of ``shingles``, for some of the documents."""
-    texts = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return stored(texts.select(F.col("doc_id").alias("node"), full_set(F.col("text")).alias("shingles")), "shingle-sets")
+    ids = stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "set-ids")
+    sets = rows_by_id(docs, ids, "left_semi").select(F.col("doc_id").alias("node"), full_set(F.col("text")).alias("shingles"))
+    return stored(sets, "shingle-sets").dropDuplicates(["node"])
 
 
 def both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
@@ -203,4 +204,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are first of their group of near duplicates."""
     copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"), "duplicate-documents")
-    return docs.join(copies, "doc_id", "left_anti")
+    return rows_by_id(docs, copies, "left_anti")
