@@ -209,34 +209,10 @@ def chi_square_1df_p_value(chi2: Column) -> Column:
     return erfc(F.sqrt(F.greatest(chi2, F.lit(0.0)) / F.lit(2.0)))
 
 
-def normal_cdf(x: float) -> float:
-    """Standard normal distribution function (a driver-side scalar)."""
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
-
-
-def monitoring_boundary_constant(alpha: float = 0.05) -> float:
-    """``c`` such that a Brownian motion leaves ``[-c, c]`` on ``[0, 1]`` with probability ``alpha``.
-
-    On the z scale this is the boundary ``c / sqrt(t)`` at information
-    fraction ``t`` (the O'Brien-Fleming shape); it keeps the two-sided false
-    positive rate at ``alpha`` however many looks are taken and whenever they
-    are taken (about 2.2414 for 0.05; a fixed 1.96 checked continuously would
-    give about 10%).  Solved by bisection on the exact series
-    ``P(sup |W| < c) = sum_k (-1)^k (Φ((2k+1)c) − Φ((2k−1)c))``.
-    """
-
-    def exit_probability(c: float) -> float:
-        inside = sum((-1) ** k * (normal_cdf((2 * k + 1) * c) - normal_cdf((2 * k - 1) * c)) for k in range(-50, 51))
-        return 1.0 - inside
-
-    lo, hi = 0.5, 10.0
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if exit_probability(mid) > alpha:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2
+def mixture_boundary(users: Column, tuning_users: float, alpha: float) -> Column:
+    """|z| that a test without effect ever reaches, at any number of users, with probability ``alpha`` at most."""
+    r = F.lit(float(tuning_users))
+    return F.sqrt((1 + r / users) * (F.log1p(users / r) - 2 * math.log(alpha)))
 
 
 def split_chi_square(nc: Column | str, nt: Column | str, treatment_share: Column | str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
-from splitscope.operators.joins import bounded_broadcast, null_safe_join
+from splitscope.operators.joins import null_safe_join
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 # ---------------------------------------------------------------------------
@@ -135,6 +135,7 @@ def bootstrap_lift_interval(counts: DataFrame, resamples: int = 2000, spec: Expe
     """
     keys = list(spec.partition_keys)
     c = S.ArmCounts.of()
+    counts = counts.fillna(0, ["control_conversions", "treatment_conversions"])
     stats_ = counts.where(c.both_arms).select(
         *keys,
         F.col("control_n").cast("long").alias("nc"),
@@ -295,11 +296,10 @@ def uplift_by_segment_model(
             .alias("_uplift"),
         )
     )
-    # the estimate table has one row per segment (bounded by the product of
-    # segment levels), so it is broadcast after a size check; a shuffle join on
-    # low-cardinality segment keys would send whole segments to single tasks
+    # the estimate table has one row per segment, so adaptive execution broadcasts
+    # it once it knows the size, and no segment's users meet in one task
     out = null_safe_join(
-        users.select(*keys, spec.user, spec.arm, *segment_columns), bounded_broadcast(est), seg_keys, "left"
+        users.select(*keys, spec.user, spec.arm, *segment_columns), est, seg_keys, "left"
     )
     return out.select(
         *keys,

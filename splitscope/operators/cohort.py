@@ -15,42 +15,47 @@ shuffle, not a tenth of the data in one reducer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitscope.operators.joins import null_safe_join
 from splitscope.operators.validity import mismatch, valid_visits
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
+from splitscope.storage import job_dir, publish
 
 COHORT_COLUMNS = ("experiment_id", "user_id", "visit_id", "group_name", "landing_page", "converted", "timestamp")
 
 
-def _rank_window(spec: ExperimentSpec, extra: tuple[str, ...] = ()):
-    order = [F.asc_nulls_first(c) for c in spec.rank_columns + extra]
+def _rank_window(spec: ExperimentSpec):
+    order = [F.asc_nulls_first(c) for c in spec.rank_columns]
     return Window.partitionBy(*spec.unit_keys).orderBy(*order)
 
 
 def visit_sequence(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every valid visit numbered 1, 2, … per user in cohort order (``rn`` column)."""
-    w = _rank_window(spec, (spec.received,))
-    return valid_visits(visits, spec).withColumn("rn", F.row_number().over(w))
-
+    """Every valid visit numbered 1, 2, … per user in cohort order (``rn`` column).
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    A large log arrives as thousands of file splits and this is a no-op.  A
-    table stored as one big row group is read by a single task, which would
-    then also run the whole map-side sort of the per-user ranking; a
-    round-robin exchange lets every core share that sort.
+    One account may hold a large share of the log, so a user's visits are not
+    sorted in one task.  The log is range-partitioned by user and rank, which
+    splits a hot user over many partitions, and stored; visits are numbered
+    within each partition and moved up by the user's visits in earlier ones.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    keys, rank = list(spec.unit_keys), list(spec.rank_columns) + [spec.received]
+    placed = valid_visits(visits, spec).repartitionByRange(*[F.asc_nulls_first(c) for c in keys + rank])
+    placed = placed.withColumn("_part", F.spark_partition_id())
+    placed = publish(placed, job_dir(placed.sparkSession, "visit_sequence", uuid.uuid4().hex))
+    part = Window.partitionBy(*keys, "_part")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_before", F.sum("_n").over(earlier)).where("_before > 0").drop("_n")
+    numbered = placed.withColumn("rn", F.row_number().over(part.orderBy(*[F.asc_nulls_first(c) for c in rank])))
+    moved = null_safe_join(numbered, offsets, [*keys, "_part"], "left")
+    rn = (F.col("rn") + F.coalesce("_before", F.lit(0))).cast("int")
+    return moved.select(*visits.columns, rn.alias("rn"))
 
 
 def _first_per_user(visits: DataFrame, spec: ExperimentSpec) -> DataFrame:
-    visits = spread_narrow_scan(visits)
     w = _rank_window(spec)
     cols = [c for c in COHORT_COLUMNS if c in visits.columns]
     cols += [k for k in spec.keys if k not in cols]
@@ -85,7 +90,6 @@ def cohort_with_placeholders(visits: DataFrame, spec: ExperimentSpec = DEFAULT_S
     join: an experiment whose visits are all invalid still has placeholder
     rows.  Aggregations must count only ``_in_cohort`` rows.
     """
-    visits = spread_narrow_scan(visits)
     valid = F.coalesce(~mismatch(spec), F.lit(False))
     order = [F.asc(F.when(valid, F.lit(0)).otherwise(F.lit(1)))] + [
         F.asc_nulls_first(c) for c in spec.rank_columns
@@ -110,8 +114,6 @@ def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SP
     file is sorted by experiment and user so Parquet min/max statistics let
     per-experiment reads skip row groups.
     """
-    from splitscope.storage import publish
-
     return publish(cohort.sortWithinPartitions(*spec.unit_keys), path)
 
 

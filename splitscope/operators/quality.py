@@ -62,7 +62,11 @@ def contaminated_from_label_counts(counts: DataFrame, spec: ExperimentSpec = DEF
             *unit,
             "group_count",
             F.array_join(
-                F.flatten(F.transform("_labels", lambda s: F.array_repeat(s["label"], s["n"].cast("int")))), ", "
+                F.transform(
+                    "_labels",
+                    lambda s: F.concat(F.repeat(F.concat(s["label"], F.lit(", ")), s["n"].cast("int") - 1), s["label"]),
+                ),
+                ", ",
             ).alias("groups_seen"),
         )
     )
@@ -105,18 +109,16 @@ def null_value_audit(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) ->
 def label_variants(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Unexpected arm and page labels (other arms, case or space variants, URLs) with their visit counts.
 
-    The log is first reduced to (arm, page) cells, a tiny table, which is
-    then unpivoted and re-aggregated.
+    Each visit is unpivoted into its unexpected labels, mostly none, and those are counted.
     """
     keys = list(spec.partition_keys)
-    cells = visits.groupBy(*keys, spec.arm, spec.page).agg(F.count(F.lit(1)).alias("_n"))
-    arms = cells.select(
-        *keys, F.lit("group_name").alias("column_name"), F.col(spec.arm).alias("value"), "_n"
-    ).where(F.col("value").isNotNull() & ~F.col("value").isin(spec.control, spec.treatment))
-    pages = cells.select(
-        *keys, F.lit("landing_page").alias("column_name"), F.col(spec.page).alias("value"), "_n"
-    ).where(F.col("value").isNotNull() & ~F.col("value").isin(spec.control_page, spec.treatment_page))
-    return arms.unionByName(pages).groupBy(*keys, "column_name", "value").agg(F.sum("_n").cast("bigint").alias("visits"))
+    expected = {"group_name": (spec.arm, spec.control, spec.treatment), "landing_page": (spec.page, spec.control_page, spec.treatment_page)}
+    labels = [
+        F.when(F.col(column).isNotNull() & ~F.col(column).isin(*known), F.struct(F.lit(name).alias("column_name"), F.col(column).alias("value")))
+        for name, (column, *known) in expected.items()
+    ]
+    unexpected = visits.select(*keys, F.explode(F.array_compact(F.array(*labels))).alias("_label"))
+    return unexpected.groupBy(*keys, "_label.column_name", "_label.value").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def redelivered_visits(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -181,19 +183,16 @@ def visits_outside_window(
 ) -> DataFrame:
     """Each registered experiment's raw visits before its start, at or after its end, untimed, and inside.
 
-    The registry is joined to the raw rows as a broadcast (its size is
-    checked first, see :func:`splitscope.operators.joins.bounded_broadcast`),
-    so the log is never shuffled by experiment.
+    The registry is small, so Spark broadcasts it by its size and never
+    shuffles the log by experiment.
     """
-    from splitscope.operators.joins import bounded_broadcast
-
     reg = experiments.select(spec.experiment, "start_ts", "end_ts")
     ts = F.col(spec.ts)
     before = ts < F.col("start_ts")
     after = F.col("end_ts").isNotNull() & (ts >= F.col("end_ts"))
     counted = (
         visits.select(spec.experiment, spec.ts)
-        .join(bounded_broadcast(reg), spec.experiment, "inner")
+        .join(reg, spec.experiment, "inner")
         .groupBy(spec.experiment)
         .agg(
             F.count_if(before).alias("visits_before_start"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from splitscope.functions import stats as S
 from splitscope.operators.cohort import COHORT_CTE
 from splitscope.operators.inference import lift_ztest
-from splitscope.operators.joins import bounded_broadcast
 from splitscope.operators.validity import mismatch
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
@@ -30,8 +29,7 @@ def segment_arm_counts(cohort: DataFrame, segment: str, spec: ExperimentSpec = D
     arm, y = F.col(spec.arm), F.col(spec.outcome)
     is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
     return (
-        cohort.where(arm.isin(spec.control, spec.treatment))
-        .groupBy(*spec.partition_keys, segment)
+        cohort.groupBy(*spec.partition_keys, segment)
         .agg(
             F.count_if(is_c).alias("control_n"),
             F.sum(F.when(is_c, y)).cast("bigint").alias("control_conversions"),
@@ -54,7 +52,7 @@ def lift_by_device(cohort: DataFrame, visitors: DataFrame, spec: ExperimentSpec
 
 def normalized_country(col: str = "country"):
     """Country code with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(col)))
+    return F.upper(F.regexp_replace(F.col(col), "^\\s+|\\s+$", ""))
 
 
 def lift_by_country(cohort: DataFrame, visitors: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -82,9 +80,7 @@ def srm_by_segment(
     """
     arm = F.col(spec.arm)
     is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
-    registry = bounded_broadcast(
-        experiments.select(spec.experiment, "start_ts", F.col("treatment_share").cast("double"))
-    )
+    registry = experiments.select(spec.experiment, "start_ts", F.col("treatment_share").cast("double"))
     seg = with_profile(
         cohort.where(arm.isin(spec.control, spec.treatment)),
         visitors,
@@ -128,7 +124,7 @@ def tenure_segment(signup: str = "signup_ts", start: str = "start_ts"):
 def lift_by_tenure(
     cohort: DataFrame, visitors: DataFrame, experiments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    reg = bounded_broadcast(experiments.select(spec.experiment, "start_ts"))
+    reg = experiments.select(spec.experiment, "start_ts")
     seg = (
         with_profile(cohort, visitors, ["signup_ts"], spec)
         .join(reg, spec.experiment, "left")
@@ -237,7 +233,7 @@ def _lift_by_segment_sql(segment_expr: str, joins: str) -> str:
            sum(converted) FILTER (WHERE group_name = 'control') AS xc,
            count(*) FILTER (WHERE group_name = 'treatment') AS nt,
            sum(converted) FILTER (WHERE group_name = 'treatment') AS xt
-    FROM seg WHERE group_name IN ('control', 'treatment') GROUP BY ALL
+    FROM seg GROUP BY ALL
 ), rates AS (
     SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
            CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p FROM counts
@@ -256,7 +252,7 @@ FROM scored"""
 
 LIFT_BY_DEVICE_SQL = _lift_by_segment_sql("p.device", "LEFT JOIN visitors p ON p.user_id = c.user_id")
 
-LIFT_BY_COUNTRY_SQL = _lift_by_segment_sql("upper(trim(p.country))", "LEFT JOIN visitors p ON p.user_id = c.user_id")
+LIFT_BY_COUNTRY_SQL = _lift_by_segment_sql(r"upper(regexp_replace(p.country, '^\s+|\s+$', '', 'g'))", "LEFT JOIN visitors p ON p.user_id = c.user_id")
 
 LIFT_BY_TENURE_SQL = _lift_by_segment_sql(
     "CASE WHEN p.signup_ts >= x.start_ts THEN 'new' WHEN p.signup_ts < x.start_ts THEN 'returning' END",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from splitscope.functions import stats as S
 from splitscope.functions.calendar import sunday_week_number, visit_date, week_start_sunday, weekday_sunday_first
 from splitscope.operators.cohort import COHORT_CTE
-from splitscope.operators.joins import bounded_broadcast
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
@@ -179,40 +178,34 @@ def daily_cumulative_ztest(cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPE
 
 
 def sequential_ztest_boundary(
-    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, alpha: float = 0.05
+    cohort: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC, alpha: float = 0.05, tuning_users: int = 10_000
 ) -> DataFrame:
-    """Cumulative z per day against an O'Brien-Fleming shaped boundary for repeated looks.
+    """Cumulative z per day against a boundary that allows any number of looks at a running test.
 
     Reading the daily cumulative z against a fixed 1.96 inflates false
-    positives when the test is checked every day.  The boundary here is
-    ``c / sqrt(t)``, where the information fraction ``t`` is the users
-    enrolled so far over the users enrolled by the last day and ``c`` keeps
-    the two-sided error at ``alpha`` under monitoring at any number of looks
-    (:func:`~splitscope.functions.stats.monitoring_boundary_constant`, 2.2414
-    for 0.05): very strict early, ``c`` at the end.  ``first_crossing_date``
-    is the first day whose |z| reached its boundary (NULL when none did).
+    positives: to 22% over 14 looks and 37% over 90.  The boundary here is that
+    of a normal mixture, ``sqrt((1 + r/n) * (ln(1 + n/r) - 2 ln(alpha)))`` for
+    ``n`` users so far and ``r`` = ``tuning_users``.  It needs no final size, so it
+    holds while the test runs; it is tightest when ``n`` is several times ``r``.
+    ``first_crossing_date`` is the first day whose |z| reached it (NULL when none did).
     """
-    critical_z = S.monitoring_boundary_constant(alpha)
     keys = list(spec.partition_keys)
     cum = _cumulative_arm_counts(cohort, spec)
-    c = S.ArmCounts.of("control_n", "_cxc", "treatment_n", "_cxt")
-    z = S.z_score(c)
-    enrolled = F.col("control_n") + F.col("treatment_n")
-    whole = Window.partitionBy(*keys)
-    frac = F.try_divide(enrolled.cast("double"), F.max(enrolled).over(whole).cast("double"))
-    looks = cum.select(*keys, "as_of_date", "control_n", "treatment_n", z.alias("_z"), frac.alias("_t"))
-    boundary = F.when(F.col("_t") > 0, F.lit(critical_z) / F.sqrt("_t"))
-    looks = looks.withColumn("_b", boundary).withColumn("crosses_boundary", F.abs("_z") >= F.col("_b"))
+    z = S.z_score(S.ArmCounts.of("control_n", "_cxc", "treatment_n", "_cxt"))
+    users = (F.col("control_n") + F.col("treatment_n")).cast("double")
+    boundary = F.when(users > 0, S.mixture_boundary(users, tuning_users, alpha))
+    looks = cum.select(*keys, "as_of_date", "control_n", "treatment_n", z.alias("_z"), boundary.alias("_b"))
+    looks = looks.withColumn("crosses_boundary", F.coalesce(F.abs("_z") >= F.col("_b"), F.lit(False)))
+    crossed = F.min(F.when(F.col("crosses_boundary"), F.col("as_of_date"))).over(Window.partitionBy(*keys))
     return looks.select(
         *keys,
         "as_of_date",
         "control_n",
         "treatment_n",
         F.round("_z", 4).alias("z_score"),
-        F.round("_t", 6).alias("information_fraction"),
         F.round("_b", 4).alias("boundary"),
-        F.coalesce("crosses_boundary", F.lit(False)).alias("crosses_boundary"),
-        F.min(F.when(F.col("crosses_boundary"), F.col("as_of_date"))).over(whole).alias("first_crossing_date"),
+        "crosses_boundary",
+        crossed.alias("first_crossing_date"),
     )
 
 
@@ -230,7 +223,7 @@ def srm_by_day(
     """
     keys = list(spec.partition_keys)
     cum = _cumulative_arm_counts(cohort, spec)
-    registry = bounded_broadcast(experiments.select(spec.experiment, F.col("treatment_share").cast("double")))
+    registry = experiments.select(spec.experiment, F.col("treatment_share").cast("double"))
     joined = cum.join(registry, spec.experiment, "inner")
     daily_chi = S.split_chi_square("day_control_n", "day_treatment_n", "treatment_share")
     cum_chi = S.split_chi_square("control_n", "treatment_n", "treatment_share")
@@ -429,18 +422,17 @@ SEQUENTIAL_ZTEST_BOUNDARY_SQL = COHORT_CTE + """, daily AS (
     FROM daily WINDOW w AS (PARTITION BY experiment_id ORDER BY as_of_date)
 ), rates AS (
     SELECT *, CAST(xc AS DOUBLE) / NULLIF(nc, 0) AS pc, CAST(xt AS DOUBLE) / NULLIF(nt, 0) AS pt,
-           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p,
-           CAST(nc + nt AS DOUBLE) / NULLIF(max(nc + nt) OVER (PARTITION BY experiment_id), 0) AS t
+           CAST(xc + xt AS DOUBLE) / NULLIF(nc + nt, 0) AS p, CAST(nc + nt AS DOUBLE) AS n
     FROM cum
 ), scored AS (
     SELECT *, (pt - pc) / NULLIF(sqrt(p * (1 - p) * (1.0 / NULLIF(nc, 0) + 1.0 / NULLIF(nt, 0))), 0) AS z,
-           CASE WHEN t > 0 THEN """ + repr(S.monitoring_boundary_constant(0.05)) + """ / sqrt(t) END AS b
+           CASE WHEN n > 0 THEN sqrt((1 + 10000 / n) * (ln(1 + n / 10000) - 2 * ln(0.05))) END AS b
     FROM rates
 ), looks AS (
     SELECT *, coalesce(abs(z) >= b, false) AS crosses FROM scored
 )
 SELECT experiment_id, as_of_date, nc AS control_n, nt AS treatment_n, round(z, 4) AS z_score,
-       round(t, 6) AS information_fraction, round(b, 4) AS boundary, crosses AS crosses_boundary,
+       round(b, 4) AS boundary, crosses AS crosses_boundary,
        min(CASE WHEN crosses THEN as_of_date END) OVER (PARTITION BY experiment_id) AS first_crossing_date
 FROM looks"""
 

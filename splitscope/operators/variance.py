@@ -1,7 +1,7 @@
 """Variance-reduced lift: conversion adjusted by each user's pre-experiment conversion (CUPED).
 
-The covariate ``X`` of a cohort user is 1 when that user converted on any
-logged visit, in any experiment, before the experiment's registered start,
+The covariate ``X`` of a cohort user is 1 when that user converted under another
+experiment before both this one's registered start and their own cohort visit,
 and 0 otherwise (also when the experiment has no start).  ``Y`` is the
 cohort outcome, NULL counted as 0 as in the conversion rate.  With
 ``theta = cov(X, Y) / var(X)`` pooled over both arms, each arm's adjusted
@@ -9,8 +9,8 @@ mean is ``mean(Y) - theta · (mean_arm(X) - mean(X))`` and its variance that
 of ``Y - theta · X``; randomisation makes ``X`` independent of the arm, so
 the adjusted lift estimates the same effect with less variance.
 
-Work: one partial aggregation of the visit log to a single first-conversion
-time per user (a hot user becomes one row per map task before the shuffle),
+Work: one partial aggregation of the visit log to the first conversions of
+each user (a hot user becomes one row per map task before the shuffle),
 one shuffle join of that per-user table with the cohort on the user (each
 side has at most one row per user and experiment, so no key is hot), and
 one aggregation to six sums per (experiment, arm).  Everything after that is
@@ -23,24 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
-from splitscope.operators.joins import bounded_broadcast
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
 def prior_conversion_flags(
     cohort: DataFrame, visits: DataFrame, experiments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Cohort rows with ``x`` (converted before the experiment's start) and ``y`` (outcome, NULL as 0)."""
-    first_conversion = (
+    """Cohort rows with ``x`` (converted elsewhere before the experiment) and ``y`` (outcome, NULL as 0)."""
+    # a user's first conversion under each experiment: one of them is enough to count for any other
+    earliest = (
         visits.where((F.col(spec.outcome) == 1) & F.col(spec.ts).isNotNull() & F.col(spec.user).isNotNull())
+        .groupBy(spec.user, F.col(spec.experiment).alias("_under"))
+        .agg(F.min(spec.ts).alias("_at"))
         .groupBy(spec.user)
-        .agg(F.min(spec.ts).alias("_first_conversion"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("_at", "_under"))), 1, 2).alias("_earliest"))
     )
-    starts = bounded_broadcast(experiments.select(spec.experiment, F.col("start_ts").alias("_start")))
-    x = F.coalesce((F.col("_first_conversion") < F.col("_start")).cast("long"), F.lit(0).cast("long"))
+    starts = experiments.select(spec.experiment, F.col("start_ts").alias("_start"))
+    before = F.exists(
+        "_earliest",
+        lambda c: (c["_under"] != F.col(spec.experiment)) & (c["_at"] < F.col("_start")) & (c["_at"] < F.col(spec.ts)),
+    )
+    x = F.coalesce(before.cast("long"), F.lit(0).cast("long"))
     return (
         cohort.join(starts, spec.experiment, "left")
-        .join(first_conversion, spec.user, "left")
+        .join(earliest, spec.user, "left")
         .select(
             spec.experiment,
             spec.arm,

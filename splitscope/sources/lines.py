@@ -16,8 +16,8 @@ from splitscope.storage import publish
 
 HEADER = "user_id,timestamp,group_name,landing_page,converted"
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_TS_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 TYPED_COLUMNS = ("file_name", "line_no", "user_id", "timestamp", "group_name", "landing_page", "converted")
 
@@ -31,20 +31,7 @@ def _parse_long(field: Column) -> Column:
 
 
 def _parse_timestamp(field: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(field, _TS_RE, i)
-
-    return F.when(
-        field.rlike(_TS_RE),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            part(6).cast("decimal(8,6)"),
-        ),
-    )
+    return F.when(field.rlike(_TS_RE), field.try_cast("timestamp_ntz"))
 
 
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +43,7 @@ def parse_visit_lines(lines: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` timestamp naming a real calendar time,
     and an outcome of 0 or 1.  Empty fields are NULL; labels stay verbatim.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
     is_header = (F.col("line_no") == 1) & (F.regexp_replace(body, "^\ufeff", "") == F.lit(HEADER))
     df = lines.select("file_name", "line_no", "line", body.alias("_body"), is_header.alias("_header"))
     df = df.withColumn("_fields", F.split("_body", ",", -1))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from splitscope.operators import cohort
-from splitscope.operators.variance import cuped_adjusted_lift
+from splitscope.operators.variance import cuped_adjusted_lift, prior_conversion_flags
 from splitscope.sources.tables import VISITS_SCHEMA
 
 START = {1: dt.datetime(2024, 3, 1), 2: dt.datetime(2024, 4, 1), 3: None}
@@ -49,13 +49,11 @@ def make_visits(spark, seed=3):
 
 
 def brute(visits_rows, cohort_rows, exp):
-    first = {}
-    for r in visits_rows:
-        if r.converted == 1 and r.timestamp is not None and r.user_id is not None:
-            first[r.user_id] = min(first.get(r.user_id, r.timestamp), r.timestamp)
+    converted = [r for r in visits_rows if r.converted == 1 and r.timestamp is not None]
     start = START[exp]
     users = [r for r in cohort_rows if r.experiment_id == exp and r.group_name in ("control", "treatment")]
-    x = np.array([1.0 if start and r.user_id in first and first[r.user_id] < start else 0.0 for r in users])
+    elsewhere = lambda r, v: v.user_id == r.user_id and v.experiment_id != exp and v.timestamp < min(start, r.timestamp)
+    x = np.array([float(start is not None and r.timestamp is not None and any(elsewhere(r, v) for v in converted)) for r in users])
     y = np.array([float(r.converted or 0) for r in users])
     arm = np.array([r.group_name for r in users])
     theta = np.cov(x, y, ddof=1)[0, 1] / np.var(x, ddof=1) if np.var(x) > 0 else 0.0
@@ -92,3 +90,15 @@ def test_cuped_matches_numpy(spark):
     # returning users carry the covariate only in the later experiment
     assert got[1].prior_converter_share == 0 and got[2].prior_converter_share > 0
     assert got[3].theta == 0 and got[3].adjusted_absolute_lift == pytest.approx(got[3].absolute_lift)
+
+
+def test_conversion_before_the_start_of_its_own_experiment(spark):
+    """A user who converted early in the same experiment has no prior conversion; one elsewhere counts."""
+    early, late = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 2)
+    rows = [(1, 1, 7, early, "control", "old_page", 1, early), (2, 1, 8, late, "control", "old_page", 0, late),
+            (3, 2, 8, early, "control", "old_page", 1, early), (4, 2, 9, late, "control", "old_page", 1, late),
+            (5, 1, 9, dt.datetime(2024, 3, 3), "control", "old_page", 0, late)]
+    visits = spark.createDataFrame(rows, VISITS_SCHEMA)
+    experiments = spark.createDataFrame([(1, dt.datetime(2024, 3, 1))], "experiment_id long, start_ts timestamp_ntz")
+    flags = prior_conversion_flags(cohort.clean_cohort(visits), visits, experiments).where("experiment_id = 1")
+    assert sorted((r.x, r.y) for r in flags.collect()) == [(0, 0), (0, 1), (1, 0)]

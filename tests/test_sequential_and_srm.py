@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
-from splitscope.functions.stats import monitoring_boundary_constant
 from splitscope.operators import cohort, trends
 from tests.fixtures import GOLDEN_ROWS, visits_frame
 
@@ -98,29 +98,18 @@ def test_srm_by_day_matches_recomputation(cohort_frame, registry):
     assert {r.first_srm_date for (k, _d), r in got.items() if k == 8} == {per_day(cohort_frame.collect())[8][-1][0]}
 
 
-C = 2.241402727  # two-sided 5% for continuous monitoring, from the Brownian exit series
+def mixture_bound(n):
+    return math.sqrt((1 + 10_000 / n) * (math.log(1 + n / 10_000) - 2 * math.log(0.05)))
 
 
-def test_monitoring_constant():
-    assert monitoring_boundary_constant(0.05) == pytest.approx(C, abs=1e-8)
-    # the exit probability of the solved constant is alpha
-    def phi(x):
-        return 0.5 * math.erfc(-x / math.sqrt(2))
-
-    for alpha in (0.01, 0.05, 0.1):
-        c = monitoring_boundary_constant(alpha)
-        inside = sum((-1) ** k * (phi((2 * k + 1) * c) - phi((2 * k - 1) * c)) for k in range(-30, 31))
-        assert 1 - inside == pytest.approx(alpha, abs=1e-9)
-        # stricter than the single-look critical value
-        assert c > math.sqrt(2) * _erfcinv(alpha)
-
-
-def _erfcinv(y):
-    lo, hi = 0.0, 10.0
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        lo, hi = (mid, hi) if math.erfc(mid) > y else (lo, mid)
-    return lo
+@pytest.mark.parametrize("looks", [14, 30, 90])
+def test_daily_reader_of_a_test_without_effect(looks):
+    """At most 5% of simulated tests ever cross the boundary; a fixed 1.96 is crossed by over 15%."""
+    users = 1000.0 * np.arange(1, looks + 1)
+    walks = np.random.default_rng(1).normal(scale=math.sqrt(1000), size=(20_000, looks)).cumsum(axis=1)
+    z = np.abs(walks) / np.sqrt(users)
+    assert (z >= [mixture_bound(n) for n in users]).any(axis=1).mean() <= 0.05
+    assert (z >= 1.96).any(axis=1).mean() > 0.15
 
 
 def test_sequential_boundary_matches_recomputation(cohort_frame):
@@ -130,21 +119,16 @@ def test_sequential_boundary_matches_recomputation(cohort_frame):
         for day, *v in days:
             running = [a + b for a, b in zip(running, v)]
             cum.append((day, *running))
-        final = cum[-1][1] + cum[-1][3]
         first = None
         for day, nc, xc, nt, xt in cum:
             r = got[(e, day)]
-            t = (nc + nt) / final
-            bound = C / math.sqrt(t) if t > 0 else None
+            bound = mixture_bound(nc + nt) if nc + nt else None
             z = z_score(nc, xc, nt, xt)
             crosses = z is not None and bound is not None and abs(z) >= bound
             assert (r.control_n, r.treatment_n) == (nc, nt)
-            assert r.information_fraction == pytest.approx(round(t, 6))
             assert r.boundary == (pytest.approx(round(bound, 4)) if bound is not None else None)
             assert r.z_score == (pytest.approx(round(z, 4)) if z is not None else None)
             assert r.crosses_boundary == crosses
             if crosses and first is None:
                 first = day
         assert all(r.first_crossing_date == first for (k, _d), r in got.items() if k == e)
-        # the boundary ends at the monitoring constant on the last look
-        assert got[(e, cum[-1][0])].boundary == pytest.approx(round(C, 4))
