@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.llm.shared import portions
+from splitscope.llm.shared import portions, stored
 
 FAMILIES = {
     "germanic": ["af", "da", "de", "en", "is", "nl", "no", "sv"],
@@ -112,9 +112,9 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("lang IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = chosen.where(F.col("place") <= rows_per_language).select("doc_id", F.col("lang").alias("label"))
+    chosen = stored(chosen.where(F.col("place") <= rows_per_language).select("doc_id", F.col("lang").alias("label")), "language-sample")
     sample = labelled.select("doc_id", "text").join(chosen, "doc_id").select("label", trigram_features(F.col("text")).alias("features"))
-    rows = sample.where("features IS NOT NULL").toPandas()
+    rows = sample.toPandas().dropna()  # a filter in Spark would be moved before the join and compute every text's features
     features = np.stack(rows.features) if len(rows) else np.zeros((0, BUCKETS), dtype=np.float32)
     return LanguageModel(features, rows.label.to_numpy(dtype=str))
 
