@@ -25,17 +25,24 @@ def visits_per_user(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> D
     )
 
 
-def experiment_totals(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """All raw rows per experiment, NULL users included."""
-    return visits.groupBy(*spec.partition_keys).agg(F.count(F.lit(1)).alias("_total"))
+def _visits_and_totals(visits: DataFrame, spec: ExperimentSpec) -> tuple[DataFrame, DataFrame]:
+    """Raw visits ``k`` per user, the NULL user included, and their ``_total`` per experiment.
+
+    Both come from the same aggregation, so Spark reads and shuffles the log once,
+    as long as neither side filters users before it.
+    """
+    per_user = visits.groupBy(*spec.unit_keys).agg(F.count(F.lit(1)).alias("k"))
+    return per_user, per_user.groupBy(*spec.partition_keys).agg(F.sum("k").alias("_total"))
 
 
 def top_visitors(visits: DataFrame, k: int = 10, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """The k users with most raw visits per experiment (ties by user id) and their share of visits."""
     keys = list(spec.partition_keys)
-    w = Window.partitionBy(*keys).orderBy(F.desc("k"), F.asc(spec.user))
-    ranked = visits_per_user(visits, spec).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.join(experiment_totals(visits, spec), keys, "inner").select(
+    per_user, totals = _visits_and_totals(visits, spec)
+    unknown_last = F.col(spec.user).isNull()
+    w = Window.partitionBy(*keys).orderBy(unknown_last, F.desc("k"), F.asc(spec.user))
+    ranked = per_user.withColumn("rank", F.row_number().over(w)).where((F.col("rank") <= k) & ~unknown_last)
+    return ranked.join(totals, keys, "inner").select(
         *keys,
         "rank",
         spec.user,
@@ -88,10 +95,11 @@ def heavy_hitter_users(visits: DataFrame, share: float = 0.01, spec: ExperimentS
     experiment table.
     """
     keys = list(spec.partition_keys)
+    per_user, totals = _visits_and_totals(visits, spec)
+    known = F.when(F.col(spec.user).isNotNull(), F.col("k"))
     return (
-        visits_per_user(visits, spec)
-        .join(experiment_totals(visits, spec), keys, "inner")
-        .where(F.col("k") > F.col("_total") * F.lit(share))
+        per_user.join(totals, keys, "inner")
+        .where(known > F.col("_total") * F.lit(share))
         .select(*keys, spec.user, F.col("k").alias("est_visits"))
     )
 

@@ -10,16 +10,21 @@ checkpoint folder and return a scan of what they wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.operators import bayes, cohort, decision, inference, metrics, quality, segments, traffic, trends
-from splitscope.operators import validity
+from splitscope.operators import bayes, cohort, decision, inference, metrics, quality, revenue, segments, stability
+from splitscope.operators import traffic, trends, validity
 from splitscope.sources import conform as conform_mod
 from splitscope.sources import lines as lines_mod
 from splitscope.sources.tables import read_table, read_visits
+from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 from splitscope.storage import job_dir
 
+SMALL_SHOP = replace(DEFAULT_SPEC, monthly_visitors=250_000, revenue_per_conversion=80)
+
 
 def _cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.clean_cohort(read_visits(spark, folder))
@@ -139,8 +144,18 @@ def proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
     return inference.proportion_ztest(_counts(spark, folder))
 
 
-def business_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return decision.business_impact(_counts(spark, folder))
+def business_impact(spark: SparkSession, folder: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Revenue projection; ``spec`` sets the monthly visitors and the revenue per conversion."""
+    return decision.business_impact(_counts(spark, folder), spec)
+
+
+def revenue_per_visitor_lift(spark: SparkSession, folder: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    purchases, experiments = (read_table(spark, folder, name) for name in ("purchases", "experiments"))
+    return revenue.revenue_per_visitor_lift(_cohort(spark, folder), purchases, experiments, spec)
+
+
+def experiment_interaction(spark: SparkSession, folder: str) -> DataFrame:
+    return stability.experiment_interaction(_cohort(spark, folder))
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +250,10 @@ def srm_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return trends.srm_by_day(_cohort(spark, folder), read_table(spark, folder, "experiments"))
 
 
+def novelty_effect_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stability.novelty_effect_test(_cohort(spark, folder))
+
+
 def weekday_effect(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekday_effect(_cohort(spark, folder))
 
@@ -299,8 +318,15 @@ def load_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+def csv_experiment_readout(spark: SparkSession, folder: str, spec: ExperimentSpec = SMALL_SHOP) -> DataFrame:
+    """The ship decision from exported files alone, for a site with the visitors and revenue of ``spec``."""
+    from splitscope.plans.readout import csv_experiment_readout as run
+
+    return run(read_table(spark, folder, "visit_lines"), job_dir(spark, "csv_experiment_readout", folder), spec)
+
+
+def experiment_readout(spark: SparkSession, folder: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Whole readout job; tables go under the session's checkpoint folder."""
     from splitscope.plans.readout import experiment_readout as run
 
-    return run(read_visits(spark, folder), job_dir(spark, "experiment_readout", folder))
+    return run(read_visits(spark, folder), job_dir(spark, "experiment_readout", folder), spec)

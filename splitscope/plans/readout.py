@@ -22,24 +22,29 @@ stopped run's partial versions are never committed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splitscope.operators import cohort as cohort_ops
 from splitscope.operators import decision, inference, metrics, quality, trends
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
-from splitscope.storage import publish
+from splitscope.sources.lines import load_visit_lines
+from splitscope.storage import publish, read_latest
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
     return publish(df, path)
 
 
-def experiment_readout(visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+def experiment_readout(
+    visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC, experiments: DataFrame | None = None
+) -> DataFrame:
     """Run the full readout, write every table under ``output_dir`` and return the headline rows.
 
     The returned frame has one row per experiment in the log: arm sizes,
     conversions, rates, absolute lift, z-score, significance verdict and
     ship recommendation.  A failed sample check or a missing arm shows as
     NULL figures and the fallback labels; it does not stop the job.
+    ``experiments`` lists the experiments to report if not those in the log.
     """
     out = output_dir.rstrip("/")
 
@@ -50,7 +55,7 @@ def experiment_readout(visits: DataFrame, output_dir: str, spec: ExperimentSpec
     _store(quality.contaminated_from_label_counts(label_counts, spec), f"{out}/contaminated_users")
 
     cohort = cohort_ops.store_cohort(cohort_ops.clean_cohort(visits, spec), f"{out}/clean_cohort", spec)
-    experiments = cells.select(*spec.partition_keys).distinct()
+    experiments = cells.select(*spec.partition_keys).distinct() if experiments is None else experiments
     counts = _store(metrics.experiment_arm_counts(cohort, experiments, spec), f"{out}/work/arm_counts")
 
     _store(inference.conversion_lift(counts, spec), f"{out}/conversion_lift")
@@ -61,3 +66,34 @@ def experiment_readout(visits: DataFrame, output_dir: str, spec: ExperimentSpec
     _store(decision.executive_summary(decision.summary_counts(cohort, experiments, spec), spec), f"{out}/executive_summary")
 
     return decision.experiment_readout_row(counts, spec)
+
+
+def as_single_experiment(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """A five-column visit table as the log of one experiment, number 1.
+
+    Without visit ids, a user's visits at the same time are ranked by arm, page and outcome.
+    """
+    missing = {spec.experiment: F.lit(1).cast("long"), spec.visit_id: F.lit(None).cast("long")}
+    return visits.select(spec.user, spec.ts, spec.arm, spec.page, spec.outcome).withColumns(missing)
+
+
+def csv_experiment_readout(lines: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """From lines of exported CSV files to a ship decision: one row, with revenue under the assumptions of ``spec``.
+
+    Typed visits, the quarantine of bad lines and every readout table are written
+    under ``output_dir``.  Without any good line the row has no users, and NULL figures.
+    """
+    out = output_dir.rstrip("/")
+    good, _bad = load_visit_lines(lines, f"{out}/visit_lines")
+    only = lines.sparkSession.range(1, 2).select(F.col("id").alias(spec.experiment))
+    experiment_readout(as_single_experiment(good, spec), out, spec, only)
+    summary, test, impact = (
+        read_latest(lines.sparkSession, f"{out}/{name}") for name in ("executive_summary", "proportion_ztest", "business_impact"))
+    dates = summary.select(spec.experiment, "test_start", "test_end", "control_users", "treatment_users")
+    test = test.select(spec.experiment, "z_score", "significance_verdict", "sample_size_check")
+    return dates.join(test, spec.experiment).join(impact, spec.experiment).select(
+        "test_start", "test_end", "control_users", "treatment_users",
+        "control_conversion_pct", "treatment_conversion_pct", "absolute_lift_pct",
+        "z_score", "significance_verdict", "sample_size_check",
+        "monthly_visitors_assumed", "revenue_per_conversion_usd", "incremental_monthly_conversions",
+        "incremental_monthly_revenue_usd", "incremental_annual_revenue_usd", "ship_recommendation")

@@ -58,6 +58,16 @@ VISITORS_SCHEMA = T.StructType(
     ]
 )
 
+PURCHASES_SCHEMA = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("purchased_at", T.TimestampNTZType()),
+        T.StructField("amount_cents", T.LongType()),
+    ]
+)
+
 ARM_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_id", T.LongType()),
@@ -76,6 +86,7 @@ SCHEMAS = {
     "experiments": EXPERIMENTS_SCHEMA,
     "visitors": VISITORS_SCHEMA,
     "arm_counts": ARM_COUNTS_SCHEMA,
+    "purchases": PURCHASES_SCHEMA,
 }
 
 

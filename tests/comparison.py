@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("visits", "visit_lines", "experiments", "visitors", "arm_counts")
+TABLES = ("visits", "visit_lines", "experiments", "visitors", "arm_counts", "purchases")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
