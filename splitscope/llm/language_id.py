@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 def trigram_counts(text: str) -> np.ndarray | None:
     """How often each bucket of byte trigrams occurs in the lower-cased letters of a text; None without letters."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as "½" are word characters too
         return None
     codes = np.frombuffer(f" {letters} ".encode(), dtype=np.uint8).astype(np.uint32)
     codes = (codes[:-2] | codes[1:-1] << 8 | codes[2:] << 16) * np.uint32(2654435761) >> np.uint32(20)
