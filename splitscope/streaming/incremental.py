@@ -2,6 +2,8 @@
 
 The store is an append-only change log under one folder:
 
+``arrived/batch_id=<b>/attempt=<a>/``
+    the best visit of each user in batch ``b``.
 ``changes/batch_id=<b>/attempt=<a>/``
     cohort rows that batch ``b`` improved: users seen for the first time and
     users whose new visit ranks before their stored one.
@@ -26,9 +28,11 @@ the committed rows of the other batches only, and is recorded last; readers
 see only committed attempts.  A rerun after a stop therefore neither loses
 nor duplicates anything, and nothing is ever deleted or overwritten.
 
-Per batch the work is one aggregation over the batch plus the stored change
-rows — a shuffle on (experiment, user) — and a write of the rows that
-changed, which after the first days is a small fraction of the batch.
+Per batch the work is one aggregation over the batch, then a look-up of its
+users among the stored rows.  The batch's best visits are written first, so
+Spark knows their size: a small batch is broadcast and the stored cohort is
+scanned without a shuffle, a large one is joined on (experiment, user).  A
+stored row wins ties, so a redelivered batch changes nothing.
 
 Compaction bounds what each merge reads.  A snapshot holds one row per
 cohort user for the batches it covers; merges and reads then take the latest
@@ -58,6 +62,7 @@ from splitscope.sources.tables import VISITS_SCHEMA
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 from splitscope.storage import publish
 
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
 _TYPES = {f.name: f.dataType for f in VISITS_SCHEMA.fields}
 
 
@@ -78,7 +83,6 @@ class IncrementalCohort:
         self._rank_fields = list(s.rank_columns)
         self._row_schema = T.StructType(
             [T.StructField(c, _TYPES[c]) for c in COHORT_COLUMNS]
-            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
         )
         self._delta_schema = T.StructType(
             [
@@ -88,8 +92,6 @@ class IncrementalCohort:
                 T.StructField("d_users", T.LongType()),
                 T.StructField("d_conv_sum", T.LongType()),
                 T.StructField("d_conv_known", T.LongType()),
-                T.StructField("batch_id", T.LongType()),
-                T.StructField("attempt", T.StringType()),
             ]
         )
 
@@ -121,62 +123,40 @@ class IncrementalCohort:
         log = self.spark.read.schema("snapshot_id string").parquet(self._compactions)
         return log.agg(F.max("snapshot_id")).first()[0]
 
-    def _committed(self) -> DataFrame:
-        """One committed attempt per batch (the commit log is one small row per batch)."""
-        log = self.spark.read.schema("batch_id bigint, attempt string").parquet(self._batches)
-        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    def _committed(self) -> dict[int, str]:
+        """The attempt that counts for each complete batch (the commit log has one small row per batch)."""
+        if not _exists(self.spark, self._batches):
+            return {}
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._batches)
+        return {r.batch_id: r.attempt for r in log.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()}
 
     def applied_batches(self) -> set[int]:
         """Ids of batches whose outputs are complete."""
-        if not _exists(self.spark, self._batches):
-            return set()
-        return {r.batch_id for r in self._committed().collect()}
-
-    def _read_committed(
-        self,
-        kind: str,
-        schema: T.StructType,
-        exclude_batch: int | None = None,
-        committed: DataFrame | None = None,
-    ) -> DataFrame | None:
+        return set(self._committed())
+
+    def _read_committed(self, kind: str, schema: T.StructType, committed: dict[int, str] | None = None) -> DataFrame:
         """Stored rows of one kind ("changes" or "deltas") for the committed batches.
 
-        Batches folded into the latest snapshot are read from the snapshot;
-        the others from their own change folders.  ``committed`` overrides
-        the set of (batch id, attempt) pairs to read.
+        Only the latest snapshot and the folders of committed batches outside
+        it are read.  ``committed`` overrides the batches and attempts to read.
         """
-        path = f"{self.root}/{kind}"
-        if not _exists(self.spark, path) or not _exists(self.spark, self._batches):
-            return None
-        if committed is None:
-            committed = self._committed()
-        if exclude_batch is not None:
-            committed = committed.where(F.col("batch_id") != F.lit(exclude_batch))
+        committed = self._committed() if committed is None else committed
+        if not committed:
+            return self.spark.createDataFrame([], schema)
+        folders = []
         snapshot = self.latest_snapshot()
-        folded = None
         if snapshot is not None:
             base = self._snapshot_dir(snapshot)
-            covers = self.spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/covers")
-            # matched on the batch id alone, so a batch is read from exactly one place
-            committed = committed.join(F.broadcast(covers.select("batch_id")), "batch_id", "left_anti")
-            folded = self.spark.read.parquet(f"{base}/{kind}")
-        rows = self.spark.read.schema(schema).parquet(path)
-        # the commit log has one row per batch; broadcasting it keeps the change rows unshuffled
-        rows = rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
-        if folded is None:
-            return rows
-        return rows.unionByName(folded, allowMissingColumns=True)
-
-    def _change_rows(self, exclude_batch: int | None = None) -> DataFrame | None:
-        return self._read_committed("changes", self._row_schema, exclude_batch)
+            covers = {r.batch_id for r in self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/covers").collect()}
+            committed = {b: a for b, a in committed.items() if b not in covers}
+            folders.append(f"{base}/{kind}")
+        folders += [f"{self.root}/{kind}/batch_id={b}/attempt={a}" for b, a in committed.items()]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     # --- the merge ----------------------------------------------------------
 
-    def _rank_struct(self, flag: F.Column | None = None) -> F.Column:
-        fields = [F.col(c) for c in self._rank_fields]
-        if flag is not None:
-            fields.append(flag.alias("_stored"))
-        return F.struct(*fields)
+    def _rank_struct(self, *last: str) -> F.Column:
+        return F.struct(*self._rank_fields, *last)
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of raw visits; returns False when it was already applied."""
@@ -186,14 +166,18 @@ class IncrementalCohort:
         s = self.spec
         unit = list(s.unit_keys)
         cols = list(COHORT_COLUMNS)
-        incoming = valid_visits(batch, s).select(*cols, F.lit(0).alias("_stored"))
-        stored = self._change_rows(exclude_batch=batch_id)
-        both = incoming if stored is None else incoming.unionByName(stored.select(*cols, F.lit(1).alias("_stored")))
+        best = f"{self.root}/arrived/batch_id={batch_id}/attempt={attempt}"
+        self._fold(valid_visits(batch, s)).write.mode("errorifexists").parquet(best)
+        arrived = self.spark.read.schema(self._row_schema).parquet(best)
+        same_user = [F.col(f"stored.{k}").eqNullSafe(F.col(f"arrived.{k}")) for k in unit]
+        stored = self._read_committed("changes", self._row_schema).alias("stored")
+        stored = stored.join(arrived.alias("arrived"), same_user, "left_semi")
+        both = stored.withColumn("_new", F.lit(0)).unionByName(arrived.withColumn("_new", F.lit(1)))
         merged = both.groupBy(*unit).agg(
-            F.min(self._rank_struct(F.col("_stored"))).alias("_win"),
-            F.min(F.when(F.col("_stored") == 1, self._rank_struct())).alias("_old"),
+            F.min(self._rank_struct("_new")).alias("_win"),
+            F.min(F.when(F.col("_new") == 0, self._rank_struct())).alias("_old"),
         )
-        improved = merged.where(F.col("_win._stored") == 0)
+        improved = merged.where(F.col("_win._new") == 1)
         new_rows = improved.select(
             *unit, *[F.col(f"_win.{c}").alias(c) for c in self._rank_fields], F.col("_old")
         )
@@ -238,7 +222,7 @@ class IncrementalCohort:
 
     def _record(self, batch_id: int, attempt: str) -> None:
         """Commit an attempt; runs only after all of its outputs are written."""
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode(
+        self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode(
             "append"
         ).parquet(self._batches)
 
@@ -270,15 +254,15 @@ class IncrementalCohort:
         left to the next snapshot.  The snapshot is used only once it is
         recorded, so a stop part-way leaves the store as it was.
         """
-        if not _exists(self.spark, self._batches):
+        committed = self._committed()
+        if not committed:
             return None
         snapshot = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         base = self._snapshot_dir(snapshot)
-        self._committed().write.mode("errorifexists").parquet(f"{base}/covers")
-        covers = self.spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/covers")
-        rows = self._read_committed("changes", self._row_schema, committed=covers)
+        self.spark.createDataFrame(list(committed.items()), COMMIT_SCHEMA).write.mode("errorifexists").parquet(f"{base}/covers")
+        rows = self._read_committed("changes", self._row_schema, committed)
         self._fold(rows).write.mode("errorifexists").parquet(f"{base}/changes")
-        deltas = self._read_committed("deltas", self._delta_schema, committed=covers)
+        deltas = self._read_committed("deltas", self._delta_schema, committed)
         self._sum_deltas(deltas).write.mode("errorifexists").parquet(f"{base}/deltas")
         self.spark.createDataFrame([(snapshot,)], "snapshot_id string").write.mode("append").parquet(
             self._compactions
@@ -287,10 +271,7 @@ class IncrementalCohort:
 
     def cohort(self) -> DataFrame:
         """The clean cohort over every applied batch."""
-        rows = self._change_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], T.StructType(self._row_schema.fields[:-2]))
-        return self._fold(rows)
+        return self._fold(self._read_committed("changes", self._row_schema))
 
     def daily_counts(self) -> DataFrame:
         """Cohort users and conversions per (experiment, day, arm), summed from the deltas."""

@@ -8,10 +8,12 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from splitscope.operators import cohort, metrics, trends
 from splitscope.storage import storage_root
 from splitscope.streaming.incremental import IncrementalCohort
+from splitscope.streaming.live import run_cohort_stream, visit_stream
 from tests.fixtures import GOLDEN_ROWS, visits_frame
 
 # odd rows: a missing user, a missing timestamp, a repeat of an existing
@@ -97,6 +99,39 @@ def test_stopped_compaction_leaves_store_unchanged(spark, visits):
     check(store, visits)
 
 
+def test_redelivered_visits_change_nothing(spark, visits):
+    store = new_store(spark, "redelivered")
+    for batch_id in (0, 1):
+        assert store.apply(visits, batch_id)
+    assert spark.read.parquet(f"{store.root}/changes/batch_id=0").count() > 0
+    assert spark.read.parquet(f"{store.root}/changes/batch_id=1").count() == 0
+    check(store, visits)
+
+
+class StopsAtSecondBatch(IncrementalCohort):
+    def _record(self, batch_id, attempt):
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+        super()._record(batch_id, attempt)
+
+
+def test_stopped_stream_resumes_from_its_checkpoint(spark, visits):
+    store = new_store(spark, "stream")
+    for part in batches(visits):
+        part.coalesce(1).write.mode("append").parquet(f"{store.root}-landing")
+
+    def run(target):
+        stream = visit_stream(spark, f"{store.root}-landing", visits.schema, 1)
+        run_cohort_stream(stream, target, f"{store.root}-checkpoint").awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(StopsAtSecondBatch(spark, store.root))
+    assert store.applied_batches() == {0}
+    run(store)
+    assert store.applied_batches() == {0, 1, 2, 3, 4}
+    check(store, visits)
+
+
 def test_empty_store(spark):
     store = new_store(spark, "empty")
     assert store.compact() is None
