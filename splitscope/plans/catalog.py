@@ -163,10 +163,7 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_with_ship_decision(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = cohort.cohort_with_placeholders(read_visits(spark, folder))
-    return decision.summary_with_ship_decision(
-        decision.summary_counts(ranked), metrics.experiment_arm_counts(ranked)
-    )
+    return decision.summary_with_ship_decision(cohort.cohort_with_placeholders(read_visits(spark, folder)))
 
 
 def multi_experiment_scorecard(spark: SparkSession, folder: str) -> DataFrame:
