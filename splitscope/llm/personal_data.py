@@ -34,8 +34,12 @@ DOTTED_QUAD = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CREDENTIALS = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?")
-CUE_GAP = re.compile(r"(?: number| no\.?)?[ :#=]{0,3}", re.IGNORECASE)
+CUE_GAP = re.compile(r"(?: number|(?! no[0-9]{2} ?[0-9]{4}) no\.?)?[ :#=]{0,3}", re.IGNORECASE)  # accounts in Norway begin with NO
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_LENGTHS = {country: int(length) for country, length in re.findall("([A-Z]{2})([0-9]{2})", (
+    "AD24AE23AL28AT20AZ28BA20BE16BG22BH22BI27BR29BY28CH21CR22CY28CZ24DE22DJ27DK18DO28EE20EG29ES24FI18FK18FO18FR27GB22GE22GI23GL18GR27"
+    "GT28HN28HR21HU28IE22IL23IQ23IS26IT27JO30KW30KZ20LB28LC32LI21LT20LU20LV21LY25MC27MD24ME22MK19MN20MR27MT31MU30NI28NL18NO15OM23PK24"
+    "PL28PS29PT25QA29RO24RS22RU33SA24SC31SD18SE24SI19SK24SM27SO23ST25SV28TL23TN24TR26UA29VA22VG24XK20YE30"))}
 SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9])")
 
 
@@ -76,6 +80,21 @@ def _email(text: str, at: int, taken: int) -> tuple[int, int] | None:
     return (begin, domain.end()) if domain else None
 
 
+def _iban(text: str, at: int) -> tuple[int, int] | None:
+    """The account number at ``at``, without codes or amounts that follow it.
+
+    Its country sets its length; for an unlisted country it is the longest run of groups that passes the check.
+    """
+    if not (longest := IBAN.match(text, at)):
+        return None
+    for group in reversed(list(re.finditer("[A-Z0-9]+", longest[0]))):
+        account = longest[0][: group.end()]
+        length = len(account.replace(" ", ""))
+        if length >= 15 and length == IBAN_LENGTHS.get(account[:2], length) and passes_iban_check(account):
+            return at, at + len(account)
+    return None
+
+
 def find_personal_data(text: str, anchors: ahocorasick.Automaton) -> dict[str, list[tuple[int, int]]]:
     """Spans of each kind of ``KINDS`` in ``text``, in order."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -108,9 +127,12 @@ def find_personal_data(text: str, anchors: ahocorasick.Automaton) -> dict[str, l
                 _append(found["login_url"], (at, m.end()))
         else:
             value = CUE_GAP.match(text, last + 1).end()
-            m = (IBAN if anchor == "iban" else SSN).match(text, value)
-            if m and (anchor == "ssn" or passes_iban_check(m[0])):
-                _append(found[anchor], m.span())
+            if anchor == "iban":
+                span = _iban(text, value)
+            else:
+                span = m.span() if (m := SSN.match(text, value)) else None
+            if span:
+                _append(found[anchor], span)
     return found
 
 

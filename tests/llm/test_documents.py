@@ -66,6 +66,14 @@ def test_added_kinds():
     assert [text[a:b] for a, b in found["ssn"]] == ["123-45-6789"]
 
 
+@pytest.mark.parametrize("after", ["", " BIC COBADEFFXXX", " EUR 50", " 12 345", " BIC: X", ", due", " COBADEFFXXX 2024 INVOICE 12345 67890"])
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "GB29 NWBK 6016 1331 9268 19"])
+def test_account_numbers_end_before_what_follows(account, after):
+    # Account numbers from public examples, in invented invoice lines.
+    text = f"Pay to IBAN {account}{after}"
+    assert [text[a:b] for a, b in find_personal_data(text, build_anchors())["iban"]] == [account]
+
+
 def test_languages(spark):
     sentences = {"en": "the weather that they thought about was there with them", "de": "das wetter und der schnee sind nicht immer schlecht",
                  "fr": "le temps est beau et nous sommes dans les rues", "es": "el tiempo está bueno y los niños que juegan", "fi": "sää on kaunis ja me olemme täällä"}
