@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitscope.llm.benchmark_leaks import drop_leaks
-from splitscope.llm.byte_tokens import round_trip_digests
+from splitscope.llm.byte_tokens import encode_texts, with_digests
 from splitscope.llm.near_duplicates import drop_near_duplicates
 from splitscope.llm.quality_rules import keep_good
 from splitscope.llm.shared import stored
@@ -26,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines out of texts that stand on a large share of their source's pages."""
+    """Cut lines out of texts that stand on many of their source's pages."""
     return drop_boilerplate(docs, site="source").withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -41,8 +41,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts that are left, and decode them again for the audit digests."""
-    return round_trip_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    """Token ids of the texts that are left, with digests of the ids and of the bytes they decode to."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return with_digests(encode_texts(docs, rank_file), rank_file)
 
 
 STAGES = [

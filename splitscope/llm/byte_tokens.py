@@ -9,14 +9,14 @@ Decoding works on raw bytes, since one token may hold part of a character.
 from __future__ import annotations
 
 import base64
-import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.llm.shared import portions
@@ -54,50 +54,52 @@ def encode(encoding: tiktoken.Encoding, text: str, piece_chars: int = PIECE_CHAR
     return [i for piece in safe_pieces(text, piece_chars) for i in encoding.encode_ordinary(piece)]
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of each row of ``docs``; a NULL text has no tokens."""
+def token_ids(text: Column, rank_file: str) -> Column:
+    """Token ids of a text; NULL has no tokens."""
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            yield pd.Series([encode(encoding, text) for run in portions(batch) for text in run], dtype=object)
+            yield pd.Series([np.array(encode(encoding, text), dtype=np.int32) for run in portions(batch) for text in run], dtype=object)
 
-    return docs.select("doc_id", ids("text").alias("token_ids"))
+    return ids(text)
 
 
-def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and the raw ``bytes`` that each row's ``token_ids`` stand for."""
+def decoded_bytes(ids: Column, rank_file: str) -> Column:
+    """The raw bytes that token ids stand for."""
 
     @F.pandas_udf("binary")
     def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            yield pd.Series([encoding.decode_bytes(list(i)) for i in batch], dtype=object)
+            yield pd.Series([encoding.decode_bytes(i.tolist()) for i in batch], dtype=object)
 
-    return encoded.select("doc_id", raw("token_ids").alias("bytes"))
+    return raw(ids)
 
 
-def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Per row of ``docs``: token count, and SHA-256 of the ids and of the bytes decoded from them.
+def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of each row of ``docs``; a NULL text has no tokens."""
+    return docs.select("doc_id", token_ids(F.col("text"), rank_file).alias("token_ids"))
 
-    Encoding, decoding and hashing happen in one pass, so neither ids nor
-    bytes are moved; compare ``decoded_sha256`` with the hash of the source
-    text to audit a tokenised corpus.  Ids are hashed as decimals joined by commas.
+
+def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and the raw ``bytes`` that each row's ``token_ids`` stand for."""
+    return encoded.select("doc_id", decoded_bytes(F.col("token_ids"), rank_file).alias("bytes"))
+
+
+def with_digests(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """``encoded`` with each row's token count, and SHA-256 of its ids and of the bytes decoded from them.
+
+    Compare ``decoded_sha256`` with the hash of the source text to audit a
+    tokenised corpus.  Ids are hashed as decimals joined by commas.
     """
+    return encoded.select(
+        "*", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(F.col("token_ids"), rank_file), 256).alias("decoded_sha256"))
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(rank_file)
-        decimal = [str(i) for i in range(encoding.n_vocab)]
-        for batch in batches:
-            rows = []
-            for run in portions(batch):
-                for text in run:
-                    ids = encode(encoding, text)
-                    listed = ",".join([decimal[i] for i in ids]).encode()
-                    rows.append((len(ids), hashlib.sha256(listed).hexdigest(),
-                                 hashlib.sha256(encoding.decode_bytes(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each row of ``docs``, without the ids."""
+    return with_digests(encode_texts(docs, rank_file), rank_file).drop("token_ids")

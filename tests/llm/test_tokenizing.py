@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from splitscope.llm import byte_tokens
 from splitscope.llm.token_counts import PieceCounter, token_counts
 
@@ -48,3 +49,15 @@ def test_columns(spark, tokenizers):
     digests = byte_tokens.round_trip_digests(docs, ranks).where("n_tokens = 0").collect()
     assert [(r.ids_sha256, r.decoded_sha256) for r in digests] == [(empty, empty)] * 2
     assert token_counts(docs.limit(0), f"{tokenizers}/piece_bpe_32k.model").count() == 0
+
+
+def test_last_stage_returns_the_tokens(spark, tokenizers):
+    docs = spark.createDataFrame([*enumerate(ODD), (None, None)], "doc_id long, text string")
+    encoding = byte_tokens.load_encoding(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+    rows = {r.doc_id: r for r in corpus_pipeline.tokens(spark, docs, "").collect()}
+    assert len(rows) == len(ODD) + 1
+    for i, text in [*enumerate(ODD), (None, "")]:
+        ids = encoding.encode_ordinary(text)
+        assert (rows[i].token_ids, rows[i].n_tokens) == (ids, len(ids))
+        assert (rows[i].ids_sha256, rows[i].decoded_sha256) == (sha256(",".join(map(str, ids)).encode()), sha256(text.encode()))
