@@ -2,19 +2,22 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``;
 ``pages`` has ``page_id``, ``url`` and ``html``; ``benchmark`` has ``item_id``
-and ``text``.  The environment variable ``TOKENIZER_DIR`` names the folder of
+and ``text``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``.  The environment variable ``TOKENIZER_DIR`` names the folder of
 tokenizer files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitscope.llm.benchmark_leaks import find_leaks
 from splitscope.llm.byte_tokens import round_trip_digests
+from splitscope.llm.embedding_duplicates import near_duplicate_vectors
 from splitscope.llm.language_id import identify_languages
 from splitscope.llm.near_duplicates import near_duplicates
 from splitscope.llm.personal_data import personal_data
@@ -22,6 +25,7 @@ from splitscope.llm.quality_rules import quality_report
 from splitscope.llm.repeated_passages import repeated_passages
 from splitscope.llm.site_boilerplate import drop_boilerplate
 from splitscope.llm.token_counts import token_counts
+from splitscope.llm.vector_codes import encode_vectors, fit_codebooks, integer_vectors, with_label_errors
 from splitscope.llm.warc import read_archives, write_archives
 from splitscope.storage import storage_root
 
@@ -85,3 +89,17 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share with others."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and a digest of the codebooks."""
+    vectors = integer_vectors(_table(spark, folder, "embeddings"))
+    codebooks = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = with_label_errors(encode_vectors(vectors, codebooks))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each embedding belongs to."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))

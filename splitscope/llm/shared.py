@@ -17,8 +17,8 @@ ASCII_SPACES = "[ \\t-\\r]+"
 MAX_BROADCAST_IDS = 4_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in shared storage and read it back.
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """Write ``df`` to a new folder in shared storage, divided by the columns ``folders``, and read it back.
 
     Later steps start from the files: nothing upstream is computed twice, a
     lost executor costs no recomputation, and Spark knows the table's size
@@ -26,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{storage_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(*folders) if folders else df.write).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
