@@ -243,3 +243,71 @@ def minimum_detectable_lift(c: ArmCounts) -> Column:
     pc = rate(c.xc, c.nc)
     var = pc * (F.lit(1.0) - pc) * (F.lit(1.0) / c.nc.cast("double") + F.lit(1.0) / c.nt.cast("double"))
     return F.when(c.both_arms & (var >= 0), F.lit(Z_975 + Z_80) * F.sqrt(var))
+
+
+# ---------------------------------------------------------------------------
+# exact test for samples too small for the z-test
+
+EQUALLY_LIKELY = 1 + 1e-7
+"""Probabilities this close count as equal."""
+
+
+def exact_test_p_value(c: ArmCounts) -> Column:
+    """Two-sided p-value of Fisher's exact test on known counts.
+
+    With the arms' sizes and all conversions held fixed, the test adds up the
+    probabilities of all splits of the conversions that are at most as probable as the
+    one seen.  Each split's weight follows from its neighbour's by a ratio, starting at
+    1 near the most probable one, so nothing overflows or cancels at any size.  Splits
+    beyond 40 standard deviations have no weight that a double could tell from 0.
+    """
+    nc, nt, k, n = (x.cast("double") for x in (c.nc, c.nt, c.xc + c.xt, c.nc + c.nt))
+    deviation = F.sqrt(k * (nc / F.greatest(n, F.lit(1.0))) * (nt / F.greatest(n, F.lit(1.0))))
+    reach = F.ceil(40 * deviation + 60).cast("long")
+    least, most = F.greatest(F.lit(0), c.xc + c.xt - c.nt), F.least(c.nc, c.xc + c.xt)
+    peak = F.least(F.greatest(F.floor((k + 1) * ((nc + 1) / (n + 2))).cast("long"), least), most)
+
+    def steps(side: int, end: Column) -> Column:
+        """Numbers of control conversions on one side of the peak, up to ``end``, going outwards."""
+        first = peak + side
+        return F.when((end - first) * side >= 0, F.sequence(first, end)).otherwise(F.array().cast("array<bigint>"))
+
+    def ratio(side: int, x: Column) -> Column:
+        """Weight of a split with ``x`` control conversions over that of its neighbour towards the peak."""
+        x = x.cast("double")
+        if side > 0:
+            return (k - x + 1) * (nc - x + 1) / (x * (nt - k + x))
+        return (x + 1) * (nt - k + x + 1) / ((k - x) * (nc - x))
+
+    def weight(side: int) -> Column:
+        """Weight of the split seen, where it lies on one side of the peak."""
+        return F.aggregate(steps(side, c.xc), F.lit(1.0), lambda w, x: w * ratio(side, x))
+
+    seen = F.when(F.abs(c.xc - peak) > reach, F.lit(0.0)).when(c.xc > peak, weight(1)).when(c.xc < peak, weight(-1)).otherwise(F.lit(1.0))
+
+    def state(w: Column, total: Column, tail: Column) -> Column:
+        return F.struct(w.alias("w"), total.alias("total"), tail.alias("tail"))
+
+    def add_side(sums: Column, side: int, end: Column, limit: Column) -> Column:
+        """Add the weights of one side, and to the tail those of splits at most as probable as the one seen."""
+        def add(so_far: Column, x: Column) -> Column:
+            w = so_far["w"] * ratio(side, x)
+            return state(w, so_far["total"] + w, so_far["tail"] + F.when(w <= limit, w).otherwise(0.0))
+
+        return F.aggregate(steps(side, end), sums, add, lambda s: state(F.lit(1.0), s["total"], s["tail"]))
+
+    def sums(limit: Column) -> Column:
+        at_peak = state(F.lit(1.0), F.lit(1.0), F.when(limit >= 1, 1.0).otherwise(0.0))
+        upper = add_side(at_peak, 1, F.least(most, peak + reach), limit)
+        return add_side(upper, -1, F.greatest(least, peak - reach), limit)
+
+    found = F.element_at(F.transform(F.array(seen * EQUALLY_LIKELY), sums), 1)
+    return F.least(F.lit(1.0), found["tail"] / found["total"])
+
+
+def p_value_verdict(p: Column, spec: ExperimentSpec = DEFAULT_SPEC) -> Column:
+    """Confidence verdict of a p-value, with the labels of :func:`significance`."""
+    verdict = F.lit(spec.not_significant)
+    for level, (_, label) in reversed(list(zip((0.01, 0.05, 0.10), spec.critical_values))):
+        verdict = F.when(p < level, F.lit(label)).otherwise(verdict)
+    return verdict

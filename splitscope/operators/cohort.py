@@ -120,7 +120,7 @@ def store_cohort(cohort: DataFrame, path: str, spec: ExperimentSpec = DEFAULT_SP
 # Reference SQL (DuckDB dialect) over a table named ``visits``.  COHORT_CTE
 # defines ``cohort``; other statements build on it.
 
-_RANK_ORDER_SQL = (
+RANK_ORDER_SQL = (
     "timestamp NULLS FIRST, visit_id NULLS FIRST, group_name NULLS FIRST, "
     "landing_page NULLS FIRST, converted NULLS FIRST"
 )
@@ -130,7 +130,7 @@ COHORT_CTE = f"""WITH valid_visits AS (
     WHERE NOT ((group_name = 'control' AND landing_page = 'new_page')
             OR (group_name = 'treatment' AND landing_page = 'old_page'))
 ), ranked_visits AS (
-    SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {_RANK_ORDER_SQL}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {RANK_ORDER_SQL}) AS rn
     FROM valid_visits
 ), cohort AS (
     SELECT experiment_id, user_id, visit_id, group_name, landing_page, converted, timestamp
@@ -140,11 +140,11 @@ COHORT_CTE = f"""WITH valid_visits AS (
 CLEAN_COHORT_SQL = COHORT_CTE + "\nSELECT * FROM cohort"
 
 FIRST_VISIT_SQL = f"""SELECT experiment_id, user_id, visit_id, group_name, landing_page, converted, timestamp
-FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {_RANK_ORDER_SQL}) AS rn FROM visits)
+FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY {RANK_ORDER_SQL}) AS rn FROM visits)
 WHERE rn = 1"""
 
 VISIT_SEQUENCE_SQL = f"""SELECT *, CAST(row_number() OVER (PARTITION BY experiment_id, user_id
-        ORDER BY {_RANK_ORDER_SQL}, received_at NULLS FIRST) AS INTEGER) AS rn
+        ORDER BY {RANK_ORDER_SQL}, received_at NULLS FIRST) AS INTEGER) AS rn
 FROM visits
 WHERE NOT ((group_name = 'control' AND landing_page = 'new_page')
         OR (group_name = 'treatment' AND landing_page = 'old_page'))"""

@@ -7,7 +7,7 @@ per experiment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.functions import stats as S
@@ -66,15 +66,60 @@ def revenue_per_visitor_lift(
     )
 
 
+PERCENTILES = (10, 25, 50, 75, 90, 99)
+
+
+def spend_quantile_lift(
+    cohort: DataFrame, purchases: DataFrame, experiments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
+    percentiles: tuple[int, ...] = PERCENTILES,
+) -> DataFrame:
+    """What a buyer at each percentile of spending spends, in both arms, with the difference and its 95% interval.
+
+    Buyers are users with revenue above 0.  They are first counted by amount, so the running
+    sums that find exact percentiles go over distinct amounts in cents, not over buyers.  The
+    interval comes from the order statistics around each percentile.
+    """
+    sides = {"c": spec.control, "t": spec.treatment}
+    buyers = revenue_per_user(cohort, purchases, experiments, spec).where("revenue > 0")
+    amounts = buyers.groupBy(spec.experiment, spec.arm, "revenue").agg(F.count(F.lit(1)).alias("users"))
+    arm = Window.partitionBy(spec.experiment, spec.arm)
+    amounts = amounts.withColumns({"n": F.sum("users").over(arm), "up_to": F.sum("users").over(arm.orderBy("revenue"))})
+
+    def spend(percent: Column, label: str) -> Column:
+        """The least amount that ``percent`` of an arm's buyers don't exceed."""
+        reached = 100 * F.col("up_to") >= F.least(percent, F.lit(100.0)) * F.col("n")
+        return F.min(F.when((F.col(spec.arm) == label) & reached, F.col("revenue")))
+
+    figures = [F.max(F.when(F.col(spec.arm) == label, F.col("n"))).alias(f"n_{side}") for side, label in sides.items()]
+    for q in percentiles:
+        half = INTERVAL_Z * F.sqrt(q * (100 - q) / F.col("n"))
+        for side, label in sides.items():
+            figures += [spend(q + offset, label).alias(f"{name}{q}_{side}") for name, offset in (("v", F.lit(0.0)), ("low", -half), ("high", half))]
+    found = experiments.select(spec.experiment).join(amounts.groupBy(spec.experiment).agg(*figures), spec.experiment, "left")
+
+    def row(q: int) -> Column:
+        lift = F.col(f"v{q}_t") - F.col(f"v{q}_c")
+        squares = [F.pow((F.col(f"high{q}_{side}") - F.col(f"low{q}_{side}")) / (2 * INTERVAL_Z), F.lit(2.0)) for side in sides]
+        reach = INTERVAL_Z * F.sqrt(squares[0] + squares[1])
+        return F.struct(
+            F.lit(q).alias("percentile"), *[F.coalesce(f"n_{side}", F.lit(0)).cast("long").alias(f"{name}_buyers") for side, name in (("c", "control"), ("t", "treatment"))],
+            F.col(f"v{q}_c").alias("control_usd"), F.col(f"v{q}_t").alias("treatment_usd"), lift.alias("lift_usd"),
+            (lift - reach).alias("ci_low_usd"), (lift + reach).alias("ci_high_usd"))
+
+    return found.select(spec.experiment, F.inline(F.array(*map(row, percentiles))))
+
+
 # Reference SQL (DuckDB dialect) over ``visits``, ``purchases`` and ``experiments``.
 
-REVENUE_PER_VISITOR_LIFT_SQL = COHORT_CTE + f""", spent AS (
+SPENT_CTE = COHORT_CTE + """, spent AS (
     SELECT e.experiment_id, c.user_id, c.group_name,
            coalesce((SELECT sum(p.amount_cents) FROM purchases p WHERE p.user_id = c.user_id
                      AND p.purchased_at >= c.timestamp AND (e.end_ts IS NULL OR p.purchased_at < e.end_ts)), 0) / 100.0 AS r
     FROM experiments e JOIN cohort c ON c.experiment_id = e.experiment_id
     WHERE c.user_id IS NOT NULL AND c.timestamp IS NOT NULL
-), arms AS (
+)"""
+
+REVENUE_PER_VISITOR_LIFT_SQL = SPENT_CTE + f""", arms AS (
     SELECT e.experiment_id,
            count(r) FILTER (WHERE group_name = 'control') AS nc, count(r) FILTER (WHERE group_name = 'treatment') AS nt,
            avg(r) FILTER (WHERE group_name = 'control') AS mc, avg(r) FILTER (WHERE group_name = 'treatment') AS mt,
@@ -88,3 +133,24 @@ SELECT experiment_id, nc AS control_n, nt AS treatment_n, mc AS control_revenue_
        d - 1.959964 * se AS ci_low_usd, d + 1.959964 * se AS ci_high_usd, z AS z_score,
        {VERDICT_SQL} AS significance_verdict, d * 1000000 * 12 AS incremental_annual_revenue_usd
 FROM scored"""
+
+SPEND_QUANTILE_LIFT_SQL = SPENT_CTE + """, buyers AS (
+    SELECT experiment_id, group_name, r, count(*) OVER (PARTITION BY experiment_id, group_name) AS n,
+           cume_dist() OVER (PARTITION BY experiment_id, group_name ORDER BY r) * 100 AS up_to
+    FROM spent WHERE r > 0 AND group_name IN ('control', 'treatment')
+), asked AS (
+    SELECT *, unnest([10, 25, 50, 75, 90, 99]) AS q FROM buyers
+), arms AS (
+    SELECT experiment_id, group_name, q, any_value(n) AS n, min(r) FILTER (WHERE up_to >= q - 1e-9) AS v,
+           min(r) FILTER (WHERE up_to >= q - 1.959964 * sqrt(q * (100 - q) / n)) AS low,
+           coalesce(min(r) FILTER (WHERE up_to >= q + 1.959964 * sqrt(q * (100 - q) / n)), max(r)) AS high
+    FROM asked GROUP BY ALL
+), listed AS (SELECT experiment_id, unnest([10, 25, 50, 75, 90, 99]) AS q FROM experiments), both_arms AS (
+    SELECT l.experiment_id, l.q, coalesce(c.n, 0) AS nc, coalesce(t.n, 0) AS nt, c.v AS vc, t.v AS vt, t.v - c.v AS d,
+           sqrt((c.high - c.low) ** 2 + (t.high - t.low) ** 2) / 2 AS reach
+    FROM listed l LEFT JOIN arms c ON c.experiment_id = l.experiment_id AND c.q = l.q AND c.group_name = 'control'
+                  LEFT JOIN arms t ON t.experiment_id = l.experiment_id AND t.q = l.q AND t.group_name = 'treatment'
+)
+SELECT experiment_id, q AS percentile, nc AS control_buyers, nt AS treatment_buyers, vc AS control_usd, vt AS treatment_usd,
+       d AS lift_usd, d - reach AS ci_low_usd, d + reach AS ci_high_usd
+FROM both_arms"""

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 
 
-def mismatch(spec: ExperimentSpec = DEFAULT_SPEC) -> Column:
-    arm, page = F.col(spec.arm), F.col(spec.page)
+def mismatch(spec: ExperimentSpec = DEFAULT_SPEC, arm: str | None = None, page: str | None = None) -> Column:
+    """Whether a visit saw the other arm's page; ``arm`` and ``page`` name other columns than those of ``spec``."""
+    arm, page = F.col(arm or spec.arm), F.col(page or spec.page)
     return ((arm == F.lit(spec.control)) & (page == F.lit(spec.treatment_page))) | (
         (arm == F.lit(spec.treatment)) & (page == F.lit(spec.control_page))
     )

@@ -15,11 +15,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.operators import bayes, cohort, decision, inference, metrics, quality, revenue, segments, stability
-from splitscope.operators import traffic, trends, validity
+from splitscope.operators import bayes, cohort, decision, findings, inference, metrics, quality, reach, revenue, segments
+from splitscope.operators import sensitivity, stability, survival, traffic, trends, validity, visit_rates
 from splitscope.sources import conform as conform_mod
 from splitscope.sources import lines as lines_mod
 from splitscope.sources.tables import read_table, read_visits
+from splitscope.sources.visit_log import store_visit_log
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 from splitscope.storage import job_dir
 
@@ -154,6 +155,23 @@ def revenue_per_visitor_lift(spark: SparkSession, folder: str, spec: ExperimentS
     return revenue.revenue_per_visitor_lift(_cohort(spark, folder), purchases, experiments, spec)
 
 
+def spend_quantile_lift(spark: SparkSession, folder: str) -> DataFrame:
+    purchases, experiments = (read_table(spark, folder, name) for name in ("purchases", "experiments"))
+    return revenue.spend_quantile_lift(_cohort(spark, folder), purchases, experiments)
+
+
+def per_visit_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_rates.per_visit_lift(read_visits(spark, folder))
+
+
+def small_sample_exact_test(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.small_sample_exact_test(read_table(spark, folder, "arm_counts"))
+
+
+def readout_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return sensitivity.readout_sensitivity(read_visits(spark, folder), read_table(spark, folder, "experiments"))
+
+
 def experiment_interaction(spark: SparkSession, folder: str) -> DataFrame:
     return stability.experiment_interaction(_cohort(spark, folder))
 
@@ -251,6 +269,15 @@ def novelty_effect_test(spark: SparkSession, folder: str) -> DataFrame:
     return stability.novelty_effect_test(_cohort(spark, folder))
 
 
+def time_to_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.time_to_conversion(read_visits(spark, folder), read_table(spark, folder, "experiments"))
+
+
+def experiment_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each day's visitors, then report the reach of every day from the summaries."""
+    return reach.experiment_reach(reach.store_daily_users(read_visits(spark, folder), job_dir(spark, "daily_users", folder)))
+
+
 def weekday_effect(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekday_effect(_cohort(spark, folder))
 
@@ -275,6 +302,12 @@ def lift_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return findings.segment_findings(
+        _cohort(spark, folder), read_table(spark, folder, "visitors"), read_table(spark, folder, "experiments")
+    )
+
+
 def srm_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return segments.srm_by_segment(
         _cohort(spark, folder), read_table(spark, folder, "visitors"), read_table(spark, folder, "experiments")
@@ -308,6 +341,11 @@ def conform_visits(spark: SparkSession, folder: str) -> DataFrame:
     return conformed
 
 
+def visit_log_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every visit once, divided by experiment and day; returns a scan of the table."""
+    return store_visit_log(read_visits(spark, folder), job_dir(spark, "visit_log", folder))
+
+
 def load_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     good, _bad = lines_mod.load_visit_lines(
         read_table(spark, folder, "visit_lines"), job_dir(spark, "load_visit_lines", folder)

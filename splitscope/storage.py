@@ -56,12 +56,17 @@ def _new_version_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new committed version of ``table_dir``; return a scan of it."""
+def publish(
+    df: DataFrame, table_dir: str, partition_by: list[str] | None = None, max_rows_per_file: int = 0
+) -> DataFrame:
+    """Write ``df`` as a new committed version of ``table_dir``; return a scan of it.
+
+    With ``max_rows_per_file``, a task that has more rows for a folder begins further files.
+    """
     spark = df.sparkSession
     vid = _new_version_id()
     path = f"{table_dir.rstrip('/')}/version={vid}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
