@@ -9,6 +9,7 @@ Decoding works on raw bytes, since one token may hold part of a character.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from splitscope.llm.shared import portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ENCODED = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
 PIECE_CHARS = 50_000
 SAFE_BOUNDARY = re.compile(r"(?<=[^\s\x1c-\x1f])(?=[ \n\t])")
 """A subset of the safe places, on which all regex engines agree."""
@@ -54,16 +56,25 @@ def encode(encoding: tiktoken.Encoding, text: str, piece_chars: int = PIECE_CHAR
     return [i for piece in safe_pieces(text, piece_chars) for i in encoding.encode_ordinary(piece)]
 
 
-def token_ids(text: Column, rank_file: str) -> Column:
-    """Token ids of a text; NULL has no tokens."""
+def encoded(text: Column, rank_file: str) -> Column:
+    """Token ids of a text, their number, and SHA-256 of the ids and of the bytes that they decode to; NULL has no tokens.
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    All in one Python step that returns a portion at a time, so that a task holds the
+    tokens of few documents and one worker.
+    """
+
+    @F.pandas_udf(ENCODED)
+    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            yield pd.Series([np.array(encode(encoding, text), dtype=np.int32) for run in portions(batch) for text in run], dtype=object)
+            for run in portions(batch):
+                rows = []
+                for ids in (encode(encoding, text) for text in run):
+                    digests = [hashlib.sha256(data).hexdigest() for data in (",".join(map(str, ids)).encode(), encoding.decode_bytes(ids))]
+                    rows.append((np.array(ids, dtype=np.int32), len(ids), *digests))
+                yield pd.DataFrame(rows, columns=[column.split()[0] for column in ENCODED.split(", ")])
 
-    return ids(text)
+    return encode_batches(text)
 
 
 def decoded_bytes(ids: Column, rank_file: str) -> Column:
@@ -79,27 +90,14 @@ def decoded_bytes(ids: Column, rank_file: str) -> Column:
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of each row of ``docs``; a NULL text has no tokens."""
-    return docs.select("doc_id", token_ids(F.col("text"), rank_file).alias("token_ids"))
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of each row of ``docs``, with SHA-256 of the ids and of their bytes.
+
+    Compare ``decoded_sha256`` with the hash of the source text to audit a tokenised
+    corpus.  Ids are hashed as decimals joined by commas.  A NULL text has no tokens.
+    """
+    return docs.select("doc_id", encoded(F.col("text"), rank_file).alias("e")).select("doc_id", "e.*")
 
 
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` and the raw ``bytes`` that each row's ``token_ids`` stand for."""
     return encoded.select("doc_id", decoded_bytes(F.col("token_ids"), rank_file).alias("bytes"))
-
-
-def with_digests(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``encoded`` with each row's token count, and SHA-256 of its ids and of the bytes decoded from them.
-
-    Compare ``decoded_sha256`` with the hash of the source text to audit a
-    tokenised corpus.  Ids are hashed as decimals joined by commas.
-    """
-    return encoded.select(
-        "*", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(F.col("token_ids"), rank_file), 256).alias("decoded_sha256"))
-
-
-def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each row of ``docs``, without the ids."""
-    return with_digests(encode_texts(docs, rank_file), rank_file).drop("token_ids")

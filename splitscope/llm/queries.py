@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitscope.llm.benchmark_leaks import find_leaks
-from splitscope.llm.byte_tokens import round_trip_digests
+from splitscope.llm.byte_tokens import encode_texts
 from splitscope.llm.embedding_duplicates import near_duplicate_vectors
 from splitscope.llm.language_id import identify_languages
 from splitscope.llm.near_duplicates import near_duplicates
@@ -53,7 +53,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE tokens of every document, with digests of the ids and the decoded bytes."""
-    return round_trip_digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return encode_texts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken")).drop("token_ids")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

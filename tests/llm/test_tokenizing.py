@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 
@@ -46,7 +47,7 @@ def test_columns(spark, tokenizers):
     decoded = byte_tokens.decode_texts(byte_tokens.encode_texts(docs, ranks), ranks).collect()
     assert sorted(bytes(r.bytes).decode() for r in decoded) == ["", "", "no id", "twice"]
     empty = hashlib.sha256(b"").hexdigest()
-    digests = byte_tokens.round_trip_digests(docs, ranks).where("n_tokens = 0").collect()
+    digests = byte_tokens.encode_texts(docs, ranks).where("n_tokens = 0").collect()
     assert [(r.ids_sha256, r.decoded_sha256) for r in digests] == [(empty, empty)] * 2
     assert token_counts(docs.limit(0), f"{tokenizers}/piece_bpe_32k.model").count() == 0
 
@@ -61,3 +62,17 @@ def test_last_stage_returns_the_tokens(spark, tokenizers):
         ids = encoding.encode_ordinary(text)
         assert (rows[i].token_ids, rows[i].n_tokens) == (ids, len(ids))
         assert (rows[i].ids_sha256, rows[i].decoded_sha256) == (sha256(",".join(map(str, ids)).encode()), sha256(text.encode()))
+
+
+def test_pipeline_runs_over_a_folder(spark, tokenizers, tmp_path):
+    """A copy, a near copy, a short text and a leaked benchmark item go; what is left comes back as tokens."""
+    rng = random.Random(12)
+    prose = [" ".join(f"word{rng.randrange(3000)}" for _ in range(120)) for _ in range(6)]
+    item = " ".join(f"exam{k}" for k in range(30))
+    texts = [*prose, prose[0], prose[1] + " end", "too short", f"{prose[2][:200]} {item} {prose[3][:200]}", None]
+    docs = spark.createDataFrame([(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    encoding = byte_tokens.load_encoding(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
+    assert {i: r.token_ids for i, r in rows.items()} == {i: encoding.encode_ordinary(text) for i, text in enumerate(prose)}
