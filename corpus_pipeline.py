@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitscope.llm.benchmark_leaks import drop_leaks
-from splitscope.llm.byte_tokens import encode_texts, with_digests
+from splitscope.llm.byte_tokens import encode_texts
 from splitscope.llm.near_duplicates import drop_near_duplicates
 from splitscope.llm.quality_rules import keep_good
 from splitscope.llm.shared import stored
@@ -43,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the texts that are left, with digests of the ids and of the bytes they decode to."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return with_digests(encode_texts(docs, rank_file), rank_file)
+    return encode_texts(docs, rank_file)
 
 
 STAGES = [
