@@ -83,18 +83,18 @@ def full_set(text: Column) -> Column:
     return sets(text)
 
 
-def value_lists(nodes: DataFrame) -> DataFrame:
+def value_lists(nodes: DataFrame, values: str = "sketch", sure_share: float = SURE_SHARE) -> DataFrame:
     """``value``, ``node`` and ``n_shingles``: the inverted lists in which all similar pairs meet.
 
-    Two sketches of s values that share at least c of them meet in the s - c + 1
-    rarest of either; values that only one document has need no list.
+    Two sets of s ``values`` that share at least c = ``sure_share`` * s of them meet in the
+    s - c + 1 rarest of either; values that only one document has need no list.
     """
-    values = nodes.select("node", "n_shingles", F.size("sketch").alias("size"), F.explode_outer("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    held = values.join(shared, "value")
+    all_values = nodes.select("node", "n_shingles", F.size(values).alias("size"), F.explode_outer(values).alias("value"))
+    shared = all_values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = all_values.join(shared, "value")
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "value"))
-    listed = held.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * SURE_SHARE) + 1)
+    listed = held.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * sure_share) + 1)
     return listed.select("value", "node", "n_shingles")
 
 
@@ -145,32 +145,48 @@ def links_within(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def links_apart(lists: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between nodes that share a list but not yet a root.
-
-    Short lists are joined with themselves.  Long ones are cut into chunks of
-    bounded size, and tasks compare two chunks at a time, so that neither a
-    group's pairs nor a whole group are ever held anywhere.
-    """
+def lists_apart(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists whose documents are not all under one root yet, with their number of ``members`` and ``total`` shingles."""
     rooted = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("value").agg(
         F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("members"), F.sum("n_shingles").alias("total")
     ).where("r < s").select("value", "members", "total")
-    rooted = stored(rooted.join(apart, "value"), "lists-apart")
+    return stored(rooted.join(apart, "value"), "lists-apart")
 
-    short = rooted.where(F.col("members") <= SHORT_LIST)
+
+def pairs_apart(lists: DataFrame) -> DataFrame:
+    """Pairs of documents that share a short list but not a root, if their sizes allow them to be similar."""
+    short = lists.where(F.col("members") <= SHORT_LIST)
     one, other = (short.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n_shingles"))) for side in "ab")
     sizes = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
     pairs = one.join(other, "value").where("node_a < node_b AND root_a <> root_b").where(100 * sizes[0] >= MIN_PERCENT * sizes[1])
-    few = similar_pairs(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), nodes, docs)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
 
-    long = rooted.where(F.col("members") > SHORT_LIST)
+def links_apart(lists: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between nodes that share a list but not yet a root.
+
+    Short lists are joined with themselves.  A long one mostly comes from a template that
+    many pages share without being similar enough.  Its documents are listed anew by
+    their full sets: similar ones must share one of the rarest fifth of their shingles,
+    which the template is not among.  What is still in a long list after that is cut into chunks of
+    bounded size, and tasks compare two chunks at a time, so that neither a
+    group's pairs nor a whole group are ever held anywhere.
+    """
+    lists = lists_apart(lists, roots)
+    few = similar_pairs(pairs_apart(lists), nodes, docs)
+    sets = full_sets(lists.where(F.col("members") > SHORT_LIST), docs)
+    sets = stored(sets.withColumn("n_shingles", F.size("shingles")), "template-sets")
+    finer = lists_apart(value_lists(sets, "shingles", MIN_PERCENT / 100), roots)
+    some = similar_pairs(pairs_apart(finer), nodes, docs)
+
+    long = finer.where(F.col("members") > SHORT_LIST)
     chunks = F.ceil(F.col("total") / CHUNK_SHINGLES)
     long = long.withColumn("own", F.pmod(F.xxhash64("node"), chunks)).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     blocks = long.select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root")
-    blocks = blocks.join(full_sets(long, docs), "node")
+    blocks = blocks.join(sets.select("node", "shingles"), "node")
     many = blocks.groupBy("value", "i", "j").applyInPandas(lambda block: links_within(block), "a long, b long")
-    return few.union(stored(many.distinct(), "duplicate-links"))
+    return few.union(some).union(stored(many.distinct(), "duplicate-links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,6 +218,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are first of their group of near duplicates."""
-    copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"), "duplicate-documents")
-    return rows_by_id(docs, copies, "left_anti")
+    """One row of ``docs`` for each group of near duplicates, that of the smallest id.
+
+    Of rows delivered twice, one stays.  An id must stand for one text.
+    """
+    marked = stored(near_duplicates(docs), "marked-documents")
+    kept = rows_by_id(docs, stored(marked.where("NOT kept").select("doc_id").distinct(), "duplicate-documents"), "left_anti")
+    again = marked.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = stored(again, "repeated-documents")
+    if again.isEmpty():
+        return kept
+    return rows_by_id(kept, again, "left_anti").unionByName(rows_by_id(kept, again, "left_semi").dropDuplicates(["doc_id"]))

@@ -8,6 +8,7 @@ per second: most bad documents go before an expensive rule is reached.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -15,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.llm.shared import ascii_words, bind
+from splitscope.llm.shared import ascii_words, bind, stored
 
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
+REPEATS = 4
+TIMINGS = 3
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -107,21 +110,35 @@ RULES = BASE_RULES + FURTHER_RULES
 
 
 def order_rules(docs: DataFrame, rules: Iterable[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules in falling order of rejections per second, measured on the first ``sample_rows`` rows that Spark reads.
+    """Rules in falling order of rejections per second on a stored sample of at most ``sample_rows`` rows.
 
-    Only the rules' answers reach the driver.  The second of two timings counts,
-    as the first includes compilation.
+    The sample is a random tenth of the first rows that Spark reads, or those rows themselves where
+    there are few.  A rule's time is the shortest of ``TIMINGS`` runs after one that compiles
+    it, less that of a rule that does nothing, so what starting a job takes doesn't count.  Rules
+    of about equal worth, within a factor of two, keep the order given.
     """
-
-    def measure(rule: Rule) -> float:
-        answers = docs.select(F.coalesce(rule.rejects(F.col("text")), F.lit(False)).alias("rejected")).limit(sample_rows)
-        answers.collect()
-        began = time.perf_counter()
-        rejected = sum(row.rejected for row in answers.collect())
-        return rejected / (time.perf_counter() - began)
-
-    rates = {rule: measure(rule) for rule in rules}
-    return sorted(rates, key=lambda rule: -rates[rule])
+    texts = docs.select("text")
+    sample = stored(texts.where(F.rand(1) < 0.1).limit(sample_rows), "rule-sample")
+    if sample.count() < sample_rows:
+        sample = stored(texts.limit(sample_rows), "rule-sample")
+    sample = sample.coalesce(1).withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def measure(rejects: Callable[[Column], Column]) -> tuple[int, float]:
+        # the row's repetition takes part, so that Spark can't compute one answer for all repetitions
+        text = F.when(F.col("again") > 0, F.col("text"))
+        answers, times = sample.agg(F.count_if(rejects(text))), []
+        for _ in range(TIMINGS + 1):
+            began = time.perf_counter()
+            rejected = answers.collect()[0][0]
+            times.append(time.perf_counter() - began)
+        return rejected, min(times[1:])
+
+    idle = measure(lambda text: text.isNull())[1]
+    worth = {}
+    for rule in rules:
+        rejected, seconds = measure(rule.rejects)
+        worth[rule] = round(math.log2((rejected + 0.5) / max(seconds - idle, idle / 10)))
+    return sorted(worth, key=lambda rule: -worth[rule])
 
 
 def rejecting_rule(text: Column, rules: Iterable[Rule]) -> Column:

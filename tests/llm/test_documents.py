@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from splitscope.llm.language_id import identify_languages
-from splitscope.llm.personal_data import build_anchors, find_personal_data, passes_luhn
-from splitscope.llm.quality_rules import keep_good, quality_report
+from splitscope.llm.personal_data import build_anchors, find_personal_data, passes_luhn, personal_data
+from splitscope.llm.quality_rules import Rule, keep_good, order_rules, quality_report
 from splitscope.llm.warc import payload_digest, read_archives, write_archives
 
 # Invented texts with damaged, repeated and odd parts.
@@ -39,6 +41,18 @@ def test_quality(spark):
     assert quality_report(docs.limit(0)).count() == 0
 
 
+def test_rules_run_in_order_of_worth(spark):
+    """A rule that hashes every text a thousand times and rejects nothing comes last, a cheap strict one first."""
+    docs = spark.createDataFrame([(i, f"text {i} " * 50) for i in range(300)], "doc_id long, text string")
+
+    def slow(text):
+        return F.aggregate(F.sequence(F.lit(1), F.lit(1000)), F.lit(0).cast("long"), lambda total, i: F.xxhash64(text, total)) == 0
+
+    rules = [Rule("slow", slow), Rule("never", lambda text: F.length(text) < 0), Rule("strict", lambda text: F.length(text) > 400)]
+    orders = [[rule.name for rule in order_rules(docs, rules)] for _ in range(2)]
+    assert orders == [["strict", "never", "slow"]] * 2
+
+
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s, d: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p) <= 255 for p in s.split("."))),
@@ -57,6 +71,23 @@ def test_anchors_find_what_patterns_find(text):
         assert found[kind] == spans, kind
 
 
+def test_columns_of_personal_data(spark):
+    # Invented addresses and numbers, with characters beyond 16 bits before them.
+    texts = [None, "", "🙂 me@x.org or +49 30 1234567, not 300.1.1.1", "10.0.0.1 " * 3, "4111 1111 1111 1111", "x " * 50_000 + "a@b.c"]
+    docs = spark.createDataFrame([*enumerate(texts), (2, texts[2])], "doc_id long, text string").selectExpr("*", "'clash' spans")
+    rows = personal_data(docs).collect()
+    assert len(rows) == len(texts) + 1 and personal_data(docs.limit(0)).count() == 0
+    for row in rows:
+        text, spans, counts = texts[row.doc_id] or "", [], []
+        for kind, (pattern, valid) in PATTERNS.items():
+            found = [m.span() for m in re.finditer(pattern, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))]
+            counts.append(len(found))
+            spans += [f"{kind}:{a}:{b}" for a, b in found]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == counts
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(",")) or not spans
+
+
 def test_added_kinds():
     # Invented credentials and account numbers.
     text = "see https://joe:secret@db.example.com:99/x, IBAN: DE89 3704 0044 0532 0130 00, IBAN DE00 3704 0044 0532 0130 00, SSN 123-45-6789"
