@@ -163,13 +163,26 @@ def pairs_apart(lists: DataFrame) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def head_pairs(lists: DataFrame) -> DataFrame:
+    """Each document with the first of every list that it is in, unless both are under one root already."""
+    heads = lists.groupBy("value").agg(F.min(F.struct("node", "root")).alias("head"))
+    pairs = lists.join(heads, "value").where("head.node < node AND head.root <> root")
+    return pairs.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after adding ``links`` (``a``, ``b``)."""
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+
 def links_apart(lists: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between nodes that share a list but not yet a root.
 
     Short lists are joined with themselves.  A long one mostly comes from a template that
     many pages share without being similar enough.  Its documents are listed anew by
     their full sets: similar ones must share one of the rarest fifth of their shingles,
-    which the template is not among.  What is still in a long list after that is cut into chunks of
+    which the template is not among.  Again each document is compared with the first of a
+    list before others are.  What is still in a long list after that is cut into chunks of
     bounded size, and tasks compare two chunks at a time, so that neither a
     group's pairs nor a whole group are ever held anywhere.
     """
@@ -177,8 +190,11 @@ def links_apart(lists: DataFrame, roots: DataFrame, nodes: DataFrame, docs: Data
     few = similar_pairs(pairs_apart(lists), nodes, docs)
     sets = full_sets(lists.where(F.col("members") > SHORT_LIST), docs)
     sets = stored(sets.withColumn("n_shingles", F.size("shingles")), "template-sets")
-    finer = lists_apart(value_lists(sets, "shingles", MIN_PERCENT / 100), roots)
-    some = similar_pairs(pairs_apart(finer), nodes, docs)
+    finer = lists_apart(value_lists(sets, "shingles", MIN_PERCENT / 100), merged_roots(roots, few))
+    first = similar_pairs(head_pairs(finer), nodes, docs)
+    columns = ("value", "node", "n_shingles")
+    finer = lists_apart(finer.select(*columns), merged_roots(roots, few.union(first)))
+    some = first.union(similar_pairs(pairs_apart(finer), nodes, docs))
 
     long = finer.where(F.col("members") > SHORT_LIST)
     chunks = F.ceil(F.col("total") / CHUNK_SHINGLES)
@@ -209,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     by_head = lists.join(heads, "value").where("a < node").select("a", F.col("node").alias("b")).distinct()
     roots = connected_components(similar_pairs(by_head, nodes, docs))
     more = links_apart(lists, roots, nodes, docs)
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    roots = merged_roots(roots, more)
 
     component = first.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
     result = sketched.select("doc_id", "n_shingles", "fingerprint").join(component, "fingerprint", "left").withColumn(

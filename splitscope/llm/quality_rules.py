@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.llm.shared import ascii_words, bind, stored
+from splitscope.llm.shared import ascii_words, bind
 
-SAMPLE_ROWS = 500
-REPEATS = 4
-TIMINGS = 3
+SAMPLE_ROWS = 300
+REPEATS = 3
+TIMINGS = 2
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -110,26 +110,21 @@ RULES = BASE_RULES + FURTHER_RULES
 
 
 def order_rules(docs: DataFrame, rules: Iterable[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules in falling order of rejections per second on a stored sample of at most ``sample_rows`` rows.
+    """Rules in falling order of rejections per second on the first ``sample_rows`` rows that Spark reads.
 
-    The sample is a random tenth of the first rows that Spark reads, or those rows themselves where
-    there are few.  A rule's time is the shortest of ``TIMINGS`` runs after one that compiles
-    it, less that of a rule that does nothing, so what starting a job takes doesn't count.  Rules
-    of about equal worth, within a factor of two, keep the order given.
+    A rule answers ``REPEATS`` times for each row, and its time is the shortest of ``TIMINGS`` runs
+    after one that compiles it, less that of a rule that does nothing.  What it takes to start a
+    job and to read the rows therefore doesn't count.  Rules of about equal worth, within a
+    factor of four, keep the order given.  Only the rules' answers reach the driver.
     """
-    texts = docs.select("text")
-    sample = stored(texts.where(F.rand(1) < 0.1).limit(sample_rows), "rule-sample")
-    if sample.count() < sample_rows:
-        sample = stored(texts.limit(sample_rows), "rule-sample")
-    sample = sample.coalesce(1).withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
 
     def measure(rejects: Callable[[Column], Column]) -> tuple[int, float]:
-        # the row's repetition takes part, so that Spark can't compute one answer for all repetitions
-        text = F.when(F.col("again") > 0, F.col("text"))
-        answers, times = sample.agg(F.count_if(rejects(text))), []
+        # each repetition takes part in the answer, so that Spark can't compute one for all
+        again = F.transform(F.sequence(F.lit(1), F.lit(REPEATS)), lambda i: rejects(F.when(i > 0, F.col("text"))))
+        answers, times = docs.select(F.coalesce(F.element_at(again, -1), F.lit(False)).alias("rejected")).limit(sample_rows), []
         for _ in range(TIMINGS + 1):
             began = time.perf_counter()
-            rejected = answers.collect()[0][0]
+            rejected = sum(row.rejected for row in answers.collect())
             times.append(time.perf_counter() - began)
         return rejected, min(times[1:])
 
@@ -137,7 +132,7 @@ def order_rules(docs: DataFrame, rules: Iterable[Rule] = RULES, sample_rows: int
     worth = {}
     for rule in rules:
         rejected, seconds = measure(rule.rejects)
-        worth[rule] = round(math.log2((rejected + 0.5) / max(seconds - idle, idle / 10)))
+        worth[rule] = round(math.log((rejected + 0.5) / max(seconds - idle, idle / 10), 4))
     return sorted(worth, key=lambda rule: -worth[rule])
 
 
