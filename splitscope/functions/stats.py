@@ -242,7 +242,7 @@ def minimum_detectable_lift(c: ArmCounts) -> Column:
     """Smallest absolute lift detectable at 5% two-sided significance and 80% power."""
     pc = rate(c.xc, c.nc)
     var = pc * (F.lit(1.0) - pc) * (F.lit(1.0) / c.nc.cast("double") + F.lit(1.0) / c.nt.cast("double"))
-    return F.when(c.both_arms & (var >= 0), F.lit(Z_975 + Z_80) * F.sqrt(var))
+    return F.when((c.nc > 0) & (c.nt > 0) & (var >= 0), F.lit(Z_975 + Z_80) * F.sqrt(var))
 
 
 # ---------------------------------------------------------------------------

@@ -15,14 +15,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.operators import bayes, cohort, decision, findings, inference, metrics, quality, reach, revenue, segments
-from splitscope.operators import sensitivity, stability, survival, traffic, trends, validity, visit_rates
+from splitscope.operators import bayes, cohort, decision, exposure, findings, inference, metrics, quality, reach, revenue
+from splitscope.operators import segments, sensitivity, stability, survival, targeting, traffic, trends, validity, visit_rates
 from splitscope.sources import conform as conform_mod
 from splitscope.sources import lines as lines_mod
 from splitscope.sources.tables import read_table, read_visits
 from splitscope.sources.visit_log import store_visit_log
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
-from splitscope.storage import job_dir
+from splitscope.storage import job_dir, publish
 
 SMALL_SHOP = replace(DEFAULT_SPEC, monthly_visitors=250_000, revenue_per_conversion=80)
 
@@ -334,6 +334,17 @@ def uplift_by_segment_model(spark: SparkSession, folder: str) -> DataFrame:
     return bayes.uplift_by_segment_model(coh.drop("signup_ts", "start_ts"), ["device", "country", "tenure"])
 
 
+def exposure_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what each cohort user did before entering an experiment; returns a scan of the table."""
+    visits, visitors, purchases = (read_table(spark, folder, name) for name in ("visits", "visitors", "purchases"))
+    profiles = exposure.exposure_profiles(cohort.clean_cohort(visits), visits, purchases, visitors)
+    return publish(profiles, job_dir(spark, "exposure_profiles", folder))
+
+
+def uplift_targeting_value(spark: SparkSession, folder: str) -> DataFrame:
+    return targeting.uplift_targeting_value(clean_cohort(spark, folder), exposure_profiles(spark, folder))
+
+
 # --- loading ----------------------------------------------------------------
 
 def conform_visits(spark: SparkSession, folder: str) -> DataFrame:
