@@ -8,11 +8,10 @@ analysis table under one output folder:
 ``proportion_ztest``, ``daily_trend``, ``weekly_consistency``,
 ``business_impact``, ``executive_summary``.
 
-The raw log is read three times, each with only the columns needed: once
-for the arm × page cells (which also give the mismatch audit and the list of
-experiments), once for per-(user, label) counts (both user audits), and once
-to build the cohort.  Every analysis afterwards reads the stored cohort or
-the small per-experiment count table, never the raw log.  Every table is
+The raw log is read once and reduced to one row per user, arm and page, with the
+visits, the conversions and the first visit.  Whether a visit is mismatched depends on
+its arm and page only, so these rows give every audit and the cohort.  Later
+analyses read the stored cohort or the small per-experiment count table.  Every table is
 published as a new committed version and read back from storage, so lineage
 is cut at each step, a lost executor recomputes from stored files, and a
 rerun after a stop replaces what readers see instead of duplicating it (a
@@ -24,8 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitscope.functions.stats import pct
 from splitscope.operators import cohort as cohort_ops
 from splitscope.operators import decision, inference, metrics, quality, trends
+from splitscope.operators.validity import valid_visits
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 from splitscope.sources.lines import load_visit_lines
 from splitscope.storage import publish, read_latest
@@ -35,6 +36,18 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return publish(df, path)
 
 
+def visits_by_user_cell(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Number of ``visits``, ``conversions`` and the ``first`` visit of each user under each arm and page."""
+    return visits.groupBy(*spec.unit_keys, spec.arm, spec.page).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum(spec.outcome).cast("bigint").alias("conversions"), F.min(F.struct(*spec.rank_columns)).alias("first"))
+
+
+def cohort_from_cells(by_user: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each user's first valid visit, from the first visits of their cells."""
+    chosen = valid_visits(by_user, spec).groupBy(*spec.unit_keys).agg(F.min("first").alias("first"))
+    return chosen.select(*spec.unit_keys, *[F.col(f"first.{c}").alias(c) for c in (spec.visit_id, spec.arm, spec.page, spec.outcome, spec.ts)])
+
+
 def experiment_readout(
     visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC, experiments: DataFrame | None = None
 ) -> DataFrame:
@@ -48,13 +61,18 @@ def experiment_readout(
     """
     out = output_dir.rstrip("/")
 
-    cells = _store(quality.group_balance(visits, spec), f"{out}/group_balance")
+    by_user = _store(visits_by_user_cell(visits, spec), f"{out}/work/visits_by_user")
+    cells = by_user.groupBy(*spec.partition_keys, spec.arm, spec.page).agg(
+        F.sum("visits").alias("total_users"), F.sum("conversions").alias("total_conversions"))
+    cells = _store(cells.withColumn("conversion_rate_pct", pct("total_conversions", "total_users")).coalesce(1).sortWithinPartitions(
+        *[F.asc_nulls_first(c) for c in (*spec.partition_keys, spec.arm, spec.page)]), f"{out}/group_balance")
     _store(quality.mismatched_from_cells(cells, spec), f"{out}/mismatched_assignments")
-    label_counts = _store(quality.user_label_counts(visits, spec), f"{out}/work/user_label_counts")
+    label_counts = by_user.groupBy(*spec.unit_keys, spec.arm).agg(F.sum("visits").alias("appearances"))
+    label_counts = _store(label_counts, f"{out}/work/user_label_counts")
     _store(label_counts.where("appearances > 1"), f"{out}/duplicate_users")
     _store(quality.contaminated_from_label_counts(label_counts, spec), f"{out}/contaminated_users")
 
-    cohort = cohort_ops.store_cohort(cohort_ops.clean_cohort(visits, spec), f"{out}/clean_cohort", spec)
+    cohort = cohort_ops.store_cohort(cohort_from_cells(by_user, spec), f"{out}/clean_cohort", spec)
     experiments = cells.select(*spec.partition_keys).distinct() if experiments is None else experiments
     counts = _store(metrics.experiment_arm_counts(cohort, experiments, spec), f"{out}/work/arm_counts")
 
