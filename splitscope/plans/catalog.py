@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitscope.operators import bayes, cohort, decision, exposure, findings, inference, metrics, quality, reach, revenue
-from splitscope.operators import segments, sensitivity, stability, survival, targeting, traffic, trends, validity, visit_rates
+from splitscope.operators import segments, sensitivity, stability, survival, targeting, tracking, traffic, trends, validity, visit_rates
 from splitscope.sources import conform as conform_mod
 from splitscope.sources import lines as lines_mod
 from splitscope.sources.tables import read_table, read_visits
@@ -334,6 +334,11 @@ def uplift_by_segment_model(spark: SparkSession, folder: str) -> DataFrame:
     return bayes.uplift_by_segment_model(coh.drop("signup_ts", "start_ts"), ["device", "country", "tenure"])
 
 
+def conversion_tracking_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.conversion_tracking_audit(
+        read_visits(spark, folder), read_table(spark, folder, "purchases"), job_dir(spark, "conversion_tracking_audit", folder))
+
+
 def exposure_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Store what each cohort user did before entering an experiment; returns a scan of the table."""
     visits, visitors, purchases = (read_table(spark, folder, name) for name in ("visits", "visitors", "purchases"))
