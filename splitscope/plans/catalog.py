@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.operators import bayes, cohort, decision, exposure, findings, inference, metrics, quality, reach, revenue
+from splitscope.operators import bayes, cohort, decision, exposure, false_alarms, findings, inference, metrics, quality, reach, revenue
 from splitscope.operators import segments, sensitivity, stability, survival, targeting, tracking, traffic, trends, validity, visit_rates
 from splitscope.sources import conform as conform_mod
 from splitscope.sources import lines as lines_mod
@@ -155,6 +155,11 @@ def revenue_per_visitor_lift(spark: SparkSession, folder: str, spec: ExperimentS
     return revenue.revenue_per_visitor_lift(_cohort(spark, folder), purchases, experiments, spec)
 
 
+def readout_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    purchases, experiments = (read_table(spark, folder, name) for name in ("purchases", "experiments"))
+    return false_alarms.readout_false_alarms(clean_cohort(spark, folder), purchases, experiments)
+
+
 def spend_quantile_lift(spark: SparkSession, folder: str) -> DataFrame:
     purchases, experiments = (read_table(spark, folder, name) for name in ("purchases", "experiments"))
     return revenue.spend_quantile_lift(_cohort(spark, folder), purchases, experiments)
