@@ -124,29 +124,16 @@ def label_variants(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Da
 def redelivered_visits(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Visit ids delivered more than once, how many copies, and how many distinct payloads.
 
-    One shuffle on the visit id; both aggregations then run on co-located
-    rows (hash partitioning on the id satisfies grouping by id plus payload).
+    Ids are counted first, which shuffles three numbers per visit.  Payloads are compared
+    for the few repeated ids only; Spark filters the log by them before it shuffles it.
     """
+    repeated = visits.groupBy(spec.visit_id).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(spec.received).alias("first_received"), F.max(spec.received).alias("last_received")
+    ).where(F.col("copies") > 1)
     payload = [spec.experiment, spec.user, spec.ts, spec.arm, spec.page, spec.outcome]
-    by_payload = (
-        visits.repartition(spec.visit_id)
-        .groupBy(spec.visit_id, *payload)
-        .agg(
-            F.count(F.lit(1)).alias("_copies"),
-            F.min(spec.received).alias("_first"),
-            F.max(spec.received).alias("_last"),
-        )
-    )
-    return (
-        by_payload.groupBy(spec.visit_id)
-        .agg(
-            F.sum("_copies").cast("bigint").alias("copies"),
-            F.count(F.lit(1)).alias("distinct_payloads"),
-            F.min("_first").alias("first_received"),
-            F.max("_last").alias("last_received"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    copies = visits.join(repeated.select(spec.visit_id), spec.visit_id, "left_semi")
+    payloads = copies.groupBy(spec.visit_id, *payload).agg(F.lit(1)).groupBy(spec.visit_id).agg(F.count(F.lit(1)).alias("distinct_payloads"))
+    return repeated.join(payloads, spec.visit_id).select(spec.visit_id, "copies", "distinct_payloads", "first_received", "last_received")
 
 
 _DELAY_BUCKETS = (
