@@ -70,8 +70,7 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, marker = _hadoop_path(spark, f"{table_dir.rstrip('/')}/committed/{vid}")
-    fs.create(marker, False).close()
+    mark(spark, f"{table_dir.rstrip('/')}/committed", vid)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -81,15 +80,26 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def mark(spark: SparkSession, log: str, name: str) -> None:
+    """Add an empty marker file to the folder ``log``."""
+    fs, marker = _hadoop_path(spark, f"{log}/{name}")
+    fs.create(marker, False).close()
+
+
+def marked(spark: SparkSession, log: str) -> list[str]:
+    """Sorted names of the markers in ``log``; none if the folder doesn't exist."""
+    fs, folder = _hadoop_path(spark, log)
+    listed = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    # skip file-system side files such as checksums
+    return sorted(n for n in listed if not n.startswith((".", "_")))
+
+
 def latest_version_path(spark: SparkSession, table_dir: str) -> str:
     """Path of the newest committed version of a table (version ids sort by creation time)."""
-    fs, log = _hadoop_path(spark, f"{table_dir.rstrip('/')}/committed")
-    listed = [st.getPath().getName() for st in fs.listStatus(log)] if fs.exists(log) else []
-    # skip file-system side files such as checksums
-    names = [n for n in listed if not n.startswith((".", "_"))]
+    names = marked(spark, f"{table_dir.rstrip('/')}/committed")
     if not names:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return f"{table_dir.rstrip('/')}/version={max(names)}"
+    return f"{table_dir.rstrip('/')}/version={names[-1]}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:

@@ -11,14 +11,15 @@ The store is an append-only change log under one folder:
     the signed change in users and conversions per (experiment, day, arm)
     that those improvements cause (a replaced row is retracted from its old
     cell and added to its new one).
-``batches/``
-    (batch id, attempt) pairs whose outputs are complete: the commit log.
 ``snapshots/snapshot_id=<s>/``
-    written by :meth:`IncrementalCohort.compact`: the committed batches it
-    folded (``covers``), the cohort over them (``changes``) and their summed
-    deltas (``deltas``).
-``compactions/``
-    ids of complete snapshots: the snapshot commit log.
+    written by :meth:`IncrementalCohort.compact`: the cohort over all batches
+    so far (``changes``, in a folder per range of user ids), their summed deltas
+    (``deltas``), and one row that lists those batches and ranges (``about``).
+``compactions/<s>``
+    a marker per complete snapshot.
+``batches/<s>/<b>-<a>``
+    a marker per complete batch, in a folder named after the latest snapshot
+    at that time (``start`` before the first).
 
 The current cohort is the minimum of the ranking struct per user over all
 change rows.  ``min`` is idempotent and order-free, so the result equals the
@@ -30,25 +31,27 @@ nor duplicates anything, and nothing is ever deleted or overwritten.
 
 Per batch the work is one aggregation over the batch, then a look-up of its
 users among the stored rows.  The batch's best visits are written first, so
-Spark knows their size: a small batch is broadcast and the stored cohort is
+Spark knows their size: a small batch is broadcast and the stored rows are
 scanned without a shuffle, a large one is joined on (experiment, user).  A
 stored row wins ties, so a redelivered batch changes nothing.
 
-Compaction bounds what each merge reads.  A snapshot holds one row per
-cohort user for the batches it covers; merges and reads then take the latest
-snapshot plus the change rows of committed batches outside it, so the stored
-input stays about one cohort plus the recent changes instead of every change
-ever written.  Because the fold is ``min`` and the deltas are sums, a
-snapshot plus the later batches gives the same result as all change rows.
-Older change rows stay in place (nothing is deleted); they are just no longer
-read.
+Compaction bounds what each merge reads: the folders of the latest snapshot
+whose range of user ids the batch touches, and the changes since.  Ranges hold
+about equally many rows, however ids are distributed.  Because the fold is
+``min`` and the deltas are sums, a snapshot plus the later batches gives the
+same result as all change rows.  A merge lists the markers of the last two
+snapshots only: a batch may finish while the next snapshot is written.  Batches
+are applied one at a time; a compaction may run beside them.  Older files stay
+in place, they are just no longer read.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,25 +63,52 @@ from splitscope.operators.trends import daily_trend_from_counts
 from splitscope.operators.validity import valid_visits
 from splitscope.sources.tables import VISITS_SCHEMA
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
-from splitscope.storage import publish
+from splitscope.storage import mark, marked, publish
 
-COMMIT_SCHEMA = "batch_id bigint, attempt string"
 _TYPES = {f.name: f.dataType for f in VISITS_SCHEMA.fields}
+ABOUT_SCHEMA = "batches array<struct<first: bigint, last: bigint>>, bounds array<double>"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+@dataclass(frozen=True)
+class StoreState:
+    """What is complete: the latest snapshot with its batches and user ranges, and the batches since."""
+
+    snapshot: str | None
+    batches: list[tuple[int, int]]
+    """First and last id of each run of consecutive batches in the snapshot."""
+    bounds: list[float]
+    """User ids that divide the snapshot's ranges."""
+    recent: dict[int, str]
+    """The attempt that counts for each later batch."""
+
+    def holds(self, batch_id: int) -> bool:
+        return batch_id in self.recent or any(first <= batch_id <= last for first, last in self.batches)
+
+
+def runs_of_batches(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join runs of batch ids that touch or overlap."""
+    joined: list[tuple[int, int]] = []
+    for first, last in sorted(runs):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(last, joined[-1][1]))
+        else:
+            joined.append((first, last))
+    return joined
 
 
 class IncrementalCohort:
-    """Clean cohort and daily counts maintained batch by batch under ``root``."""
+    """Clean cohort and daily counts maintained batch by batch under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, spec: ExperimentSpec = DEFAULT_SPEC):
+    A snapshot keeps about ``rows_per_range`` cohort rows in each range of user ids.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, spec: ExperimentSpec = DEFAULT_SPEC, rows_per_range: int = 2_000_000
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self.rows_per_range = rows_per_range
         s = spec
         self._rank_fields = list(s.rank_columns)
         self._row_schema = T.StructType(
@@ -105,54 +135,74 @@ class IncrementalCohort:
     def _deltas(self) -> str:
         return f"{self.root}/deltas"
 
-    @property
-    def _batches(self) -> str:
-        return f"{self.root}/batches"
-
-    @property
-    def _compactions(self) -> str:
-        return f"{self.root}/compactions"
-
     def _snapshot_dir(self, snapshot_id: str) -> str:
         return f"{self.root}/snapshots/snapshot_id={snapshot_id}"
 
-    def latest_snapshot(self) -> str | None:
-        """Id of the newest complete snapshot, or None before the first compaction."""
-        if not _exists(self.spark, self._compactions):
-            return None
-        log = self.spark.read.schema("snapshot_id string").parquet(self._compactions)
-        return log.agg(F.max("snapshot_id")).first()[0]
-
-    def _committed(self) -> dict[int, str]:
-        """The attempt that counts for each complete batch (the commit log has one small row per batch)."""
-        if not _exists(self.spark, self._batches):
-            return {}
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._batches)
-        return {r.batch_id: r.attempt for r in log.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()}
+    def _logs(self) -> list[str]:
+        """Names of the folders of batch markers, oldest first."""
+        return ["start", *marked(self.spark, f"{self.root}/compactions")]
+
+    def state(self) -> StoreState:
+        """The complete batches, from the latest snapshot and the markers written since the one before it."""
+        logs = self._logs()
+        snapshot, batches, bounds = None, [], []
+        if len(logs) > 1:
+            snapshot = logs[-1]
+            about = self.spark.read.schema(ABOUT_SCHEMA).parquet(f"{self._snapshot_dir(snapshot)}/about").first()
+            batches, bounds = [(r.first, r.last) for r in about.batches], about.bounds
+        folded = StoreState(snapshot, batches, bounds, {})
+        recent: dict[int, str] = {}
+        for marker in (m for log in logs[-2:] for m in marked(self.spark, f"{self.root}/batches/{log}")):
+            batch_id, attempt = marker.rsplit("-", 1)
+            if not folded.holds(int(batch_id)):
+                recent.setdefault(int(batch_id), attempt)
+        return StoreState(snapshot, batches, bounds, recent)
 
     def applied_batches(self) -> set[int]:
         """Ids of batches whose outputs are complete."""
-        return set(self._committed())
-
-    def _read_committed(self, kind: str, schema: T.StructType, committed: dict[int, str] | None = None) -> DataFrame:
-        """Stored rows of one kind ("changes" or "deltas") for the committed batches.
-
-        Only the latest snapshot and the folders of committed batches outside
-        it are read.  ``committed`` overrides the batches and attempts to read.
-        """
-        committed = self._committed() if committed is None else committed
-        if not committed:
+        state = self.state()
+        return set(state.recent).union(*[range(first, last + 1) for first, last in state.batches])
+
+    def _stored_deltas(self, state: StoreState) -> DataFrame:
+        folders = [f"{self._deltas}/batch_id={b}/attempt={a}" for b, a in state.recent.items()]
+        if state.snapshot is not None:
+            folders.append(f"{self._snapshot_dir(state.snapshot)}/deltas")
+        return self._read(folders, self._delta_schema)
+
+    def _stored_rows(self, state: StoreState, users: DataFrame | None = None) -> DataFrame:
+        """Stored cohort rows; with ``users``, only the snapshot's ranges that can hold one of them."""
+        rows = self._read([f"{self._changes}/batch_id={b}/attempt={a}" for b, a in state.recent.items()], self._row_schema)
+        if state.snapshot is None:
+            return rows
+        schema = T.StructType([*self._row_schema.fields, T.StructField("user_range", T.IntegerType())])
+        folded = self.spark.read.schema(schema).parquet(f"{self._snapshot_dir(state.snapshot)}/changes")
+        if users is not None and state.bounds:
+            # at most one value per folder of the snapshot
+            touched = self._with_range(users, state.bounds).select("user_range").distinct().collect()
+            folded = folded.where(F.col("user_range").isin([r.user_range for r in touched]))
+        return rows.unionByName(folded.drop("user_range"))
+
+    def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        folders = []
-        snapshot = self.latest_snapshot()
-        if snapshot is not None:
-            base = self._snapshot_dir(snapshot)
-            covers = {r.batch_id for r in self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/covers").collect()}
-            committed = {b: a for b, a in committed.items() if b not in covers}
-            folders.append(f"{base}/{kind}")
-        folders += [f"{self.root}/{kind}/batch_id={b}/attempt={a}" for b, a in committed.items()]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _with_range(self, rows: DataFrame, bounds: list[float]) -> DataFrame:
+        """Add the number of the ``user_range`` that each row's user is in; a missing user counts as 0."""
+        if not bounds:
+            return rows.withColumn("user_range", F.lit(0))
+        ranges = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_user", outputCol="_range")
+        numbered = rows.withColumn("_user", F.coalesce(F.col(self.spec.user).cast("double"), F.lit(0.0)))
+        return ranges.transform(numbered).withColumn("user_range", F.col("_range").cast("int")).drop("_user", "_range")
+
+    def _range_bounds(self, rows: DataFrame) -> list[float]:
+        """User ids that divide ``rows`` into about equal ranges of ``rows_per_range``."""
+        ranges = rows.count() // self.rows_per_range
+        if ranges < 2:
+            return []
+        shares = [i / ranges for i in range(1, ranges)]
+        return sorted(set(rows.approxQuantile(self.spec.user, shares, 0.1 / ranges)))
+
     # --- the merge ----------------------------------------------------------
 
     def _rank_struct(self, *last: str) -> F.Column:
@@ -160,7 +210,8 @@ class IncrementalCohort:
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of raw visits; returns False when it was already applied."""
-        if batch_id in self.applied_batches():
+        state = self.state()
+        if state.holds(batch_id):
             return False
         attempt = uuid.uuid4().hex
         s = self.spec
@@ -170,7 +221,7 @@ class IncrementalCohort:
         self._fold(valid_visits(batch, s)).write.mode("errorifexists").parquet(best)
         arrived = self.spark.read.schema(self._row_schema).parquet(best)
         same_user = [F.col(f"stored.{k}").eqNullSafe(F.col(f"arrived.{k}")) for k in unit]
-        stored = self._read_committed("changes", self._row_schema).alias("stored")
+        stored = self._stored_rows(state, arrived).alias("stored")
         stored = stored.join(arrived.alias("arrived"), same_user, "left_semi")
         both = stored.withColumn("_new", F.lit(0)).unionByName(arrived.withColumn("_new", F.lit(1)))
         merged = both.groupBy(*unit).agg(
@@ -222,9 +273,7 @@ class IncrementalCohort:
 
     def _record(self, batch_id: int, attempt: str) -> None:
         """Commit an attempt; runs only after all of its outputs are written."""
-        self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode(
-            "append"
-        ).parquet(self._batches)
+        mark(self.spark, f"{self.root}/batches/{self._logs()[-1]}", f"{batch_id}-{attempt}")
 
     # --- reads --------------------------------------------------------------
 
@@ -247,36 +296,35 @@ class IncrementalCohort:
         )
 
     def compact(self) -> str | None:
-        """Fold every committed batch into a new snapshot; returns its id (None when nothing is stored).
+        """Fold every complete batch into a new snapshot; returns its id (None when nothing is stored).
 
-        The covered batches are written first and the cohort and deltas are
-        computed for exactly those, so a batch committed meanwhile is simply
-        left to the next snapshot.  The snapshot is used only once it is
-        recorded, so a stop part-way leaves the store as it was.
+        A batch that completes meanwhile is left to the next snapshot.  The
+        snapshot is used only once it is marked complete, so a stop part-way
+        leaves the store as it was.  Without new batches the latest snapshot stays.
         """
-        committed = self._committed()
-        if not committed:
-            return None
+        state = self.state()
+        if not state.recent:
+            return state.snapshot
         snapshot = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         base = self._snapshot_dir(snapshot)
-        self.spark.createDataFrame(list(committed.items()), COMMIT_SCHEMA).write.mode("errorifexists").parquet(f"{base}/covers")
-        rows = self._read_committed("changes", self._row_schema, committed)
-        self._fold(rows).write.mode("errorifexists").parquet(f"{base}/changes")
-        deltas = self._read_committed("deltas", self._delta_schema, committed)
-        self._sum_deltas(deltas).write.mode("errorifexists").parquet(f"{base}/deltas")
-        self.spark.createDataFrame([(snapshot,)], "snapshot_id string").write.mode("append").parquet(
-            self._compactions
-        )
+        rows = self._stored_rows(state)
+        bounds = self._range_bounds(rows)
+        cohort = self._with_range(self._fold(rows), bounds).hint("rebalance", "user_range")
+        cohort.write.mode("errorifexists").partitionBy("user_range").parquet(f"{base}/changes")
+        self._sum_deltas(self._stored_deltas(state)).write.mode("errorifexists").parquet(f"{base}/deltas")
+        batches = runs_of_batches([*state.batches, *[(b, b) for b in state.recent]])
+        self.spark.createDataFrame([(batches, bounds)], ABOUT_SCHEMA).write.mode("errorifexists").parquet(f"{base}/about")
+        mark(self.spark, f"{self.root}/compactions", snapshot)
         return snapshot
 
     def cohort(self) -> DataFrame:
         """The clean cohort over every applied batch."""
-        return self._fold(self._read_committed("changes", self._row_schema))
+        return self._fold(self._stored_rows(self.state()))
 
     def daily_counts(self) -> DataFrame:
         """Cohort users and conversions per (experiment, day, arm), summed from the deltas."""
         s = self.spec
-        deltas = self._read_committed("deltas", self._delta_schema)
+        deltas = self._stored_deltas(self.state())
         return (
             deltas.groupBy(s.experiment, "test_date", s.arm)
             .agg(
@@ -297,7 +345,7 @@ class IncrementalCohort:
     def arm_metrics(self) -> DataFrame:
         """Per-arm cohort size and conversions, summed from the deltas."""
         s = self.spec
-        deltas = self._read_committed("deltas", self._delta_schema)
+        deltas = self._stored_deltas(self.state())
         return (
             deltas.groupBy(s.experiment, s.arm)
             .agg(

@@ -9,10 +9,11 @@ import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from splitscope.operators import cohort, metrics, trends
-from splitscope.storage import storage_root
-from splitscope.streaming.incremental import IncrementalCohort
+from splitscope.storage import marked, storage_root
+from splitscope.streaming.incremental import IncrementalCohort, runs_of_batches
 from splitscope.streaming.live import run_cohort_stream, visit_stream
 from tests.fixtures import GOLDEN_ROWS, visits_frame
 
@@ -132,6 +133,72 @@ def test_stopped_stream_resumes_from_its_checkpoint(spark, visits):
     check(store, visits)
 
 
+def test_merge_reads_only_ranges_of_its_users(spark):
+    rows = [(u, "2024-01-02 08:00:00", "control", "old_page", u % 2) for u in range(1, 401)]
+    store = IncrementalCohort(spark, f"{storage_root(spark)}/test-ranges/{uuid.uuid4().hex}", rows_per_range=50)
+    first = visits_frame(spark, rows + [(None, "2024-01-02 08:00:00", "control", "old_page", 1)])
+    store.apply(first, 0)
+    snapshot = store.compact()
+
+    def files(rows):
+        return {r[0] for r in rows.select(F.input_file_name()).distinct().collect()}
+
+    everything = files(store._stored_rows(store.state()))
+    assert len(everything) == 8
+    late = visits_frame(spark, [(u, "2024-01-01 08:00:00", "treatment", "new_page", 1) for u in (None, 7, 9, 390, 999)])
+    touched = store._stored_rows(store.state(), late)
+    assert len(files(touched)) == 2
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert store.apply(late, 1)
+    check(store, first.unionByName(late))
+    assert store.compact() != snapshot
+    check(store, first.unionByName(late))
+
+
+def test_merge_lists_few_markers_however_many_batches_came_before(spark, visits):
+    store = new_store(spark, "markers")
+    store.apply(visits, 0)
+    snapshots = [store.compact()]
+    for start in (1, 501):
+        # batches without any visit, recorded as a merge of them would be
+        nothing = spark.createDataFrame([], store._row_schema), spark.createDataFrame([], store._delta_schema)
+        for kind, rows in zip(("changes", "deltas"), nothing):
+            rows.write.parquet(f"{store.root}/{kind}/batch_id={start}/attempt=a")
+        store._record(start, "a")
+        snapshots.append(store.compact())
+    state = store.state()
+    assert state.recent == {} and state.batches == [(0, 1), (501, 501)]
+    assert [len(marked(spark, f"{store.root}/batches/{log}")) for log in ("start", *snapshots)] == [1, 1, 1, 0]
+    assert store.compact() == snapshots[-1]
+    check(store, visits)
+
+
+def test_batch_that_completes_during_a_compaction_is_kept(spark, visits):
+    parts = batches(visits)
+
+    class GetsABatchMeanwhile(IncrementalCohort):
+        def _sum_deltas(self, deltas):
+            IncrementalCohort(spark, self.root).apply(parts[3], 3)
+            return super()._sum_deltas(deltas)
+
+    store = new_store(spark, "meanwhile")
+    for i, part in enumerate(parts[:3]):
+        store.apply(part, i)
+    GetsABatchMeanwhile(spark, store.root).compact()
+    assert set(store.state().recent) == {3}
+    store.apply(parts[4], 4)
+    check(store, visits)
+    store.compact()
+    assert store.applied_batches() == {0, 1, 2, 3, 4}
+    check(store, visits)
+
+
+def test_runs_of_batches():
+    assert runs_of_batches([(5, 5), (0, 2), (3, 3), (8, 9), (1, 2)]) == [(0, 3), (5, 5), (8, 9)]
+    assert runs_of_batches([]) == []
+
+
 def test_empty_store(spark):
     store = new_store(spark, "empty")
     assert store.compact() is None
