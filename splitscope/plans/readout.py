@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.functions.stats import pct
-from splitscope.operators import cohort as cohort_ops
 from splitscope.operators import decision, inference, metrics, quality, trends
 from splitscope.operators.validity import valid_visits
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
@@ -32,10 +31,6 @@ from splitscope.sources.lines import load_visit_lines
 from splitscope.storage import publish, read_latest
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    return publish(df, path)
-
-
 def visits_by_user_cell(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Number of ``visits``, ``conversions`` and the ``first`` visit of each user under each arm and page."""
     return visits.groupBy(*spec.unit_keys, spec.arm, spec.page).agg(
@@ -49,7 +44,7 @@ def cohort_from_cells(by_user: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
 
 
 def experiment_readout(
-    visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC, experiments: DataFrame | None = None
+    visits: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC, only: int | None = None
 ) -> DataFrame:
     """Run the full readout, write every table under ``output_dir`` and return the headline rows.
 
@@ -57,33 +52,47 @@ def experiment_readout(
     conversions, rates, absolute lift, z-score, significance verdict and
     ship recommendation.  A failed sample check or a missing arm shows as
     NULL figures and the fallback labels; it does not stop the job.
-    ``experiments`` lists the experiments to report if not those in the log.
+    ``only`` says that the log is of that one experiment: it is reported even
+    without visits, and the written tables have no experiment column.
     """
     out = output_dir.rstrip("/")
 
-    by_user = _store(visits_by_user_cell(visits, spec), f"{out}/work/visits_by_user")
+    def store(df: DataFrame, name: str) -> DataFrame:
+        if only is None:
+            return publish(df, f"{out}/{name}")
+        return _of_experiment(publish(df.drop(spec.experiment), f"{out}/{name}"), only, spec)
+
+    by_user = store(visits_by_user_cell(visits, spec), "work/visits_by_user")
     cells = by_user.groupBy(*spec.partition_keys, spec.arm, spec.page).agg(
         F.sum("visits").alias("total_users"), F.sum("conversions").alias("total_conversions"))
-    cells = _store(cells.withColumn("conversion_rate_pct", pct("total_conversions", "total_users")).coalesce(1).sortWithinPartitions(
-        *[F.asc_nulls_first(c) for c in (*spec.partition_keys, spec.arm, spec.page)]), f"{out}/group_balance")
-    _store(quality.mismatched_from_cells(cells, spec), f"{out}/mismatched_assignments")
+    cells = store(cells.withColumn("conversion_rate_pct", pct("total_conversions", "total_users")).coalesce(1).sortWithinPartitions(
+        *[F.asc_nulls_first(c) for c in (*spec.partition_keys, spec.arm, spec.page)]), "group_balance")
+    store(quality.mismatched_from_cells(cells, spec), "mismatched_assignments")
     label_counts = by_user.groupBy(*spec.unit_keys, spec.arm).agg(F.sum("visits").alias("appearances"))
-    label_counts = _store(label_counts, f"{out}/work/user_label_counts")
-    _store(label_counts.where("appearances > 1"), f"{out}/duplicate_users")
-    _store(quality.contaminated_from_label_counts(label_counts, spec), f"{out}/contaminated_users")
+    label_counts = store(label_counts, "work/user_label_counts")
+    store(label_counts.where("appearances > 1"), "duplicate_users")
+    store(quality.contaminated_from_label_counts(label_counts, spec), "contaminated_users")
+
+    # sorted files let reads of one experiment skip row groups
+    cohort = store(cohort_from_cells(by_user, spec).sortWithinPartitions(*spec.unit_keys), "clean_cohort")
+    if only is None:
+        experiments = cells.select(*spec.partition_keys).distinct()
+    else:
+        experiments = visits.sparkSession.range(only, only + 1).select(F.col("id").alias(spec.experiment))
+    counts = store(metrics.experiment_arm_counts(cohort, experiments, spec), "work/arm_counts")
+
+    store(inference.conversion_lift(counts, spec), "conversion_lift")
+    store(inference.proportion_ztest(counts, spec), "proportion_ztest")
+    store(decision.business_impact(counts, spec), "business_impact")
+    store(trends.daily_trend(cohort, spec), "daily_trend")
+    store(trends.weekly_consistency(cohort, spec), "weekly_consistency")
+    store(decision.executive_summary(decision.summary_counts(cohort, experiments, spec), spec), "executive_summary")
 
-    cohort = cohort_ops.store_cohort(cohort_from_cells(by_user, spec), f"{out}/clean_cohort", spec)
-    experiments = cells.select(*spec.partition_keys).distinct() if experiments is None else experiments
-    counts = _store(metrics.experiment_arm_counts(cohort, experiments, spec), f"{out}/work/arm_counts")
+    return decision.experiment_readout_row(counts, spec)
 
-    _store(inference.conversion_lift(counts, spec), f"{out}/conversion_lift")
-    _store(inference.proportion_ztest(counts, spec), f"{out}/proportion_ztest")
-    _store(decision.business_impact(counts, spec), f"{out}/business_impact")
-    _store(trends.daily_trend(cohort, spec), f"{out}/daily_trend")
-    _store(trends.weekly_consistency(cohort, spec), f"{out}/weekly_consistency")
-    _store(decision.executive_summary(decision.summary_counts(cohort, experiments, spec), spec), f"{out}/executive_summary")
 
-    return decision.experiment_readout_row(counts, spec)
+def _of_experiment(table: DataFrame, experiment: int, spec: ExperimentSpec) -> DataFrame:
+    return table.withColumn(spec.experiment, F.lit(experiment).cast("long"))
 
 
 def as_single_experiment(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -91,8 +100,8 @@ def as_single_experiment(visits: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC)
 
     Without visit ids, a user's visits at the same time are ranked by arm, page and outcome.
     """
-    missing = {spec.experiment: F.lit(1).cast("long"), spec.visit_id: F.lit(None).cast("long")}
-    return visits.select(spec.user, spec.ts, spec.arm, spec.page, spec.outcome).withColumns(missing)
+    columns = visits.select(spec.user, spec.ts, spec.arm, spec.page, spec.outcome)
+    return _of_experiment(columns, 1, spec).withColumn(spec.visit_id, F.lit(None).cast("long"))
 
 
 def csv_experiment_readout(lines: DataFrame, output_dir: str, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -103,10 +112,10 @@ def csv_experiment_readout(lines: DataFrame, output_dir: str, spec: ExperimentSp
     """
     out = output_dir.rstrip("/")
     good, _bad = load_visit_lines(lines, f"{out}/visit_lines")
-    only = lines.sparkSession.range(1, 2).select(F.col("id").alias(spec.experiment))
-    experiment_readout(as_single_experiment(good, spec), out, spec, only)
+    experiment_readout(as_single_experiment(good, spec), out, spec, only=1)
     summary, test, impact = (
-        read_latest(lines.sparkSession, f"{out}/{name}") for name in ("executive_summary", "proportion_ztest", "business_impact"))
+        _of_experiment(read_latest(lines.sparkSession, f"{out}/{name}"), 1, spec)
+        for name in ("executive_summary", "proportion_ztest", "business_impact"))
     dates = summary.select(spec.experiment, "test_start", "test_end", "control_users", "treatment_users")
     test = test.select(spec.experiment, "z_score", "significance_verdict", "sample_size_check")
     return dates.join(test, spec.experiment).join(impact, spec.experiment).select(

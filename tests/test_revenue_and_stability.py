@@ -17,6 +17,7 @@ from splitscope.plans.readout import csv_experiment_readout
 from splitscope.sources.lines import HEADER
 from splitscope.sources.tables import PURCHASES_SCHEMA, VISIT_LINES_SCHEMA
 from splitscope.spec import DEFAULT_SPEC
+from splitscope.storage import read_latest
 from tests.fixtures import GOLDEN_ROWS, visits_frame
 
 COHORT = "experiment_id long, user_id long, group_name string, converted int, timestamp timestamp_ntz"
@@ -79,6 +80,9 @@ def test_csv_readout_with_own_revenue_assumptions(spark, tmp_path):
     assert (row.control_conversion_pct, row.treatment_conversion_pct) == (50.0, 66.6667)
     assert (row.incremental_monthly_conversions, row.incremental_monthly_revenue_usd) == (167, 1666.67)
     assert (row.test_start, row.test_end) == (dt.date(2024, 1, 5), dt.date(2024, 1, 14))
+    for name in ("group_balance", "clean_cohort", "daily_trend", "conversion_lift", "executive_summary"):
+        table = read_latest(spark, str(tmp_path / "a" / name))
+        assert table.count() and "experiment_id" not in table.columns
 
 
 def test_csv_readout_without_good_lines(spark, tmp_path):
