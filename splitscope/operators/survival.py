@@ -19,7 +19,8 @@ def days_observed(visits: DataFrame, experiments: DataFrame, spec: ExperimentSpe
     observation, and whether they ``converted``.
 
     An experiment is observed to its registered end, or to its latest visit while it runs.
-    One aggregation by user finds both visits, so a hot account is one row per map task.
+    One aggregation by user finds both visits, so a hot account is one row per map task.  The ends, one row per
+    experiment, go to every task: a join by experiment would sort all users of one in a single task.
     """
     latest = visits.groupBy(spec.experiment).agg(F.max(spec.ts).alias("latest"))
     ends = experiments.select(spec.experiment, "end_ts").join(latest, spec.experiment, "left")
@@ -28,7 +29,7 @@ def days_observed(visits: DataFrame, experiments: DataFrame, spec: ExperimentSpe
     users = valid.groupBy(*spec.unit_keys).agg(
         F.min(F.struct(*spec.rank_columns)).alias("first"), F.min(F.when(F.col(spec.outcome) == 1, F.col(spec.ts))).alias("conversion"))
     users = users.select(*spec.unit_keys, F.col(f"first.{spec.arm}").alias(spec.arm), F.col(f"first.{spec.ts}").alias("start"), "conversion")
-    users = users.join(ends, spec.experiment).where(F.col(spec.arm).isin(spec.control, spec.treatment) & (F.col("start") <= F.col("end")))
+    users = users.join(F.broadcast(ends), spec.experiment).where(F.col(spec.arm).isin(spec.control, spec.treatment) & (F.col("start") <= F.col("end")))
     converted = F.coalesce(F.col("conversion") <= F.col("end"), F.lit(False))
     until = F.when(converted, F.col("conversion")).otherwise(F.col("end"))
     return users.select(*spec.unit_keys, spec.arm, F.timestamp_diff("DAY", F.col("start"), until).alias("days"), converted.alias("converted"))
