@@ -58,15 +58,17 @@ def effect_models(sums: pd.DataFrame, names: list[str]) -> pd.DataFrame:
 def ranked(users: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """``users`` with their ``place`` among those of equal ``keys``, without sorting an experiment's users in one task.
 
-    Rows are range-partitioned and stored; each is numbered in its partition and moved up by the rows in earlier ones.
+    Rows are range-partitioned, sorted and stored with a number that rises by one within a partition; from it follows
+    the place there, which is moved up by the rows in earlier partitions.  Rows are shuffled once.
     """
-    placed = users.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id())
+    placed = users.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).withColumn("at", F.monotonically_increasing_id())
     placed = publish(placed, job_dir(users.sparkSession, "ranked_users", uuid.uuid4().hex))
+    placed = placed.withColumn("part", F.shiftright("at", 33))
     earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("size"))
-    sizes = sizes.select(*keys, "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    own = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(*order))
-    return placed.withColumn("own", own).join(sizes, [*keys, "part"]).withColumn("place", F.col("own") + F.col("before")).drop("own", "before", "part")
+    sizes = placed.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("size"), F.min("at").alias("first"))
+    sizes = sizes.select(*keys, "part", "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    place = F.col("at") - F.col("first") + F.col("before") + 1
+    return placed.join(F.broadcast(sizes), [*keys, "part"]).withColumn("place", place).drop("at", "first", "before", "part")
 
 
 def uplift_targeting_value(cohort: DataFrame, profiles: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -89,14 +91,14 @@ def uplift_targeting_value(cohort: DataFrame, profiles: DataFrame, spec: Experim
     models = sums.groupBy(*keys).applyInPandas(lambda some: effect_models(some, names), "experiment long, fold int, effect array<double>")
     models = models.withColumnRenamed("experiment", spec.experiment)
     gain = sum((F.col(name) * F.get("effect", F.lit(i)) for i, name in enumerate(names)), F.lit(0.0))
-    scored = users.join(models, [*keys, "fold"]).select(*keys, "treated", "y", gain.alias("gain"), F.xxhash64(spec.user, F.lit(1)).alias("tie"))
+    scored = users.join(F.broadcast(models), [*keys, "fold"]).select(*keys, "treated", "y", gain.alias("gain"), F.xxhash64(spec.user, F.lit(1)).alias("tie"))
 
     placed = ranked(scored, keys, [F.desc("gain"), F.col("tie")])
     totals = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("treated").alias("nt")).where("nt > 0 AND nt < n").drop("nt")
     share = F.lit(None).cast("int")
     for percent in reversed(SHARES):
         share = F.when(F.col("place") <= F.ceil(F.col("n") * percent / 100), F.lit(percent)).otherwise(share)
-    counts = placed.join(totals, keys).groupBy(*keys, "n", share.alias("first_share")).agg(
+    counts = placed.join(F.broadcast(totals), keys).groupBy(*keys, "n", share.alias("first_share")).agg(
         F.count_if(~F.col("treated")).alias("nc"), F.count_if("treated").alias("nt"),
         F.sum(F.when(~F.col("treated"), F.col("y")).otherwise(0)).alias("xc"), F.sum(F.when(F.col("treated"), F.col("y")).otherwise(0)).alias("xt"))
     steps = counts.select("*", F.explode(F.array(*map(F.lit, SHARES))).alias("top_pct")).where("first_share <= top_pct")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from splitscope.operators.targeting import uplift_targeting_value
+from splitscope.operators.targeting import ranked, uplift_targeting_value
 from splitscope.plans import catalog
 
 USERS = 40_000
@@ -51,3 +51,20 @@ def test_all_users_give_the_overall_lift(spark, tables_root, scale):
     found = catalog.uplift_targeting_value(spark, folder).collect()
     assert len(found) == 10 * len(expected)
     assert {r.experiment_id: r.gain_pct for r in found if r.top_pct == 100} == pytest.approx(expected)
+
+
+def test_users_are_ranked_without_a_second_shuffle(spark):
+    """Places count from 1 in each experiment, and only small tables are joined to the ranked rows."""
+    users = spark.range(0, 3000, 1, 7).selectExpr("id % 3 AS experiment_id", "id % 50 AS gain", "id AS tie")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        placed = ranked(users, ["experiment_id"], [F.desc("gain"), F.col("tie")])
+        assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = sorted(tuple(r) for r in placed.select("experiment_id", "place", "gain", "tie").collect())
+    expected = []
+    for experiment in range(3):
+        rows = sorted((-(i % 50), i) for i in range(3000) if i % 3 == experiment)
+        expected += [(experiment, place, -gain, tie) for place, (gain, tie) in enumerate(rows, 1)]
+    assert found == expected
