@@ -24,7 +24,7 @@ from splitscope.llm.vectors import inner_products, is_finite, matrix, numbers_be
 SCALE = 256
 CURVE_BITS = 4
 BLOCK_ROWS = 4096
-SLICE_REQUESTS = 1024
+SLICE_REQUESTS = 4096
 """Requests that one task compares with a block, and that one task compares with a page of zone maps."""
 AT_ONCE = 128
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -85,10 +85,21 @@ def curve_blocks(vectors: DataFrame) -> DataFrame:
     return stored(placed.mapInPandas(cut_blocks, BLOCKS), "vector-blocks", "zone")
 
 
+def in_reach(requests: pd.DataFrame, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """For each request and zone map, whether a row there may score within the request's window."""
+    vectors = matrix(requests.vector)
+    up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
+    most = inner_products(up, highs) + inner_products(down, lows)
+    least = inner_products(up, lows) + inner_products(down, highs)
+    return (most >= requests.low.to_numpy()[:, None]) & (least <= requests.high.to_numpy()[:, None])
+
+
 def best_in_block(block: pd.DataFrame, requests: pd.DataFrame, same_label: bool, most: int) -> pd.DataFrame:
     """The first ``most`` rows of a block for each request, by score and then ``vec_id``."""
     block = block.sort_values("vec_id", ignore_index=True)
     ids, labels, values = block.vec_id.to_numpy(), block.label.to_numpy(), matrix(block.vector)
+    if len(block) and len(requests):
+        requests = requests[in_reach(requests, values.min(axis=0)[None], values.max(axis=0)[None])[:, 0]]
     parts = []
     for start in range(0, len(requests) if len(block) else 0, AT_ONCE):
         some = requests.iloc[start : start + AT_ONCE]
@@ -109,28 +120,30 @@ def best_in_block(block: pd.DataFrame, requests: pd.DataFrame, same_label: bool,
     return pd.concat(parts) if parts else pd.DataFrame(columns=["anchor_id", "slot", "vec_id", "score"])
 
 
-def compared(requests: DataFrame, blocks: DataFrame, same_label: bool, most: int) -> DataFrame:
-    """The first ``most`` rows over the blocks that each request names, with their ``rank``."""
-    needed = requests.select("zone", "block", F.col("slice").alias("asking")).distinct()
-    rows = blocks.select("zone", "block", "vec_id", "label", "vector").join(needed, ["zone", "block"])
-    rows = rows.select(F.col("block").alias("place"), "asking", "vec_id", "label", "vector")
-    found = rows.groupBy("place", "asking").cogroup(requests.groupBy("block", "slice")).applyInPandas(
+def compared(rows: DataFrame, requests: DataFrame, keys: list[str], same_label: bool, most: int) -> DataFrame:
+    """The first ``most`` of ``rows`` for each request, with their ``rank``; requests meet the rows with equal ``keys``."""
+    found = rows.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(
         lambda block, some: best_in_block(block, some, same_label, most), "anchor_id long, slot int, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id")
     return stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most), "block-matches")
 
 
 def blocks_in_reach(requests: pd.DataFrame, zones: pd.DataFrame) -> pd.DataFrame:
-    """The blocks that may hold a row within each request's window of scores."""
-    if requests.empty or zones.empty:
-        return pd.DataFrame(columns=["anchor_id", "slot", "zone", "block"])
-    vectors, lows, highs = matrix(requests.vector), matrix(zones.lows), matrix(zones.highs)
-    up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
-    most = inner_products(up, highs) + inner_products(down, lows)
-    least = inner_products(up, lows) + inner_products(down, highs)
-    row, place = np.nonzero((most >= requests.low.to_numpy()[:, None]) & (least <= requests.high.to_numpy()[:, None]))
-    return pd.DataFrame({"anchor_id": requests.anchor_id.to_numpy()[row], "slot": requests.slot.to_numpy()[row],
-                         "zone": zones.zone.to_numpy()[place], "block": zones.block.to_numpy()[place]})
+    """The blocks that may hold a row within the window of scores of any request."""
+    near = np.zeros(len(zones), dtype=bool)
+    if len(zones):
+        lows, highs = matrix(zones.lows), matrix(zones.highs)
+        for start in range(0, len(requests), AT_ONCE):
+            near |= in_reach(requests.iloc[start : start + AT_ONCE], lows, highs).any(axis=0)
+    return zones.loc[near, ["zone", "block"]]
+
+
+def in_slices(requests: DataFrame) -> DataFrame:
+    """Number the requests' ``slice``: those of neighbouring blocks, about ``SLICE_REQUESTS`` together."""
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # over one row per block
+    sizes = requests.groupBy("block").agg(F.count(F.lit(1)).alias("size"))
+    slices = sizes.select("block", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / SLICE_REQUESTS).alias("slice"))
+    return requests.join(slices, "block")
 
 
 def best_matches(requests: DataFrame, blocks: DataFrame, same_label: bool, most: int) -> DataFrame:
@@ -138,22 +151,26 @@ def best_matches(requests: DataFrame, blocks: DataFrame, same_label: bool, most:
 
     A request is a row ``anchor_id``, ``slot``, ``label``, ``vector``, ``low`` and ``high``, with the
     ``zone`` and ``block`` of its anchor.  Only rows with the anchor's label count, or only others.
+
+    Which blocks are read is settled for a slice of requests at once, so the list of pairs stays
+    thousands of times shorter than one of requests and blocks, and may be sent to every executor.
     """
-    n_slices = requests.count() // SLICE_REQUESTS + 1
-    requests = stored(requests.withColumn("slice", F.pmod(F.xxhash64("anchor_id", "slot"), F.lit(n_slices))), "requests")
-    near = compared(requests, blocks, same_label, most).where(F.col("rank") == most)
-    tighter = requests.drop("zone", "block").join(near.select("anchor_id", "slot", "score"), ["anchor_id", "slot"], "left")
-    tighter = tighter.withColumn("low", F.greatest("low", "score")).drop("score")
+    requests = stored(in_slices(requests), "requests")
+    rows = blocks.select("zone", "block", "vec_id", "label", "vector")
+    near = compared(rows.join(requests.select("zone", "block").distinct(), ["zone", "block"], "left_semi"), requests, ["block"], same_label, most)
+    near = near.where(F.col("rank") == most).select("anchor_id", "slot", "score")
+    tighter = requests.drop("zone", "block").join(near, ["anchor_id", "slot"], "left")
+    tighter = stored(tighter.withColumn("low", F.greatest("low", "score")).drop("score"), "tighter-requests")
 
     zones = blocks.where("lows IS NOT NULL").select("zone", "block", "lows", "highs")
     n_pages = zones.count() // SLICE_REQUESTS + 1
     pages = zones.withColumn("page", F.pmod(F.xxhash64("block"), F.lit(n_pages)))
-    pages = pages.withColumn("slice", numbers_below(n_slices))
+    pages = pages.crossJoin(tighter.select(F.col("slice").alias("asking")).distinct())
     asked = tighter.withColumn("page", numbers_below(n_pages))
-    reach = asked.groupBy("slice", "page").cogroup(pages.groupBy("slice", "page")).applyInPandas(
-        blocks_in_reach, "anchor_id long, slot int, zone int, block long")
+    reach = asked.groupBy("slice", "page").cogroup(pages.groupBy("asking", "page")).applyInPandas(
+        lambda key, some, page: blocks_in_reach(some, page).assign(slice=key[0]), "zone int, block long, slice long")
     reach = stored(reach, "blocks-in-reach")
-    return compared(tighter.join(reach, ["anchor_id", "slot"]), blocks, same_label, most)
+    return compared(rows.join(reach, ["zone", "block"]), tighter.join(reach, "slice"), ["block", "slice"], same_label, most)
 
 
 def hard_negatives(

@@ -84,6 +84,15 @@ def test_zone_maps_leave_out_blocks_beyond_the_window():
     assert hard.blocks_in_reach(requests, zones).block.tolist() == [1]
 
 
+def test_blocks_are_listed_once_for_all_requests_of_a_slice():
+    """However many requests reach a block, the list of pairs doesn't grow with them."""
+    import pandas as pd
+
+    requests = pd.DataFrame({"vector": [np.array([1, i]) for i in range(300)], "low": hard.LOWEST, "high": hard.HIGHEST})
+    zones = pd.DataFrame({"zone": 0, "block": [0, 1], "lows": [np.array([0, 0])] * 2, "highs": [np.array([4, 2])] * 2})
+    assert hard.blocks_in_reach(requests, zones).block.tolist() == [0, 1]
+
+
 def brute_force_codes(rows):
     kept = sorted((i, [math.floor(256 * x) for x in v]) for i, v, _ in rows if usable(v))
     values = np.array([v for _, v in kept])
