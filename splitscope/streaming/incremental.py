@@ -2,8 +2,6 @@
 
 The store is an append-only change log under one folder:
 
-``arrived/batch_id=<b>/attempt=<a>/``
-    the best visit of each user in batch ``b``.
 ``changes/batch_id=<b>/attempt=<a>/``
     cohort rows that batch ``b`` improved: users seen for the first time and
     users whose new visit ranks before their stored one.
@@ -29,11 +27,12 @@ the committed rows of the other batches only, and is recorded last; readers
 see only committed attempts.  A rerun after a stop therefore neither loses
 nor duplicates anything, and nothing is ever deleted or overwritten.
 
-Per batch the work is one aggregation over the batch, then a look-up of its
-users among the stored rows.  The batch's best visits are written first, so
-Spark knows their size: a small batch is broadcast and the stored rows are
-scanned without a shuffle, a large one is joined on (experiment, user).  A
-stored row wins ties, so a redelivered batch changes nothing.
+Per batch the work is one aggregation over its visits and the stored rows of its
+users.  A bitmap of the batch's users, broadcast to the scan of the stored rows,
+leaves out nearly all others before the shuffle, so a merge moves data in
+proportion to the batch and not to the cohort.  The batch is read twice, once
+for the bitmap; cache it if it is costly to compute.  A stored row wins ties, so
+a redelivered batch changes nothing.
 
 Compaction bounds what each merge reads: the folders of the latest snapshot
 whose range of user ids the batch touches, and the changes since.  Ranges hold
@@ -65,6 +64,11 @@ from splitscope.sources.tables import VISITS_SCHEMA
 from splitscope.spec import DEFAULT_SPEC, ExperimentSpec
 from splitscope.storage import mark, marked, publish
 
+BITS_PER_VISIT = 16
+"""Of the stored rows of other users, one in 16 or fewer passes a batch's bitmap."""
+MOST_BITS = 1 << 29
+"""64 MB; the bitmap of a batch of more than 34 million visits lets more of the other rows pass."""
+
 _TYPES = {f.name: f.dataType for f in VISITS_SCHEMA.fields}
 ABOUT_SCHEMA = "batches array<struct<first: bigint, last: bigint>>, bounds array<double>"
 
@@ -170,18 +174,34 @@ class IncrementalCohort:
         return self._read(folders, self._delta_schema)
 
     def _stored_rows(self, state: StoreState, users: DataFrame | None = None) -> DataFrame:
-        """Stored cohort rows; with ``users``, only the snapshot's ranges that can hold one of them."""
+        """Stored cohort rows; with ``users``, all of theirs and few others, from the snapshot's ranges that can hold them."""
         rows = self._read([f"{self._changes}/batch_id={b}/attempt={a}" for b, a in state.recent.items()], self._row_schema)
+        if users is not None and (state.recent or state.snapshot):
+            touched = self._with_range(users, state.bounds).groupBy("user_range").count().collect()  # a row per range at most
+            return self._rows_of(self._with_snapshot(rows, state, [r.user_range for r in touched]), users, sum(r["count"] for r in touched))
+        return self._with_snapshot(rows, state)
+
+    def _with_snapshot(self, rows: DataFrame, state: StoreState, ranges: list[int] | None = None) -> DataFrame:
+        """Add the latest snapshot's rows, or those in the given ranges of user ids."""
         if state.snapshot is None:
             return rows
         schema = T.StructType([*self._row_schema.fields, T.StructField("user_range", T.IntegerType())])
         folded = self.spark.read.schema(schema).parquet(f"{self._snapshot_dir(state.snapshot)}/changes")
-        if users is not None and state.bounds:
-            # at most one value per folder of the snapshot
-            touched = self._with_range(users, state.bounds).select("user_range").distinct().collect()
-            folded = folded.where(F.col("user_range").isin([r.user_range for r in touched]))
+        if ranges is not None and state.bounds:
+            folded = folded.where(F.col("user_range").isin(ranges))
         return rows.unionByName(folded.drop("user_range"))
 
+    def _rows_of(self, rows: DataFrame, users: DataFrame, count: int) -> DataFrame:
+        """All ``rows`` of the given users and few others, found by a bitmap of the users' hashes."""
+        bits = min(max(BITS_PER_VISIT * count, 1), MOST_BITS)
+        place = F.pmod(F.xxhash64(*self.spec.unit_keys), F.lit(bits))
+        bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit")
+        # dealt by bucket first, so that no task builds a bitmap of all users
+        bitmaps = users.select(bucket, bit).repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+        byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        is_set = F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1
+        return rows.select("*", bucket, bit).join(F.broadcast(bitmaps), "_bucket").where(is_set).select(*rows.columns)
+
     def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -217,13 +237,9 @@ class IncrementalCohort:
         s = self.spec
         unit = list(s.unit_keys)
         cols = list(COHORT_COLUMNS)
-        best = f"{self.root}/arrived/batch_id={batch_id}/attempt={attempt}"
-        self._fold(valid_visits(batch, s)).write.mode("errorifexists").parquet(best)
-        arrived = self.spark.read.schema(self._row_schema).parquet(best)
-        same_user = [F.col(f"stored.{k}").eqNullSafe(F.col(f"arrived.{k}")) for k in unit]
-        stored = self._stored_rows(state, arrived).alias("stored")
-        stored = stored.join(arrived.alias("arrived"), same_user, "left_semi")
-        both = stored.withColumn("_new", F.lit(0)).unionByName(arrived.withColumn("_new", F.lit(1)))
+        visits = valid_visits(batch, s).select(*cols)
+        stored = self._stored_rows(state, visits)
+        both = stored.withColumn("_new", F.lit(0)).unionByName(visits.withColumn("_new", F.lit(1)))
         merged = both.groupBy(*unit).agg(
             F.min(self._rank_struct("_new")).alias("_win"),
             F.min(F.when(F.col("_new") == 0, self._rank_struct())).alias("_old"),
@@ -295,6 +311,10 @@ class IncrementalCohort:
             F.sum("d_conv_known").alias("d_conv_known"),
         )
 
+    def _folded_by_range(self, rows: DataFrame, bounds: list[float]) -> DataFrame:
+        """One row per user with its ``user_range``, in one shuffle: users are dealt by id, so a task writes few ranges."""
+        return self._with_range(self._fold(rows.repartitionByRange(self.spec.user)), bounds)
+
     def compact(self) -> str | None:
         """Fold every complete batch into a new snapshot; returns its id (None when nothing is stored).
 
@@ -309,8 +329,7 @@ class IncrementalCohort:
         base = self._snapshot_dir(snapshot)
         rows = self._stored_rows(state)
         bounds = self._range_bounds(rows)
-        cohort = self._with_range(self._fold(rows), bounds).hint("rebalance", "user_range")
-        cohort.write.mode("errorifexists").partitionBy("user_range").parquet(f"{base}/changes")
+        self._folded_by_range(rows, bounds).write.mode("errorifexists").partitionBy("user_range").parquet(f"{base}/changes")
         self._sum_deltas(self._stored_deltas(state)).write.mode("errorifexists").parquet(f"{base}/deltas")
         batches = runs_of_batches([*state.batches, *[(b, b) for b in state.recent]])
         self.spark.createDataFrame([(batches, bounds)], ABOUT_SCHEMA).write.mode("errorifexists").parquet(f"{base}/about")
@@ -319,7 +338,9 @@ class IncrementalCohort:
 
     def cohort(self) -> DataFrame:
         """The clean cohort over every applied batch."""
-        return self._fold(self._stored_rows(self.state()))
+        state = self.state()
+        rows = self._stored_rows(state)
+        return self._fold(rows) if state.recent else rows  # a snapshot has one row per user
 
     def daily_counts(self) -> DataFrame:
         """Cohort users and conversions per (experiment, day, arm), summed from the deltas."""

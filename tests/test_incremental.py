@@ -156,6 +156,22 @@ def test_merge_reads_only_ranges_of_its_users(spark):
     check(store, first.unionByName(late))
 
 
+def exchanges(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_merges_and_compactions_move_few_rows(spark):
+    rows = [(u, "2024-01-02 08:00:00", "control", "old_page", u % 2) for u in range(1, 401)]
+    store = new_store(spark, "few-rows")
+    store.apply(visits_frame(spark, rows + [(None, "2024-01-02 08:00:00", "control", "old_page", 1)]), 0)
+    late = visits_frame(spark, [(u, "2024-01-01 08:00:00", "treatment", "new_page", 1) for u in (None, 7, 9, 390, 999)])
+    found = [r.user_id for r in store._stored_rows(store.state(), late).collect()]
+    assert {None, 7, 9, 390} <= set(found) and len(found) < 100
+    assert exchanges(store._folded_by_range(store._stored_rows(store.state()), [100.0, 200.0])) == 1
+    store.compact()
+    assert exchanges(store.cohort()) == 0
+
+
 def test_merge_lists_few_markers_however_many_batches_came_before(spark, visits):
     store = new_store(spark, "markers")
     store.apply(visits, 0)
