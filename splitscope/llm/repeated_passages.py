@@ -7,7 +7,8 @@ Each document is matched with the first document that shares a seed and with the
 before it, not with all of them, which keeps the matches in proportion
 to the text however many documents hold a passage.  Those two may hold only a
 short part of a passage, so pairs of seeds some distance apart are seeds as well:
-all their holders have the words at both ends.
+all their holders have the words at both ends.  Where a document's shared seeds still
+lie in no reported passage, it is matched with every other holder of two of them.
 Matches of two documents are
 chained in order, with a cost for gaps, and each chain is aligned word by word.
 """
@@ -33,6 +34,13 @@ SPANS = (38, 60)
 """Least distances of the two ends of a wide seed: just inside a passage of ``MIN_WORDS``, and beyond all that is shorter."""
 SPAN_SLACK = 8
 """Words that the second end may lie beyond the least distance."""
+OPEN_SPANS = (30, 60)
+"""Distances (the second is excluded) of two seeds that both stand in a document and in one more for the two to be compared.
+
+By calculation, 96% of word-for-word passages of 50 words have seeds that far apart, and 99.6% of those of 60 words;
+common phrases and lines, which would pair all their holders, are shorter.  As no gap in a chain is over
+``WIDEST_GAP``, a chain that long has two seeds at one of these distances.
+"""
 MARGIN = 60
 """Words beyond a chain's ends that an alignment may take in."""
 WIDEST_GAP = 30
@@ -277,18 +285,22 @@ def in_order(seeds_of: DataFrame) -> DataFrame:
     return seeds_of.repartitionByRange("hash", "node").sortWithinPartitions("hash", "node", "place")
 
 
-def matched_seeds(texts: DataFrame) -> DataFrame:
-    """``node``, ``other`` and their ``matches``, for the first document that shares a seed with ``node`` and the one before it.
-
-    Pairs that can't form a chain are left out: all matches within a phrase of a few words, or two far apart or crossed.
-    """
+def shared_seeds(texts: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``seeds`` that other documents have too, in order."""
     found = stored(texts.select(F.col("doc_id").alias("node"), seed_columns(F.col("text")).alias("s")).select("node", "s.*"), "seeds")
     found = found.select("node", F.explode(F.arrays_zip("places", "hashes")).alias("s"))
     found = found.select("node", F.col("s.places").alias("place"), F.col("s.hashes").alias("hash"))
     shared = in_order(found).mapInPandas(returning, found.schema)
 
-    found = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "hash"))).alias("seeds"))
-    found = found.select("node", with_wide_seeds(F.col("seeds")).alias("s")).select("node", F.explode(F.arrays_zip("s.places", "s.spans", "s.hashes")).alias("s"))
+    return stored(shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "hash"))).alias("seeds")), "document-seeds")
+
+
+def matched_seeds(seeds_of: DataFrame) -> DataFrame:
+    """``node``, ``other`` and their ``matches``, for the first document that shares a seed with ``node`` and the one before it.
+
+    Pairs that can't form a chain are left out: all matches within a phrase of a few words, or two far apart or crossed.
+    """
+    found = seeds_of.select("node", with_wide_seeds(F.col("seeds")).alias("s")).select("node", F.explode(F.arrays_zip("s.places", "s.spans", "s.hashes")).alias("s"))
     found = stored(found.select("node", F.col("s.places").alias("place"), F.col("s.spans").alias("span"), F.col("s.hashes").alias("hash")), "shared-seeds")
     node = found.schema["node"].dataType.simpleString()
     pairs = in_order(found).mapInPandas(first_and_previous, f"node {node}, other {node}, ours int, theirs int, span int")
@@ -302,24 +314,72 @@ def matched_seeds(texts: DataFrame) -> DataFrame:
     return pairs.where((F.col("widest") > 0) | may_chain).select("node", "other", "matches")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Passages of ``min_words`` words or more that another document has too.
+def open_seeds(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which seeds lie in no reported passage and have another such seed at one of ``OPEN_SPANS``."""
+    edges = np.zeros(max(places[-1], ends.max(initial=0)) + 2, np.int32)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, np.maximum(ends - RUN + 1, starts), -1)
+    free = np.cumsum(edges)[places] == 0
+    left = places[free]
+    near, far = OPEN_SPANS
+    after = np.searchsorted(left, places + far) > np.searchsorted(left, places + near)
+    before = np.searchsorted(left, places - near, "right") > np.searchsorted(left, places - far, "right")
+    return free & (after | before)
 
-    ``doc_id`` has words ``start`` to ``end`` (exclusive) in common with words
-    ``other_start`` to ``other_end`` of ``other_id``; ``equal_words`` of them are the
-    same after lower-casing, ``min_percent`` of the longer side at least.  Each
-    passage is reported for every document that holds it, against the first holder of its
-    seeds, single or in pairs, and the one before, and for those two as well; a whole copy is
-    reported against the first copy, and only that one's text is searched.  Rows without a text or an id have no passages.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    marked = docs.select(F.col("doc_id").alias("node"), F.md5("text").alias("digest"), F.size(ascii_words(F.col("text"))).alias("words"))
-    first = marked.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    copies = stored(marked.join(first, "digest").drop("digest").distinct(), "copies")
-    later = stored(copies.where("node <> first").select(F.col("node").alias("doc_id")), "later-copies")
-    texts = rows_by_id(docs, later, "left_anti")
 
-    chains = matched_seeds(texts).select("node", "other", F.explode_outer(find_chains(F.col("matches"))).alias("chain"))
+def mark_open(seeds_of: Column, passages: Column) -> Column:
+    """A document's seeds with ``open``, as :func:`open_seeds` finds it."""
+
+    @F.pandas_udf("array<boolean>")
+    def mark(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([open_seeds(*row) for row in zip(*batch)], dtype=object)
+
+    none = F.array().cast("array<int>")
+    opened = mark(seeds_of["place"], F.coalesce(passages["start"], none), F.coalesce(passages["end"], none))
+    return F.arrays_zip(seeds_of["place"].alias("place"), seeds_of["hash"].alias("hash"), opened.alias("open"))
+
+
+def seed_pairs(seeds_of: Column) -> Column:
+    """All pairs of a document's seeds at one of ``OPEN_SPANS``; a pair is open if both seeds are."""
+
+    @F.pandas_udf("places array<int>, spans array<int>, hashes array<long>, opens array<boolean>")
+    def pair(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for places, codes, opened in zip(*batch):
+                begin, end = (np.searchsorted(places, places + span) for span in OPEN_SPANS)
+                one = np.repeat(np.arange(len(places)), end - begin)
+                two = np.arange(len(one)) - np.repeat(np.cumsum(end - begin) - end, end - begin)
+                hashes = mixed(mixed(codes[one].view(np.uint64)) + codes[two].view(np.uint64)).view(np.int64)
+                rows.append((places[one], places[two] - places[one], hashes, opened[one] & opened[two]))
+            yield pd.DataFrame(rows, columns=["places", "spans", "hashes", "opens"])
+
+    return pair(seeds_of["place"], seeds_of["hash"], seeds_of["open"])
+
+
+def matched_open_seeds(seeds_of: DataFrame, passages: DataFrame) -> DataFrame:
+    """``node``, ``other`` and their ``matches``, for all documents that share two seeds of which one's passages don't tell yet.
+
+    Holders of a passage that is reported for both are left out, so copies aren't compared with each other.
+    """
+    told = passages.groupBy(F.col("doc_id").alias("node")).agg(F.collect_set(F.struct("start", "end")).alias("told"))
+    marked = seeds_of.join(told, "node", "left").select("node", F.explode(mark_open(F.col("seeds"), F.col("told"))).alias("s"))
+    marked = stored(marked.select("node", "s.*"), "marked-seeds")
+    wanted = marked.where("open").select("hash").distinct()
+    held = marked.join(wanted, "hash", "left_semi").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "hash", "open"))).alias("seeds"))
+    pairs = held.select("node", seed_pairs(F.col("seeds")).alias("s")).select("node", F.explode(F.arrays_zip("s.places", "s.spans", "s.hashes", "s.opens")).alias("s"))
+    pairs = stored(pairs.select("node", F.col("s.places").alias("place"), F.col("s.spans").alias("span"), F.col("s.hashes").alias("hash"), F.col("s.opens").alias("open")), "seed-pairs")
+    others = pairs.select("hash", *(F.col(name).alias(f"other_{name}") for name in ("node", "place", "span", "open")))
+    both = pairs.where("open").join(others, "hash").where("node > other_node OR (node < other_node AND NOT other_open)")
+    ends = F.array(*(F.struct(ours.alias("ours"), theirs.alias("theirs"), F.lit(0).alias("span")) for ours, theirs in (
+        (F.col("place"), F.col("other_place")), (F.col("place") + F.col("span"), F.col("other_place") + F.col("other_span")))))
+    return both.groupBy("node", F.col("other_node").alias("other")).agg(F.flatten(F.collect_list(ends)).alias("matches"))
+
+
+def aligned_passages(pairs: DataFrame, texts: DataFrame, min_words: int, min_percent: int) -> DataFrame:
+    """The passages of each pair of documents with ``matches``, a row for either side."""
+    chains = pairs.select("node", "other", F.explode_outer(find_chains(F.col("matches"))).alias("chain"))
     chains = stored(chains.where("chain IS NOT NULL").select("node", "other", "chain.*"), "chains")
     involved = stored(chains.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct(), "passage-holders")
     words = F.transform(ascii_words(F.lower("text")), lambda word: F.hash(word))
@@ -338,7 +398,31 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent:
     sides = [F.struct(*(F.col(c).alias(name) for c, name in zip(side, names)), "p.equal_words") for side in (ours + theirs, theirs + ours)]
     passages = aligned.select(F.explode(F.array(*sides)).alias("side")).select("side.*").where(
         (F.col("end") - F.col("start") >= min_words) & (100 * F.col("equal_words") >= min_percent * longer))
-    passages = passages.select("doc_id", "other_id", "start", "end", "other_start", "other_end", "equal_words")
+    return passages.select("doc_id", "other_id", "start", "end", "other_start", "other_end", "equal_words")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Passages of ``min_words`` words or more that another document has too.
+
+    ``doc_id`` has words ``start`` to ``end`` (exclusive) in common with words
+    ``other_start`` to ``other_end`` of ``other_id``; ``equal_words`` of them are the
+    same after lower-casing, ``min_percent`` of the longer side at least.  Each
+    passage is reported for every document that holds it, against the first holder of its
+    seeds, single or in pairs, and the one before, and for those two as well.  Where that
+    leaves shared seeds outside all passages, every other holder is compared.  A whole copy is
+    reported against the first copy, and only that one's text is searched.  Rows without a text or an id have no passages.
+    """
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    marked = docs.select(F.col("doc_id").alias("node"), F.md5("text").alias("digest"), F.size(ascii_words(F.col("text"))).alias("words"))
+    first = marked.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    copies = stored(marked.join(first, "digest").drop("digest").distinct(), "copies")
+    later = stored(copies.where("node <> first").select(F.col("node").alias("doc_id")), "later-copies")
+    texts = rows_by_id(docs, later, "left_anti")
+
+    seeds_of = shared_seeds(texts)
+    passages = stored(aligned_passages(matched_seeds(seeds_of), texts, min_words, min_percent), "passages")
+    rest = aligned_passages(matched_open_seeds(seeds_of, passages), texts, min_words, min_percent)
+    passages = passages.unionByName(rest.subtract(passages))
 
     whole = copies.where(F.col("words") >= min_words).select(
         F.col("node").alias("doc_id"), F.when(F.col("node") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("other_id"),

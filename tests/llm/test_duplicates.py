@@ -150,14 +150,31 @@ def test_whole_holders_are_found_among_many_partial_ones(spark):
     texts, whole = [], set()
     for group in range(12):
         passage, ids = prose(rng, 80), rng.sample(range(1000 * group, 1000 * group + 1000), 102)
-        whole |= set(ids[:2])
+        runs = {tuple(passage[k : k + 50]) for k in range(31)}
         for k, i in enumerate(ids):
             start, n = (0, 80) if k < 2 else (rng.randrange(31), rng.randrange(36, 50))
-            texts.append((i, " ".join(prose(rng, 40) + passage[start : start + n] + prose(rng, 40))))
+            words = prose(rng, 40) + passage[start : start + n] + prose(rng, 40)
+            texts.append((i, " ".join(words)))
+            if any(tuple(words[k : k + 50]) in runs for k in range(len(words) - 49)):  # 49 words and an equal one by chance count too
+                whole.add(i)
     found = {r.doc_id for r in repeated_passages(table(spark, texts)).collect()}
     assert found <= whole and len(found) >= 0.9 * len(whole)
 
 
+def test_changed_passages_are_found_among_many_partial_holders(spark):
+    """Passages of 80 words with every ninth changed in one of two holders, beside 60 that hold too little to count."""
+    rng = random.Random(18)
+    texts, whole = [], set()
+    for group in range(20):
+        passage, ids = prose(rng, 80), rng.sample(range(1000 * group, 1000 * group + 1000), 62)
+        whole |= set(ids[:2])
+        changed = [f"e{group}x{k}" if k % 9 == 4 else word for k, word in enumerate(passage)]
+        parts = [passage[start : start + rng.randrange(30, 46)] for start in (rng.randrange(36) for _ in ids[2:])]
+        texts += [(i, " ".join(prose(rng, 40) + words + prose(rng, 40))) for i, words in zip(ids, [passage, changed, *parts])]
+    found = {r.doc_id for r in repeated_passages(table(spark, texts)).collect()}
+    assert found <= whole and len(found) >= 0.9 * len(whole), len(found) / len(whole)
+
+
 def test_repeated_passages_against_a_search_for_every_run_of_words(spark):
     """Documents that share 60 words in a row with any other are found, and hardly any that share fewer than 40."""
     rng = random.Random(17)
