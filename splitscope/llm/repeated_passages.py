@@ -9,6 +9,8 @@ to the text however many documents hold a passage.  Those two may hold only a
 short part of a passage, so pairs of seeds some distance apart are seeds as well:
 all their holders have the words at both ends.  Where a document's shared seeds still
 lie in no reported passage, it is matched with every other holder of two of them.
+Where many documents hold such two, as with one word written forty times over, only
+those are matched that have a window there, of ``MIN_WORDS`` words or a few more, with the same ends.
 Matches of two documents are
 chained in order, with a cost for gaps, and each chain is aligned word by word.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.llm.near_duplicates import mixed
@@ -41,6 +43,12 @@ By calculation, 96% of word-for-word passages of 50 words have seeds that far ap
 common phrases and lines, which would pair all their holders, are shorter.  As no gap in a chain is over
 ``WIDEST_GAP``, a chain that long has two seeds at one of these distances.
 """
+SHORT_LIST = 16
+"""Holders of two seeds that are all compared; of more, those with windows that have the same ends."""
+EDGE = 3
+"""Equal words at either end of every passage: an alignment goes on past a differing word only for three equal ones."""
+WINDOW_SLACK = 10
+"""Lengths of windows, from ``MIN_WORDS`` on; in a longer passage, one of them ends at equal words wherever it begins."""
 MARGIN = 60
 """Words beyond a chain's ends that an alignment may take in."""
 WIDEST_GAP = 30
@@ -61,15 +69,20 @@ def numbered(places: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(count > 0, mixed(codes + count), codes)
 
 
+def run_codes(text: str, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words, in order."""
+    hashes = pd.util.hash_array(np.array(text.encode().lower().split(), dtype=object), categorize=False)
+    codes = np.zeros(max(len(hashes) - length + 1, 0), dtype=np.uint64)
+    for k in range(length):
+        codes = mixed(codes * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(codes)])
+    return codes
+
+
 def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions (in words) and hashes of a text's seeds; a text of fewer than ``RUN`` words has none."""
-    words = text.encode().lower().split()
-    if len(words) < RUN:
+    codes = run_codes(text, RUN)
+    if not len(codes):
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    hashes = pd.util.hash_array(np.array(words, dtype=object))
-    codes = np.zeros(len(words) - RUN + 1, dtype=np.uint64)
-    for k in range(RUN):
-        codes = mixed(codes * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(codes)])
     codes = numbered(np.arange(len(codes)), codes)
     places = np.flatnonzero(codes % np.uint64(ONE_IN) == 0)
     return places.astype(np.int32), codes[places].view(np.int64)
@@ -157,7 +170,11 @@ def chain_matches(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
 
     The cost of a gap is half of ``GAP_COST`` per word on either side, so that the
     best predecessor is a maximum over all matches before, which the tree keeps.
+    Matches that all rise, with gaps that cost less than a match gains, are one chain.
     """
+    steps = np.diff(ours), np.diff(theirs)
+    if np.all((steps[0] > 0) & (steps[1] > 0) & ((steps[0] + steps[1]) * (GAP_COST / 2) < SEED_GAIN)):
+        return [np.arange(len(ours))]
     order = np.lexsort((-theirs, ours))
     ours, theirs = ours[order], theirs[order]
     ranks = (np.searchsorted(np.sort(theirs), theirs) + 1).tolist()
@@ -358,9 +375,67 @@ def seed_pairs(seeds_of: Column) -> Column:
     return pair(seeds_of["place"], seeds_of["hash"], seeds_of["open"])
 
 
-def matched_open_seeds(seeds_of: DataFrame, passages: DataFrame) -> DataFrame:
-    """``node``, ``other`` and their ``matches``, for all documents that share two seeds of which one's passages don't tell yet.
+def windows(text: str, places: np.ndarray, spans: np.ndarray, opened: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows around a document's pairs of seeds: hashes of their ends and of all their words, lengths, and which belong to an open pair.
 
+    Equal windows that overlap are joined, so a text that repeats itself has few.
+    """
+    codes = run_codes(text, EDGE)
+    gaps = np.arange(MIN_WORDS - EDGE, MIN_WORDS - EDGE + WINDOW_SLACK)
+
+    def beginning(places: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        edges = np.zeros(len(codes) + RUN, np.int32)
+        np.add.at(edges, np.clip(places + spans + RUN - EDGE - gaps[-1], 0, places), 1)
+        np.add.at(edges, places + 1, -1)
+        return np.cumsum(edges)[: len(codes)] > 0
+
+    begins, wanted = np.flatnonzero(beginning(places, spans)), beginning(places[opened], spans[opened])
+    begins, ends = np.repeat(begins, len(gaps)), np.add.outer(begins, gaps).ravel()
+    begins, ends = begins[ends < len(codes)], ends[ends < len(codes)]
+    if not len(begins):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), begins, wanted[:0]
+    sums = np.r_[np.uint64(0), np.cumsum(codes)]
+    hashes, contents = mixed(mixed(codes[begins]) + codes[ends]), sums[ends + 1] - sums[begins]
+    order = np.lexsort((begins, contents, hashes))
+    hashes, contents, begins, ends = (part[order] for part in (hashes, contents, begins, ends))
+    new = (np.diff(begins) > MIN_WORDS) | (hashes[1:] != hashes[:-1]) | (contents[1:] != contents[:-1])
+    first = np.flatnonzero(np.r_[True, new])
+    lengths = np.maximum.reduceat(ends, first) + EDGE - begins[first]
+    return hashes[first].view(np.int64), contents[first].view(np.int64), lengths, np.logical_or.reduceat(wanted[begins], first)
+
+
+def window_columns(text: Column, pairs: Column) -> Column:
+    @F.pandas_udf("hashes array<long>, contents array<long>, lengths array<int>, opens array<boolean>")
+    def find(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([windows(*row) for row in zip(*batch)], columns=["hashes", "contents", "lengths", "opens"])
+
+    return find(text, pairs["place"], pairs["span"], pairs["open"])
+
+
+def window_partners(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and a smaller ``other_node`` that have windows with the same ends around their pairs of seeds, an open one in either.
+
+    Every passage has such windows.  A phrase that is too short for a passage has none, however
+    many documents hold it.  Of documents with the same words in a window, the one where they go on longest stands for all.
+    """
+    ids = stored(pairs.select(F.col("node").alias("doc_id")).distinct(), "list-holders")
+    pairs = pairs.groupBy(F.col("node").alias("doc_id")).agg(F.collect_set(F.struct("place", "span", "open")).alias("pairs"))
+    found = rows_by_id(texts, ids, "left_semi").join(pairs, "doc_id").select(F.col("doc_id").alias("node"), window_columns(F.col("text"), F.col("pairs")).alias("w"))
+    found = found.select("node", F.explode(F.arrays_zip("w.hashes", "w.contents", "w.lengths", "w.opens")).alias("w"))
+    found = stored(found.select("node", *(F.col(f"w.{names}").alias(name) for names, name in (("hashes", "hash"), ("contents", "content"), ("lengths", "length"), ("opens", "open")))), "windows")
+    wanted = found.where("open").select("node", "hash").distinct()
+    holders = found.join(wanted.select("hash").distinct(), "hash", "left_semi").groupBy("hash", "content", "node").agg(F.max("length").alias("length"))
+    rank = F.row_number().over(Window.partitionBy("hash", "content").orderBy(F.desc("length"), "node"))
+    longest = holders.withColumn("rank", rank).where("rank <= 2").select("hash", F.col("node").alias("other")).distinct()  # the second is for the first itself
+    partners = wanted.join(longest, "hash").where("node <> other")
+    return partners.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other_node")).distinct()
+
+
+def matched_open_seeds(seeds_of: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node``, ``other`` and their ``matches``, for documents that share two seeds of which one's passages don't tell yet.
+
+    Up to ``SHORT_LIST`` holders of two seeds are all matched, more as :func:`window_partners` finds them.
     Holders of a passage that is reported for both are left out, so copies aren't compared with each other.
     """
     told = passages.groupBy(F.col("doc_id").alias("node")).agg(F.collect_set(F.struct("start", "end")).alias("told"))
@@ -370,8 +445,18 @@ def matched_open_seeds(seeds_of: DataFrame, passages: DataFrame) -> DataFrame:
     held = marked.join(wanted, "hash", "left_semi").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "hash", "open"))).alias("seeds"))
     pairs = held.select("node", seed_pairs(F.col("seeds")).alias("s")).select("node", F.explode(F.arrays_zip("s.places", "s.spans", "s.hashes", "s.opens")).alias("s"))
     pairs = stored(pairs.select("node", F.col("s.places").alias("place"), F.col("s.spans").alias("span"), F.col("s.hashes").alias("hash"), F.col("s.opens").alias("open")), "seed-pairs")
-    others = pairs.select("hash", *(F.col(name).alias(f"other_{name}") for name in ("node", "place", "span", "open")))
-    both = pairs.where("open").join(others, "hash").where("node > other_node OR (node < other_node AND NOT other_open)")
+    lists = pairs.groupBy("hash").agg(F.count("*").alias("holders"), F.min("node").alias("first"), F.max("node").alias("last"), F.max("open").alias("wanted"))
+    listed = stored(pairs.join(lists.where("wanted AND first < last").select("hash", "holders"), "hash"), "listed-pairs")
+    short, long = listed.where(F.col("holders") <= SHORT_LIST), listed.where(F.col("holders") > SHORT_LIST)
+    names = ["node", "place", "span", "open"]
+
+    def others(pairs: DataFrame) -> DataFrame:
+        return pairs.select("hash", *(F.col(name).alias(f"other_{name}") for name in names))
+
+    columns = [*names, *(f"other_{name}" for name in names)]
+    both = short.join(others(short), "hash").where("node > other_node AND (open OR other_open)").select(columns)
+    apart = long.join(window_partners(long, texts), "node").join(others(long), ["other_node", "hash"]).where("open OR other_open").select(columns)
+    both = both.unionByName(apart)
     ends = F.array(*(F.struct(ours.alias("ours"), theirs.alias("theirs"), F.lit(0).alias("span")) for ours, theirs in (
         (F.col("place"), F.col("other_place")), (F.col("place") + F.col("span"), F.col("other_place") + F.col("other_span")))))
     return both.groupBy("node", F.col("other_node").alias("other")).agg(F.flatten(F.collect_list(ends)).alias("matches"))
@@ -409,7 +494,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent:
     same after lower-casing, ``min_percent`` of the longer side at least.  Each
     passage is reported for every document that holds it, against the first holder of its
     seeds, single or in pairs, and the one before, and for those two as well.  Where that
-    leaves shared seeds outside all passages, every other holder is compared.  A whole copy is
+    leaves shared seeds outside all passages, every other holder is compared; where many hold
+    the same words, the one where they go on longest stands for all.  A whole copy is
     reported against the first copy, and only that one's text is searched.  Rows without a text or an id have no passages.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -421,7 +507,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent:
 
     seeds_of = shared_seeds(texts)
     passages = stored(aligned_passages(matched_seeds(seeds_of), texts, min_words, min_percent), "passages")
-    rest = aligned_passages(matched_open_seeds(seeds_of, passages), texts, min_words, min_percent)
+    rest = aligned_passages(matched_open_seeds(seeds_of, passages, texts), texts, min_words, min_percent)
     passages = passages.unionByName(rest.subtract(passages))
 
     whole = copies.where(F.col("words") >= min_words).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from splitscope.llm import near_duplicates as near
 from splitscope.llm.benchmark_leaks import drop_leaks, find_leaks
 from splitscope.llm.components import connected_components
-from splitscope.llm.repeated_passages import chain_matches, repeated_passages
+from splitscope.llm.repeated_passages import chain_matches, matched_open_seeds, repeated_passages, shared_seeds
 from splitscope.llm.site_boilerplate import drop_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, n_shingles string, node string, sketch string"
@@ -175,6 +175,20 @@ def test_changed_passages_are_found_among_many_partial_holders(spark):
     assert found <= whole and len(found) >= 0.9 * len(whole), len(found) / len(whole)
 
 
+def test_holders_of_a_short_phrase_are_not_all_compared(spark):
+    """Of 300 documents with a phrase of 40 words, only the two that have 80 words in common, some of them changed, are matched."""
+    rng = random.Random(19)
+    phrase = prose(rng, 40)
+    passage = prose(rng, 20) + phrase + prose(rng, 20)
+    changed = [f"e{k}" if k % 9 == 4 and not 20 <= k < 60 else word for k, word in enumerate(passage)]
+    around = [[f"d{i}x{k}" for k in range(120)] for i in range(300)]
+    texts = [own[:60] + words + own[60:] for own, words in zip(around, [phrase] * 298 + [passage, changed])]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    untold = spark.createDataFrame([], "doc_id long, start int, end int")
+    pairs = {(r.node, r.other) for r in matched_open_seeds(shared_seeds(docs), untold, docs).collect()}
+    assert pairs == {(299, 298)}
+
+
 def test_repeated_passages_against_a_search_for_every_run_of_words(spark):
     """Documents that share 60 words in a row with any other are found, and hardly any that share fewer than 40."""
     rng = random.Random(17)
